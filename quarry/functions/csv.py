@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field per match: a quoted field (with doubled quotes inside) or a run of
-# non-comma characters, each starting the line or following a comma.
-CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One field per match: a comma, then a quoted field (with doubled quotes
+# inside) or a run of non-comma characters. The line is read with a comma in
+# front, so every match consumes text and empty fields are never skipped.
+CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def csv_raw_fields(line: Column) -> Column:
     """Fields of a CSV line, quotes still on."""
-    return F.regexp_extract_all(line, F.lit(CSV_FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), 1)
 
 
 def csv_unquote(field: Column) -> Column:

@@ -22,7 +22,9 @@ from quarry.operators.aggregates import latest_per_key
 from quarry.session import checkpoint_root
 from quarry.sources.adjacency import DONE, FRONTIER, PENDING, UNREACHED
 
-EMPTY_IDS = F.array().cast("array<string>")
+
+def _no_ids():
+    return F.array().cast("array<string>")
 
 
 def current_nodes(parsed: DataFrame) -> DataFrame:
@@ -49,35 +51,45 @@ def bfs_step(nodes: DataFrame) -> DataFrame:
     opens = F.col("_d").isNotNull() & (F.col("state").isNull() | (F.col("state") == PENDING))
     return joined.select(
         "id",
-        F.coalesce(F.col("neighbours"), EMPTY_IDS).alias("neighbours"),
+        F.coalesce(F.col("neighbours"), _no_ids()).alias("neighbours"),
         F.when(F.col("state") == FRONTIER, F.col("distance")).when(opens, F.col("_d")).otherwise(F.col("distance")).alias("distance"),
         F.when(F.col("state") == FRONTIER, F.lit(DONE)).when(opens, F.lit(FRONTIER)).otherwise(F.col("state")).alias("state"),
     )
 
 
-def _edges(nodes: DataFrame, partitions: int) -> DataFrame:
-    """Distinct-free edge list without self-loops, partitioned on the source."""
-    edges = nodes.select(F.col("id").alias("src"), F.explode("neighbours").alias("dst")).where(F.col("src") != F.col("dst"))
-    return edges.repartition(partitions, "src")
+def node_edges(nodes: DataFrame) -> DataFrame:
+    """``src, dst`` for every listed neighbour of a node table, self-loops left out."""
+    return nodes.select(F.col("id").alias("src"), F.explode("neighbours").alias("dst")).where(F.col("src") != F.col("dst"))
+
+
+def search_levels(nodes: DataFrame, max_rounds: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Search a node table: ``C`` rows are the frontier, ``D`` rows are finished and not expanded."""
+    seeds = nodes.where(F.col("state") == FRONTIER).select("id", "distance")
+    frozen = nodes.where(F.col("state") == DONE).select("id", "distance")
+    return breadth_first(node_edges(nodes), seeds, frozen, max_rounds)
 
 
-def search_levels(nodes: DataFrame, max_rounds: int | None = None, rebase_every: int = 8) -> tuple[DataFrame, DataFrame]:
-    """Run the search; return ``(reached, open_frontier)``.
+def breadth_first(edges: DataFrame, seeds: DataFrame, frozen: DataFrame | None = None,
+                  max_rounds: int | None = None, rebase_every: int = 8) -> tuple[DataFrame, DataFrame]:
+    """Level-synchronous search over ``edges (src, dst)`` from ``seeds (id, distance)``.
 
-    ``reached`` holds ``id, distance, hop_round`` for every node that the
-    search finished or started from (input ``D`` and ``C`` rows have
-    ``hop_round`` 0, nodes found in expansion ``k`` have ``hop_round`` k).
-    ``open_frontier`` is empty unless ``max_rounds`` stopped the search early;
-    then it holds the ids still to expand.
+    Returns ``(reached, open_frontier)``. ``reached`` holds ``id, distance,
+    hop_round`` for the seeds and ``frozen`` ids (round 0) and for every id
+    found in expansion ``k`` (round k), at the greatest listing distance + 1.
+    ``frozen`` ids count as visited but are never expanded. ``open_frontier``
+    is empty unless ``max_rounds`` stopped the search; then it holds the ids
+    still to expand. Repeated edges and cycles change nothing.
     """
-    spark = nodes.sparkSession
+    spark = edges.sparkSession
     checkpoint_root(spark)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    edges = _edges(nodes, partitions).persist(StorageLevel.MEMORY_AND_DISK)
-    seeds = nodes.where(F.col("state").isin(FRONTIER, DONE)).select("id", "distance", F.lit(0).alias("hop_round"))
-    base = seeds.repartition(partitions, "id").checkpoint(eager=True)
-    frontier = nodes.where(F.col("state") == FRONTIER).select("id", "distance").repartition(partitions, "id").checkpoint(eager=True)
+    edges = edges.select("src", "dst").repartition(partitions, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    start = seeds.select("id", "distance")
+    if frozen is not None:
+        start = start.unionByName(frozen.select("id", "distance"))
+    base = start.select("id", "distance", F.lit(0).alias("hop_round")).repartition(partitions, "id").checkpoint(eager=True)
+    frontier = seeds.select("id", "distance").repartition(partitions, "id").checkpoint(eager=True)
     recent: list[DataFrame] = []
     step = 0
     try:
@@ -129,7 +141,7 @@ def hop_distances(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
     joined = nodes.join(flagged.select("id", F.col("distance").alias("_d"), "_open"), "id", "full_outer")
     return joined.select(
         "id",
-        F.coalesce(F.col("neighbours"), EMPTY_IDS).alias("neighbours"),
+        F.coalesce(F.col("neighbours"), _no_ids()).alias("neighbours"),
         F.coalesce(F.col("_d"), F.lit(UNREACHED)).alias("distance"),
         F.when(F.col("_open"), F.lit(FRONTIER)).when(F.col("_d").isNotNull(), F.lit(DONE)).otherwise(F.lit(PENDING)).alias("state"),
     )
