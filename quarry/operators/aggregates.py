@@ -54,15 +54,18 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFra
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in [order_by, *others]])
 
 
-def sorted_joined_list(df: DataFrame, key: str, value: str, sep: str = ",", name: str = "values") -> DataFrame:
+def sorted_joined_list(df: DataFrame, key: str, value: str, sep: str = ",", name: str = "values",
+                       weight: str | None = None) -> DataFrame:
     """Every value per key, repeats kept, sorted by code point and joined by ``sep``.
 
     Repeats are first folded into ``(key, value, n)`` counts with a partial
     aggregate, so a key that holds a large share of the rows ships only its
     distinct values through the shuffle; the list is expanded back to full
-    length only when the final string is built.
+    length only when the final string is built. ``weight`` names a column of
+    repeat counts when the input is already folded.
     """
-    pairs = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    n = F.sum(weight) if weight else F.count(F.lit(1))
+    pairs = df.groupBy(key, value).agg(n.alias("_n"))
     grouped = pairs.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(F.col(value).alias("v"), F.col("_n").alias("n")))).alias("_vs"))
     expanded = F.flatten(F.transform(F.col("_vs"), lambda s: F.array_repeat(s["v"], s["n"].cast("int"))))
     return grouped.select(key, F.array_join(expanded, sep).alias(name))

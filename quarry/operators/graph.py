@@ -27,6 +27,20 @@ def _no_ids():
     return F.array().cast("array<string>")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and return a plan that reads it back.
+
+    The rows are cached while the checkpoint is written, so they are computed
+    once; the result keeps ``df``'s partitioning, so later joins on the same
+    key do not shuffle it again.
+    """
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
 def current_nodes(parsed: DataFrame) -> DataFrame:
     """One row per non-empty id: the row with the greatest ``line_id``."""
     rows = parsed.where(F.col("id") != "").select("line_id", "id", "neighbours", "distance", "state")
@@ -88,8 +102,8 @@ def breadth_first(edges: DataFrame, seeds: DataFrame, frozen: DataFrame | None =
     start = seeds.select("id", "distance")
     if frozen is not None:
         start = start.unionByName(frozen.select("id", "distance"))
-    base = start.select("id", "distance", F.lit(0).alias("hop_round")).repartition(partitions, "id").checkpoint(eager=True)
-    frontier = seeds.select("id", "distance").repartition(partitions, "id").checkpoint(eager=True)
+    base = materialize(start.select("id", "distance", F.lit(0).alias("hop_round")).repartition(partitions, "id"))
+    frontier = materialize(seeds.select("id", "distance").repartition(partitions, "id"))
     recent: list[DataFrame] = []
     step = 0
     try:
@@ -106,13 +120,13 @@ def breadth_first(edges: DataFrame, seeds: DataFrame, frozen: DataFrame | None =
                 .agg(F.max(F.col("distance") + 1).alias("distance"))
             )
             fresh = candidates.join(visited, "id", "left_anti")
-            frontier = fresh.repartition(partitions, "id").checkpoint(eager=True)
+            frontier = materialize(fresh.repartition(partitions, "id"))
             recent.append(frontier.select("id", "distance", F.lit(step).alias("hop_round")))
             if len(recent) >= rebase_every:
                 merged = base
                 for part in recent:
                     merged = merged.unionByName(part)
-                base = merged.repartition(partitions, "id").checkpoint(eager=True)
+                base = materialize(merged.repartition(partitions, "id"))
                 recent = []
         reached = base
         for part in recent:

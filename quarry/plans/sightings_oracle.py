@@ -160,3 +160,9 @@ WHERE line_id NOT IN (SELECT line_id FROM s) GROUP BY 1"""
 
 REPEATED_SIGHTING_LINES_SQL = """SELECT line, count(*) AS occurrences, min(line_id) AS first_line_id
 FROM sighting_reports GROUP BY line HAVING count(*) >= 2"""
+
+DAILY_VALIDATION_COUNTS_SQL = f"""WITH {_SPLIT}
+SELECT CAST(s.received_at AS DATE) AS received_date, count(*) AS total_lines,
+  count(*) FILTER (WHERE n <> 6) AS bad_lines, count(*) FILTER (WHERE n < 6) AS too_few_tabs,
+  count(*) FILTER (WHERE n > 6) AS too_many_tabs
+FROM r JOIN sighting_reports s USING (line_id) GROUP BY 1"""
