@@ -58,3 +58,22 @@ def assert_same_rows(spark_rows, expected_rows, label: str = "") -> None:
             f"{label}: {sum(got.values())} rows vs {sum(want.values())} expected; "
             f"unexpected {extra}; missing {missing}"
         )
+
+
+def line_table(spark, lines, file: str = "input.txt", received_at=None):
+    """A line table built from text lines, in order, as the jobs receive them."""
+    rows, offset = [], 0
+    for i, text in enumerate(lines):
+        row = (i, file, offset, text)
+        if received_at is not None:
+            row = row + (received_at,)
+        rows.append(row)
+        offset += len(text.encode("utf-8")) + 1
+    schema = "line_id bigint, file string, byte_offset bigint, line string"
+    if received_at is not None:
+        schema += ", received_at timestamp_ntz"
+    return spark.createDataFrame(rows, schema)
+
+
+def rows_of(df, *cols):
+    return sorted(tuple(r) for r in df.select(*cols).collect()) if cols else sorted(tuple(r) for r in df.collect())
