@@ -4,17 +4,19 @@ Node tables have the columns ``id, neighbours, distance, state``; state
 ``C`` marks the frontier, ``D`` a finished node and ``P`` a pending one.
 
 ``hop_distances`` expands only the frontier each round. The edge table is
-hash-partitioned on its source once and kept; the frontier and the set of
-reached nodes are written to the session's checkpoint folder partitioned the
-same way, so a round shuffles only the newly generated candidates, the plan
-does not grow from round to round, and a lost executor costs at most the
-current round. The Spark driver sees one boolean per round: whether the new
-frontier is empty.
+written once as a table bucketed on its source, and the set of seen nodes as
+a table bucketed on the node id, both in the session's checkpoint folder.
+A round joins the last level to the edges and drops seen ids bucket by
+bucket, so it shuffles only the newly generated candidates, the plan does not
+grow from round to round, and a lost executor costs at most the current
+round. The Spark driver sees one number per round: how many nodes it found.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import uuid
+
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -84,7 +86,7 @@ def search_levels(nodes: DataFrame, max_rounds: int | None = None) -> tuple[Data
 
 
 def breadth_first(edges: DataFrame, seeds: DataFrame, frozen: DataFrame | None = None,
-                  max_rounds: int | None = None, rebase_every: int = 8) -> tuple[DataFrame, DataFrame]:
+                  max_rounds: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Level-synchronous search over ``edges (src, dst)`` from ``seeds (id, distance)``.
 
     Returns ``(reached, open_frontier)``. ``reached`` holds ``id, distance,
@@ -93,51 +95,59 @@ def breadth_first(edges: DataFrame, seeds: DataFrame, frozen: DataFrame | None =
     ``frozen`` ids count as visited but are never expanded. ``open_frontier``
     is empty unless ``max_rounds`` stopped the search; then it holds the ids
     still to expand. Repeated edges and cycles change nothing.
+
+    The edges and the growing set of seen ids are written once, as tables
+    bucketed on the join key in the checkpoint folder. Each round reads the
+    last level of the seen table, joins it to the edges bucket by bucket,
+    folds the candidates per target, drops the ids already seen (again bucket
+    by bucket) and appends the new level: one job per round in which only the
+    candidates are shuffled, and whose row count, observed in the same pass,
+    tells whether to go on. A lost executor costs at most the current round.
     """
     spark = edges.sparkSession
-    checkpoint_root(spark)
+    run = f"{checkpoint_root(spark)}/search-{uuid.uuid4().hex}"
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tag = uuid.uuid4().hex[:12]
+    edge_table, seen_table = f"search_edges_{tag}", f"search_seen_{tag}"
+
+    def save(df: DataFrame, table: str, path: str, key: str, mode: str) -> None:
+        df.write.mode(mode).format("parquet").bucketBy(partitions, key).option("path", path).saveAsTable(table)
 
-    edges = edges.select("src", "dst").repartition(partitions, "src").persist(StorageLevel.MEMORY_AND_DISK)
-    start = seeds.select("id", "distance")
+    save(edges.select("src", "dst"), edge_table, f"{run}/edges", "src", "errorifexists")
+    start = seeds.select("id", "distance", F.lit(0).alias("level"))
     if frozen is not None:
-        start = start.unionByName(frozen.select("id", "distance"))
-    base = materialize(start.select("id", "distance", F.lit(0).alias("hop_round")).repartition(partitions, "id"))
-    frontier = materialize(seeds.select("id", "distance").repartition(partitions, "id"))
-    recent: list[DataFrame] = []
-    step = 0
+        start = start.unionByName(frozen.select("id", "distance", F.lit(-1).alias("level")))
+    save(start, seen_table, f"{run}/seen", "id", "errorifexists")
+    step, open_ids = 0, None
     try:
-        while max_rounds is None or step < max_rounds:
-            if frontier.isEmpty():
+        while True:
+            if max_rounds is not None and step >= max_rounds:
+                open_ids = step
                 break
-            step += 1
-            visited = base.select("id")
-            for part in recent:
-                visited = visited.unionByName(part.select("id"))
+            seen = spark.table(seen_table)
+            frontier = seen.where(F.col("level") == step).select("id", "distance")
+            graph = spark.table(edge_table)
             candidates = (
-                frontier.join(edges, frontier["id"] == edges["src"])
+                frontier.join(graph, frontier["id"] == graph["src"])
                 .groupBy(F.col("dst").alias("id"))
                 .agg(F.max(F.col("distance") + 1).alias("distance"))
             )
-            fresh = candidates.join(visited, "id", "left_anti")
-            frontier = materialize(fresh.repartition(partitions, "id"))
-            recent.append(frontier.select("id", "distance", F.lit(step).alias("hop_round")))
-            if len(recent) >= rebase_every:
-                merged = base
-                for part in recent:
-                    merged = merged.unionByName(part)
-                base = materialize(merged.repartition(partitions, "id"))
-                recent = []
-        reached = base
-        for part in recent:
-            reached = reached.unionByName(part)
-        if max_rounds is not None and not frontier.isEmpty():
-            open_frontier = frontier.select("id")
-        else:
-            open_frontier = frontier.select("id").limit(0)
-        return reached, open_frontier
+            fresh = candidates.join(seen.select("id"), "id", "left_anti").withColumn("level", F.lit(step + 1))
+            found = Observation(f"search_level_{tag}_{step + 1}")
+            save(fresh.observe(found, F.count(F.lit(1)).alias("n")), seen_table, f"{run}/seen", "id", "append")
+            step += 1
+            if found.get["n"] == 0:
+                break
     finally:
-        edges.unpersist()
+        spark.sql(f"DROP TABLE IF EXISTS {edge_table}")
+        spark.sql(f"DROP TABLE IF EXISTS {seen_table}")
+    levels = spark.read.schema(start.schema).parquet(f"{run}/seen")
+    reached = levels.select("id", "distance", F.greatest(F.col("level"), F.lit(0)).alias("hop_round"))
+    if open_ids is not None:
+        open_frontier = levels.where(F.col("level") == open_ids).select("id")
+    else:
+        open_frontier = levels.select("id").limit(0)
+    return reached, open_frontier
 
 
 def hop_distances(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:

@@ -21,13 +21,14 @@ def fits_broadcast(bound: DataFrame, size_col: str | None = None,
     """True when ``bound`` has at most ``max_rows`` rows and ``size_col`` at most ``max_bytes`` bytes.
 
     ``bound`` is a table at least as large as the side to broadcast (for
-    example its raw input lines). The scan stops after ``max_rows + 1``
-    rows, so the check costs at most one bounded read whatever the size of
-    the table.
+    example its raw input lines). The check is one aggregate over a single
+    column: every task counts its own split and only one row per task
+    reaches the Spark driver.
     """
-    probe = bound.limit(max_rows + 1)
     size = F.sum(F.octet_length(F.col(size_col))) if size_col else F.lit(0)
-    rows, nbytes = probe.agg(F.count(F.lit(1)), F.coalesce(size, F.lit(0))).first()
+    rows, nbytes = bound.select(*([size_col] if size_col else [])).agg(
+        F.count(F.lit(1)), F.coalesce(size, F.lit(0))
+    ).first()
     return rows <= max_rows and nbytes <= max_bytes
 
 
