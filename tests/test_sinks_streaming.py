@@ -125,3 +125,24 @@ def test_plans(spark):
     for df in (S.shape_duration_stats(lines), P.average_claims_by_country(lines)):
         text = plan_text(df)
         assert "EvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_job_outputs_and_command_line(spark, scratch):
+    from quarry.__main__ import main
+    from quarry.plans import outputs
+    from helpers import data_dir
+
+    d = data_dir("sf0.001")
+    out = os.path.join(scratch, "shape_stats")
+    outputs.save_shape_duration_stats(spark, d, out)
+    lines = read_lines(spark, out)
+    keys = [line.split("\t")[0] for line in lines]
+    assert keys == sorted(keys) and all(len(line.split("\t")) == 6 for line in lines)
+    with pytest.raises(Exception):
+        outputs.save_shape_duration_stats(spark, d, out)
+    totals = outputs.save_state_name_duration_stats(spark, d, os.path.join(scratch, "names"))
+    assert totals == S.sighting_validation_counts(spark.read.parquet(f"{d}/sighting_reports.parquet")).first().asDict()
+    snaps = os.path.join(scratch, "snapshots")
+    outputs.save_graph_bfs_snapshots(spark, d, snaps)
+    assert any(name.startswith("round=") for name in os.listdir(snaps))
+    assert main(["--list"]) == 0
