@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.durations import duration_seconds
 from quarry.functions.text import java_trim
 from quarry.operators.aggregates import count_by, summary_stats
 from quarry.operators.joins import lookup_with_default
@@ -36,19 +37,22 @@ def valid_reports(reports: DataFrame, at_least: bool = False) -> DataFrame:
     return reports.where(n >= S.SIGHTING_FIELD_COUNT if at_least else n == S.SIGHTING_FIELD_COUNT)
 
 
-def _trimmed_nonempty(df: DataFrame, *names: str) -> DataFrame:
+def trimmed_nonempty(df: DataFrame, *names: str) -> DataFrame:
+    """Java-trim the named text columns and drop rows where any of them is then empty."""
     for name in names:
         df = df.withColumn(name, java_trim(F.col(name))).where(F.col(name) != "")
     return df
 
 
-def _shape_seconds(reports: DataFrame, rule: str) -> DataFrame:
-    df = _trimmed_nonempty(S.with_fields(valid_reports(reports)), "shape", "duration")
+def shape_seconds(reports: DataFrame, rule: str) -> DataFrame:
+    """Valid lines with a trimmed, lower-cased shape and the duration read under ``rule``."""
+    df = trimmed_nonempty(S.with_fields(valid_reports(reports)), "shape", "duration")
     return S.with_seconds(df, "duration", rule).withColumn("shape", F.lower("shape"))
 
 
-def _region_seconds(reports: DataFrame, at_least: bool) -> DataFrame:
-    df = _trimmed_nonempty(S.with_fields(valid_reports(reports, at_least)), "location", "duration")
+def region_seconds(reports: DataFrame, at_least: bool) -> DataFrame:
+    """Valid lines with an upper-cased region code and the strict duration in seconds."""
+    df = trimmed_nonempty(S.with_fields(valid_reports(reports, at_least)), "location", "duration")
     df = S.with_region_code(df, "location", upper=True)
     return S.with_seconds(df, "duration", "strict")
 
@@ -59,12 +63,12 @@ def _stats(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def shape_duration_stats(reports: DataFrame) -> DataFrame:
     """Per lower-cased shape: min, max, mean and total seconds and the count, over valid lines."""
-    return _stats(_shape_seconds(reports, "strict"), ["shape"])
+    return _stats(shape_seconds(reports, "strict"), ["shape"])
 
 
 def shape_duration_stats_documented(reports: DataFrame) -> DataFrame:
     """As ``shape_duration_stats``, but a range such as '5-10 min' counts as its lower value."""
-    return _stats(_shape_seconds(reports, "lower"), ["shape"])
+    return _stats(shape_seconds(reports, "lower"), ["shape"])
 
 
 def shape_duration_stats_lenient(reports: DataFrame) -> DataFrame:
@@ -77,7 +81,7 @@ def shape_duration_stats_lenient(reports: DataFrame) -> DataFrame:
 
 def state_duration_stats(reports: DataFrame) -> DataFrame:
     """Per upper-cased region code: duration statistics over lines with at least six fields."""
-    return _stats(_region_seconds(reports, at_least=True), ["region_code"])
+    return _stats(region_seconds(reports, at_least=True), ["region_code"])
 
 
 def region_lookup(region_lines: DataFrame) -> DataFrame:
@@ -85,7 +89,7 @@ def region_lookup(region_lines: DataFrame) -> DataFrame:
     return parse_region_lookup(region_lines)
 
 
-def _code_lookup(region_lines: DataFrame) -> DataFrame:
+def code_lookup(region_lines: DataFrame) -> DataFrame:
     """Lookup entries that can match an extracted code (two ASCII letters).
 
     Extracted codes are two upper-cased letters, so at most 26 * 26 entries
@@ -95,12 +99,12 @@ def _code_lookup(region_lines: DataFrame) -> DataFrame:
 
 
 def _region_names(df: DataFrame, region_lines: DataFrame) -> DataFrame:
-    return lookup_with_default(df, _code_lookup(region_lines), "region_code", "region_name", OTHER)
+    return lookup_with_default(df, code_lookup(region_lines), "region_code", "region_name", OTHER)
 
 
 def state_name_duration_stats(reports: DataFrame, region_lines: DataFrame) -> DataFrame:
     """Per region name (``OTHER`` for unknown codes): duration statistics over valid lines."""
-    return _stats(_region_names(_region_seconds(reports, at_least=False), region_lines), ["region_name"])
+    return _stats(_region_names(region_seconds(reports, at_least=False), region_lines), ["region_name"])
 
 
 def state_name_duration_stats_observed(reports: DataFrame, region_lines: DataFrame):
@@ -112,13 +116,13 @@ def state_name_duration_stats_observed(reports: DataFrame, region_lines: DataFra
     """
     counted, obs = observe_validation(_counted(reports), S.SIGHTING_FIELD_COUNT, "sighting_validation")
     valid = counted.where(F.col("field_count") == S.SIGHTING_FIELD_COUNT)
-    df = _trimmed_nonempty(S.with_fields(valid), "location", "duration")
+    df = trimmed_nonempty(S.with_fields(valid), "location", "duration")
     df = S.with_seconds(S.with_region_code(df, "location", upper=True), "duration", "strict")
     return _stats(_region_names(df, region_lines), ["region_name"]), obs
 
 
 def _valid_codes(reports: DataFrame, upper: bool) -> DataFrame:
-    df = _trimmed_nonempty(S.with_fields(valid_reports(reports)), "location")
+    df = trimmed_nonempty(S.with_fields(valid_reports(reports)), "location")
     return S.with_region_code(df, "location", upper=upper)
 
 
@@ -136,18 +140,18 @@ def region_name_sighting_counts(reports: DataFrame, region_lines: DataFrame) ->
 def unmatched_region_codes(reports: DataFrame, region_lines: DataFrame) -> DataFrame:
     """Upper-cased codes from valid locations that the lookup lacks, with their report counts."""
     codes = count_by(_valid_codes(reports, upper=True), ["region_code"], "sighting_count")
-    return codes.join(F.broadcast(_code_lookup(region_lines).select("region_code")), "region_code", "left_anti")
+    return codes.join(F.broadcast(code_lookup(region_lines).select("region_code")), "region_code", "left_anti")
 
 
 def shape_sighting_counts(reports: DataFrame) -> DataFrame:
     """Valid reports per trimmed, lower-cased shape, whatever their duration."""
-    df = _trimmed_nonempty(S.with_fields(valid_reports(reports)), "shape").withColumn("shape", F.lower("shape"))
+    df = trimmed_nonempty(S.with_fields(valid_reports(reports)), "shape").withColumn("shape", F.lower("shape"))
     return count_by(df, ["shape"], "sighting_count")
 
 
 def shape_region_duration_stats(reports: DataFrame) -> DataFrame:
     """Duration statistics per (lower-cased shape, upper-cased region code)."""
-    df = _trimmed_nonempty(S.with_fields(valid_reports(reports)), "shape", "location", "duration")
+    df = trimmed_nonempty(S.with_fields(valid_reports(reports)), "shape", "location", "duration")
     df = S.with_region_code(df.withColumn("shape", F.lower("shape")), "location", upper=True)
     return _stats(S.with_seconds(df, "duration", "strict"), ["shape", "region_code"])
 
@@ -172,7 +176,7 @@ def sighting_fields(reports: DataFrame) -> DataFrame:
 
 def sighting_duration_seconds(reports: DataFrame, rule: str = "strict") -> DataFrame:
     """Per valid line with a readable duration: ``line_id``, trimmed duration, seconds."""
-    df = _trimmed_nonempty(S.with_fields(valid_reports(reports)), "duration")
+    df = trimmed_nonempty(S.with_fields(valid_reports(reports)), "duration")
     return S.with_seconds(df, "duration", rule).select("line_id", "duration", "seconds")
 
 
@@ -183,9 +187,7 @@ def sighting_region_codes(reports: DataFrame) -> DataFrame:
 
 def unparsed_durations(reports: DataFrame) -> DataFrame:
     """Trimmed duration texts the strict rule cannot read, with their line counts."""
-    from quarry.functions.durations import duration_seconds
-
-    df = _trimmed_nonempty(S.with_fields(valid_reports(reports)), "duration")
+    df = trimmed_nonempty(S.with_fields(valid_reports(reports)), "duration")
     return count_by(df.where(duration_seconds(F.col("duration"), "strict").isNull()), ["duration"], "line_count")
 
 
@@ -202,7 +204,7 @@ def approx_duration_percentiles_by_shape(reports: DataFrame, accuracy: int = 10_
     rank error about 1 / ``accuracy``), so a shape holding a large share of
     the rows is summarised map-side and never sorted as a whole.
     """
-    df = _shape_seconds(reports, "strict")
+    df = shape_seconds(reports, "strict")
     pct = F.percentile_approx("seconds", [0.5, 0.9, 0.99], accuracy)
     grouped = df.groupBy("shape").agg(pct.alias("_p"), F.count(F.lit(1)).alias("sighting_count"))
     return grouped.select(
