@@ -7,9 +7,15 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for. Adaptive execution coalesces small shuffle
-# partitions and splits skewed join partitions at run time.
+# partitions and splits skewed join partitions at run time. A join side is
+# broadcast only on a measured size: the planner's estimate-based threshold is
+# off, and adaptive execution switches a join to broadcast when the shuffled
+# size it actually observed is under its threshold. Explicit broadcasts in the
+# jobs are behind their own size checks.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
