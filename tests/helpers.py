@@ -76,4 +76,8 @@ def line_table(spark, lines, file: str = "input.txt", received_at=None):
 
 
 def rows_of(df, *cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect()) if cols else sorted(tuple(r) for r in df.collect())
+    rows = [tuple(r) for r in (df.select(*cols) if cols else df).collect()]
+    try:
+        return sorted(rows)
+    except TypeError:
+        return sorted(rows, key=lambda row: tuple((v is None, str(v)) for v in row))

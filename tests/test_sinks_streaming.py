@@ -146,3 +146,35 @@ def test_job_outputs_and_command_line(spark, scratch):
     outputs.save_graph_bfs_snapshots(spark, d, snaps)
     assert any(name.startswith("round=") for name in os.listdir(snaps))
     assert main(["--list"]) == 0
+
+
+def test_text_lines_and_patent_csv_readers(spark, scratch):
+    from quarry.sources.lines import read_text_lines
+    from quarry.sources.patents import read_patent_csv
+
+    path = os.path.join(scratch, "apat.csv")
+    with open(path, "w") as fh:
+        fh.write("\n".join(PATENTS) + "\n")
+    lines = read_text_lines(spark, path)
+    got = [r.line for r in lines.orderBy("line_id").collect()]
+    assert got == PATENTS
+    assert rows_of(P.partition_patents_by_country(lines), "country_code", "line") == rows_of(
+        P.partition_patents_by_country(line_table(spark, PATENTS)), "country_code", "line")
+    typed = {r.patent: r for r in read_patent_csv(spark, path).collect()}
+    assert typed[1].country == "US" and typed[1].claims == 3 and typed[3].country is None
+
+
+def test_windowed_counts_drop_reports_after_the_week_closes(spark, scratch):
+    landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "out", "ckpt"))
+    when = datetime.datetime(2022, 3, 1)
+
+    def report(reported, shape):
+        return f"20220101\t{reported}\tReno, NV\t{shape}\t5 min\tx"
+
+    # Invented reports: week of 2022-01-03, then a month later (closing it), then a late one for it.
+    files = [[report("20220103", "disk"), report("20220104", "Disk")], [report("20220214", "orb")], [report("20220105", "disk")]]
+    for i, batch in enumerate(files):
+        _land(spark, line_table(spark, batch, f"r{i}.tsv", received_at=when).withColumn("line_id", F.col("line_id") + 10 * i), landing)
+        J.start_windowed_sighting_counts(spark, landing, out, ckpt, lateness="14 days").awaitTermination()
+    got = rows_of(J.read_windowed_sighting_counts(spark, out), "week_start", "shape", "sighting_count")
+    assert got == [(datetime.date(2022, 1, 3), "disk", 2)]
