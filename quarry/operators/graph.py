@@ -33,8 +33,8 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's checkpoint folder and return a plan that reads it back.
 
     The rows are cached while the checkpoint is written, so they are computed
-    once; the result keeps ``df``'s partitioning, so later joins on the same
-    key do not shuffle it again.
+    once, and every later use reads the written copy instead of recomputing
+    the plan (which may hold a shuffle).
     """
     df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -160,6 +160,7 @@ def hop_distances(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
     early, the unexpanded frontier keeps state ``C`` so the result can be
     resumed.
     """
+    nodes = materialize(nodes)
     reached, open_frontier = search_levels(nodes, max_rounds)
     flagged = reached.join(open_frontier.select("id", F.lit(True).alias("_open")), "id", "left")
     joined = nodes.join(flagged.select("id", F.col("distance").alias("_d"), "_open"), "id", "full_outer")
@@ -178,6 +179,7 @@ def _search_view(nodes: DataFrame) -> DataFrame:
     true for ids the search started from or reached (input ``D`` rows are
     kept as they are but are not part of the search).
     """
+    nodes = materialize(nodes)
     reached, _ = search_levels(nodes)
     inputs = nodes.select("id", F.col("distance").alias("in_distance"), F.col("state").alias("in_state"))
     found = reached.select("id", F.col("distance").alias("d"))
