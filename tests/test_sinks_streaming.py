@@ -178,3 +178,34 @@ def test_windowed_counts_drop_reports_after_the_week_closes(spark, scratch):
         J.start_windowed_sighting_counts(spark, landing, out, ckpt, lateness="14 days").awaitTermination()
     got = rows_of(J.read_windowed_sighting_counts(spark, out), "week_start", "shape", "sighting_count")
     assert got == [(datetime.date(2022, 1, 3), "disk", 2)]
+
+
+def test_more_streams_match_their_batch_jobs(spark, scratch):
+    from quarry.plans import citations as CI
+
+    when = datetime.datetime(2022, 5, 2, 9, 30)
+    # Invented inputs split over two landing files each, with a restart in between.
+    reports = [["a\tb\tc\td\te\tf", "short\tline"], ["a\tb\tc\td\te\tf\tg", ""]]
+    cites = [['"CITING","CITED"', "9,500", "10,500"], ["9,500", "11,700,x", "12"]]
+    patents = [[PATENTS[0], PATENTS[1], PATENTS[2]], PATENTS[3:]]
+
+    def run(batches, start, read, received=False):
+        landing, out, ckpt = (os.path.join(scratch, f"{start.__name__}-{p}") for p in ("landing", "out", "ckpt"))
+        tables = []
+        for i, batch in enumerate(batches):
+            extra = when + datetime.timedelta(days=i) if received else None
+            table = line_table(spark, batch, f"f{i}", received_at=extra).withColumn("line_id", F.col("line_id") + 100 * i)
+            tables.append(table)
+            _land(spark, table, landing)
+            start(spark, landing, out, ckpt).awaitTermination()
+        return read(spark, out), tables[0].unionByName(tables[1])
+
+    got, lines = run(reports, J.start_daily_validation_counts, J.read_daily_validation_counts, received=True)
+    assert rows_of(got) == [(datetime.date(2022, 5, 2), 2, 1, 1, 0), (datetime.date(2022, 5, 3), 2, 2, 1, 1)]
+    assert rows_of(got.groupBy().sum("bad_lines")) == [(S.sighting_validation_counts(lines).first().bad_lines,)]
+    got, lines = run(cites, J.start_invert_citations, J.read_invert_citations)
+    assert rows_of(got) == rows_of(CI.invert_citations(lines))
+    got, lines = run(patents, J.start_average_claims_by_country, J.read_average_claims_by_country)
+    assert rows_of(got) == rows_of(P.average_claims_by_country(lines))
+    got, lines = run(patents, J.start_partition_patents_by_country, J.read_partition_patents_by_country)
+    assert rows_of(got) == rows_of(P.partition_patents_by_country(lines))
