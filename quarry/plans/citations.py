@@ -1,4 +1,4 @@
-"""Citation jobs: inverted lists, counts, top-k, country flows and citation reach.
+"""Citation jobs: inverted lists, counts, top-k, country and year flows, and citation reach.
 
 One cited patent can be the target of about a tenth of all lines. Every job
 therefore folds repeated keys with a partial aggregate before shuffling and
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.aggregates import count_by, sorted_joined_list
 from quarry.operators.graph import breadth_first
-from quarry.plans.patents import patent_countries
+from quarry.plans.patents import patent_attributes, patent_countries
 from quarry.sources import citations as C
 from quarry.sources import patents as PT
 from quarry.sources.lines import read_table
@@ -60,20 +60,34 @@ def _patent_numbers(patent_lines: DataFrame) -> DataFrame:
     return PT.patent_fields(patent_lines, ["patent"], keep=()).where(F.col("patent").isNotNull())
 
 
-def citation_country_flows(citation_lines: DataFrame, patent_lines: DataFrame) -> DataFrame:
-    """Citations per (citing country, cited country), both ends resolved to a patent line.
+def _flows(citation_lines: DataFrame, patent_lines: DataFrame, attribute: str, name: str) -> DataFrame:
+    """Citation lines per (citing ``attribute``, cited ``attribute``), both ends resolved to a patent line.
 
     Repeated pairs are folded first; the cited end is resolved, folded to
-    (citing, cited country), then the citing end is resolved. Both joins are
+    (citing, cited value), then the citing end is resolved. Both joins are
     shuffle joins on patent number; the hot cited patent is split by the
     adaptive skew-join rule.
     """
     pairs = C.numeric_citations(citation_lines).groupBy("citing", "cited").agg(F.count(F.lit(1)).alias("n"))
-    countries = patent_countries(patent_lines).select("patent", "country")
-    cited_side = pairs.join(countries.withColumnRenamed("patent", "cited").withColumnRenamed("country", "cited_country"), "cited")
-    folded = cited_side.groupBy("citing", "cited_country").agg(F.sum("n").alias("n"))
-    citing_side = folded.join(countries.withColumnRenamed("patent", "citing").withColumnRenamed("country", "citing_country"), "citing")
-    return citing_side.groupBy("citing_country", "cited_country").agg(F.sum("n").cast("bigint").alias("citation_count"))
+    values = patent_attributes(patent_lines, [attribute]).select("patent", attribute)
+    cited_side = pairs.join(values.select(F.col("patent").alias("cited"), F.col(attribute).alias(f"cited_{name}")), "cited")
+    folded = cited_side.groupBy("citing", f"cited_{name}").agg(F.sum("n").alias("n"))
+    citing_side = folded.join(values.select(F.col("patent").alias("citing"), F.col(attribute).alias(f"citing_{name}")), "citing")
+    return citing_side.groupBy(f"citing_{name}", f"cited_{name}").agg(F.sum("n").cast("bigint").alias("citation_count"))
+
+
+def citation_country_flows(citation_lines: DataFrame, patent_lines: DataFrame) -> DataFrame:
+    """Citations per (citing country, cited country), both ends resolved to their latest patent line."""
+    return _flows(citation_lines, patent_lines, "country", "country")
+
+
+def citation_year_flows(citation_lines: DataFrame, patent_lines: DataFrame) -> DataFrame:
+    """Citations per (citing grant year, cited grant year): how far back patents cite.
+
+    Same rules as ``citation_country_flows``, with the grant year (GYEAR, null
+    when empty) of each end's latest patent line in place of its country.
+    """
+    return _flows(citation_lines, patent_lines, "gyear", "gyear")
 
 
 def unmatched_citations(citation_lines: DataFrame, patent_lines: DataFrame) -> DataFrame:
@@ -162,3 +176,7 @@ def citation_hop_distances_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def citations_made_vs_recorded_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return citations_made_vs_recorded(_citations(spark, data_dir), _patents(spark, data_dir))
+
+
+def citation_year_flows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return citation_year_flows(_citations(spark, data_dir), _patents(spark, data_dir))

@@ -74,12 +74,17 @@ def approx_distinct_assignees_by_country(lines: DataFrame, rsd: float = 0.01) ->
     return df.groupBy("country").agg(F.approx_count_distinct("assignee", rsd).cast("double").alias("approx_assignees"))
 
 
-def patent_countries(lines: DataFrame) -> DataFrame:
-    """``patent, country, cmade, line_id``: one row per patent number, from its latest line."""
-    df = PT.patent_fields(lines, ["patent", "country", "cmade"]).where(F.col("patent").isNotNull())
+def patent_attributes(lines: DataFrame, fields: list[str]) -> DataFrame:
+    """``patent, line_id`` and ``fields``: one row per patent number, from its latest line."""
+    df = PT.patent_fields(lines, ["patent", *fields]).where(F.col("patent").isNotNull())
     return latest_per_key(df, ["patent"], "line_id")
 
 
+def patent_countries(lines: DataFrame) -> DataFrame:
+    """``patent, line_id, country, cmade``: one row per patent number, from its latest line."""
+    return patent_attributes(lines, ["country", "cmade"])
+
+
 def patent_counts_by_country(lines: DataFrame) -> DataFrame:
     """Distinct patent numbers per country, each counted under the country of its latest line."""
     return patent_countries(lines).groupBy("country").agg(F.count(F.lit(1)).alias("patent_count"))

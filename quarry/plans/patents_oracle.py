@@ -145,3 +145,10 @@ made AS (SELECT {_num('citing')} AS patent, count(*) AS n FROM cp WHERE {_num('c
 SELECT latest.patent, latest.cmade AS recorded_cmade, coalesce(made.n, 0) AS counted_citations,
   coalesce(made.n, 0) - latest.cmade AS difference
 FROM latest LEFT JOIN made USING (patent)"""
+
+CITATION_YEAR_FLOWS_SQL = f"""WITH {_FIELDS}, {_PAIRS}, {_NUMERIC},
+py AS (SELECT line_id, {_typed('patent')}, {_typed('gyear')} FROM pf),
+years AS (SELECT patent, arg_max(gyear, line_id) AS gyear FROM py WHERE patent IS NOT NULL GROUP BY patent)
+SELECT a.gyear AS citing_gyear, b.gyear AS cited_gyear, count(*) AS citation_count
+FROM np JOIN years a ON a.patent = np.citing JOIN years b ON b.patent = np.cited
+GROUP BY 1, 2"""

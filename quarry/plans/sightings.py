@@ -216,6 +216,31 @@ def approx_duration_percentiles_by_shape(reports: DataFrame, accuracy: int = 10_
     )
 
 
+def _report_date(text):
+    """An eight-digit ``yyyyMMdd`` date; partial or impossible dates are null."""
+    return F.when(text.rlike("^[0-9]{8}$"), F.to_date(F.try_to_timestamp(text, F.lit("yyyyMMdd"))))
+
+
+def sighting_report_lag_stats(reports: DataFrame) -> DataFrame:
+    """Days from sighting to report per shape: min, max, mean and the number of reports.
+
+    Over valid lines whose trimmed shape is non-empty and whose trimmed
+    sighted and reported dates are both full ``yyyyMMdd`` dates; a report
+    dated before its sighting keeps its negative lag. This measures how late
+    reports arrive, which is what the lateness allowance of the windowed
+    counts has to cover.
+    """
+    df = trimmed_nonempty(S.with_fields(valid_reports(reports)), "shape").withColumn("shape", F.lower("shape"))
+    lag = F.datediff(_report_date(java_trim(F.col("reported_at"))), _report_date(java_trim(F.col("sighted_at"))))
+    df = df.select("shape", lag.alias("lag_days")).where(F.col("lag_days").isNotNull())
+    return df.groupBy("shape").agg(
+        F.min("lag_days").alias("min_lag_days"),
+        F.max("lag_days").alias("max_lag_days"),
+        (F.sum(F.col("lag_days").cast("bigint")).cast("double") / F.count(F.lit(1))).alias("mean_lag_days"),
+        F.count(F.lit(1)).alias("report_count"),
+    )
+
+
 # --- (spark, data_dir) jobs -------------------------------------------------
 
 
@@ -309,3 +334,7 @@ def repeated_sighting_lines_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_duration_percentiles_by_shape_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_duration_percentiles_by_shape(_reports(spark, data_dir))
+
+
+def sighting_report_lag_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sighting_report_lag_stats(_reports(spark, data_dir))

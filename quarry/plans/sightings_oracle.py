@@ -166,3 +166,14 @@ SELECT CAST(s.received_at AS DATE) AS received_date, count(*) AS total_lines,
   count(*) FILTER (WHERE n <> 6) AS bad_lines, count(*) FILTER (WHERE n < 6) AS too_few_tabs,
   count(*) FILTER (WHERE n > 6) AS too_many_tabs
 FROM r JOIN sighting_reports s USING (line_id) GROUP BY 1"""
+
+_DATE = "CASE WHEN regexp_full_match({x}, '[0-9]{{8}}') THEN CAST(try_strptime({x}, '%Y%m%d') AS DATE) END"
+
+SIGHTING_REPORT_LAG_STATS_SQL = f"""WITH {_SPLIT},
+f AS (
+  SELECT lower({_jtrim('p[4]')}) AS shape,
+    date_diff('day', {_DATE.format(x=_jtrim('p[1]'))}, {_DATE.format(x=_jtrim('p[2]'))}) AS lag_days
+  FROM r WHERE n = 6)
+SELECT shape, min(lag_days) AS min_lag_days, max(lag_days) AS max_lag_days,
+  CAST(sum(lag_days) AS DOUBLE) / count(*) AS mean_lag_days, count(*) AS report_count
+FROM f WHERE shape <> '' AND lag_days IS NOT NULL GROUP BY shape"""

@@ -105,6 +105,7 @@ def test_flows_and_reconciliation(spark):
     patents = line_table(spark, ['1,1,1,,"US",,,,,,,,2', '2,1,1,,"JP",,,,,,,,', '2,1,1,,"DE",,,,,,,,1'])
     citations = line_table(spark, ["1,2", "1,2", "1,99", "2,1"], "c.txt")
     assert rows_of(C.citation_country_flows(citations, patents)) == [("DE", "US", 1), ("US", "DE", 2)]
+    assert rows_of(C.citation_year_flows(citations, patents)) == [(1, 1, 3)]
     assert rows_of(C.unmatched_citations(citations, patents)) == [(99, 1)]
     assert rows_of(C.citations_made_vs_recorded(citations, patents)) == [(1, 2, 3, 1), (2, 1, 1, 0)]
 
@@ -114,7 +115,7 @@ ORACLE_CASES = {
         "claims_stats_by_country", "patent_counts_by_country", "conflicting_patent_records",
         "partition_patents_by_country", "cluster_patents_by_country", "split_patent_columns"],
     C: ["citation_pairs", "invert_citations", "cited_patent_counts", "citing_patent_counts", "top_cited_patents",
-        "citation_country_flows", "unmatched_citations", "citation_hop_distances", "citations_made_vs_recorded"],
+        "citation_country_flows", "citation_year_flows", "unmatched_citations", "citation_hop_distances", "citations_made_vs_recorded"],
 }
 CASES = [(mod, name) for mod, names in ORACLE_CASES.items() for name in names]
 

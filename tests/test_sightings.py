@@ -161,6 +161,17 @@ def test_repeated_lines(spark):
     assert rows_of(S.repeated_sighting_lines(lines)) == [("", 2, 3), ("a", 2, 0)]
 
 
+def test_report_lag(spark):
+    # Invented reports: a 3-day lag, a negative lag, a partial date and an impossible date.
+    lines = line_table(spark, [
+        "20200101\t20200104\tReno, NV\tdisk\t5 min\ta",
+        "20200110\t20200108\tReno, NV\t Disk\t5 min\tb",
+        "199903\t20200104\tReno, NV\tdisk\t5 min\tc",
+        "20200230\t20200304\tReno, NV\tdisk\t5 min\td",
+    ])
+    assert rows_of(S.sighting_report_lag_stats(lines)) == [("disk", -2, 3, 0.5, 2)]
+
+
 def test_percentiles_are_values_of_the_group(reports):
     row = {r.shape: r for r in S.approx_duration_percentiles_by_shape(reports).collect()}["light"]
     assert row.sighting_count == 3 and row.p50_seconds == 45 and row.p99_seconds == 120
@@ -187,6 +198,7 @@ ORACLE_CASES = {
     "sighting_region_codes": O.SIGHTING_REGION_CODES_SQL,
     "unparsed_durations": O.UNPARSED_DURATIONS_SQL,
     "repeated_sighting_lines": O.REPEATED_SIGHTING_LINES_SQL,
+    "sighting_report_lag_stats": O.SIGHTING_REPORT_LAG_STATS_SQL,
 }
 
 
