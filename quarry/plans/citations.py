@@ -46,14 +46,20 @@ def citing_patent_counts(lines: DataFrame) -> DataFrame:
 def top_cited_patents(lines: DataFrame, k: int = 100) -> DataFrame:
     """Cited texts whose rank (1 + number of texts cited strictly more often) is at most ``k``.
 
-    The k-th highest count is found with a distributed top-k; only texts at
-    or above it, at least k rows plus ties, are ranked in one small window.
+    Ranks are computed over distinct count values, not texts: only the k
+    largest count values can have a rank of at most k, so a distributed top-k
+    picks them, a window over those (at most k) rows turns the number of texts
+    per value into ranks, and the result is broadcast back onto the counts.
+    Ties never put an unbounded set of texts into one task.
     """
     counts = cited_patent_counts(lines)
-    threshold = counts.orderBy(F.desc("citation_count")).limit(k).agg(F.min("citation_count")).scalar()
-    top = counts.where(F.col("citation_count") >= threshold)
-    ranked = top.withColumn("rank", F.rank().over(Window.orderBy(F.desc("citation_count"))).cast("int"))
-    return ranked.where(F.col("rank") <= k)
+    per_value = counts.groupBy("citation_count").agg(F.count(F.lit(1)).alias("_texts"))
+    top_values = per_value.orderBy(F.desc("citation_count")).limit(k)
+    above = Window.orderBy(F.desc("citation_count")).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = top_values.select(
+        "citation_count", (F.coalesce(F.sum("_texts").over(above), F.lit(0)) + 1).cast("int").alias("rank")
+    ).where(F.col("rank") <= k)
+    return counts.join(F.broadcast(ranked), "citation_count").select("cited", "citation_count", "rank")
 
 
 def _patent_numbers(patent_lines: DataFrame) -> DataFrame:
