@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from quarry.functions.csv import csv_field, csv_field_count, csv_raw_fields
+from quarry.functions.csv import csv_field_count, csv_raw_fields, csv_unquote
 from quarry.functions.text import blank_to_null
 
 # Field names of the patent description file, in file order.
@@ -49,14 +49,18 @@ def without_header(lines: DataFrame) -> DataFrame:
 
 
 def with_raw_fields(lines: DataFrame) -> DataFrame:
-    """Drop header lines and add ``_csv``, the line's CSV fields with quotes still on."""
-    return without_header(lines).withColumn("_csv", csv_raw_fields(F.col("line")))
+    """Drop header lines and add ``_csv``, the line's CSV fields, unquoted.
+
+    Every field is unquoted once, in one pass over the array, however many
+    of them a job then reads.
+    """
+    return without_header(lines).withColumn("_csv", F.transform(csv_raw_fields(F.col("line")), csv_unquote))
 
 
 def typed_field(name: str):
     """A patent field by name, unquoted and cast to its type (null when unparsable)."""
     idx = PATENT_FIELD_NAMES.index(name.upper())
-    value = csv_field(F.col("_csv"), idx)
+    value = F.get(F.col("_csv"), idx)
     dtype = _spark_type(name.upper())
     if isinstance(dtype, StringType):
         return blank_to_null(value).alias(name.lower())
