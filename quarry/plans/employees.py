@@ -127,6 +127,29 @@ def employee_counts_by_region_name(person_lines: DataFrame, employment_lines: Da
     return named.groupBy("region_name").agg(F.count(F.lit(1)).alias("employee_count"))
 
 
+def employee_region_mismatches(person_lines: DataFrame, employment_lines: DataFrame, region_lines: DataFrame) -> DataFrame:
+    """Merged employee records whose state has no region name, with the lines they came from.
+
+    Records are those of ``merge_employee_records`` (latest line per guid on
+    each side, guids on both sides). A record is listed when its state,
+    trimmed and upper-cased, is not a code of the region lookup, a missing
+    state included: these are the records ``employee_counts_by_region_name``
+    counts under ``OTHER``. Columns: guid, state as written, and the
+    ``line_id`` of the personal and of the employment line used.
+    """
+    persons = latest_per_key(E.person_records(person_lines), ["guid"], "line_id").select(
+        "guid", F.col("line_id").alias("person_line_id"), "state"
+    )
+    jobs = latest_per_key(E.employment_records(employment_lines), ["guid"], "line_id").select(
+        "guid", F.col("line_id").alias("employment_line_id")
+    )
+    merged = persons.hint("merge").join(jobs, "guid").withColumn("region_code", F.upper(java_trim(F.col("state"))))
+    codes = region_lookup(region_lines).select("region_code")
+    if fits_broadcast(region_lines, "line"):
+        codes = F.broadcast(codes)
+    return merged.join(codes, "region_code", "left_anti").select("guid", "state", "person_line_id", "employment_line_id")
+
+
 # --- (spark, data_dir) jobs -------------------------------------------------
 
 
@@ -180,3 +203,7 @@ def duplicate_employee_keys_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def employee_counts_by_region_name_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return employee_counts_by_region_name(_persons(spark, data_dir), _jobs(spark, data_dir), read_table(spark, data_dir, "region_names"))
+
+
+def employee_region_mismatches_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return employee_region_mismatches(_persons(spark, data_dir), _jobs(spark, data_dir), read_table(spark, data_dir, "region_names"))

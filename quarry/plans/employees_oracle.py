@@ -79,6 +79,14 @@ m AS (SELECT upper({_jtrim('person_cur.state')}) AS region_code FROM job_cur JOI
 SELECT coalesce(lk.region_name, 'OTHER') AS region_name, count(*) AS employee_count
 FROM m LEFT JOIN lk USING (region_code) GROUP BY 1"""
 
+EMPLOYEE_REGION_MISMATCHES_SQL = f"""WITH {_PERSON}, {_JOB}, {_latest('person')}, {_latest('job')},
+lk AS (SELECT DISTINCT upper({_jtrim("split_part(line, chr(9), 1)")}) AS region_code
+       FROM region_names WHERE contains(line, chr(9)))
+SELECT person_cur.guid, person_cur.state, person_cur.line_id AS person_line_id, job_cur.line_id AS employment_line_id
+FROM job_cur JOIN person_cur USING (guid)
+WHERE upper({_jtrim('person_cur.state')}) IS NULL
+   OR upper({_jtrim('person_cur.state')}) NOT IN (SELECT region_code FROM lk)"""
+
 # --- graph -----------------------------------------------------------------
 
 _NODES = """

@@ -56,6 +56,11 @@ def test_join_counts_and_unmatched(persons, jobs):
     assert E.tagged_employee_union(persons, jobs).count() == row.left_rows + row.right_rows
 
 
+def test_region_mismatches(spark, persons, jobs):
+    regions = line_table(spark, ["TX\tTexas", "ny\tNew York"], "regions.tsv")
+    assert rows_of(E.employee_region_mismatches(persons, jobs, regions)) == [("k2", "NV", 2, 2)]
+
+
 def test_enrich_equals_merge_on_unique_keys(spark):
     persons = line_table(spark, ["a,f,Ms.,A,B,s,c,TX,1,US", "b,m,Mr.,C,D,s,c,NV,2,US"])
     jobs = line_table(spark, ["a,x,y,z,w", "b,x2,y2,z2,w2", "c,x3,y3,z3,w3"])
@@ -137,7 +142,8 @@ def test_early_stop_leaves_frontier_open(spark):
 
 EMPLOYEE_CASES = ["person_records", "employment_records", "latest_person_records", "latest_employment_records",
                   "enrich_employment", "merge_employee_records", "employee_join_counts", "tagged_employee_union",
-                  "unmatched_employee_keys", "duplicate_employee_keys", "employee_counts_by_region_name"]
+                  "unmatched_employee_keys", "duplicate_employee_keys", "employee_counts_by_region_name",
+                  "employee_region_mismatches"]
 GRAPH_CASES = ["graph_nodes", "graph_edges", "bfs_step", "graph_hop_distances", "graph_bfs_snapshots",
                "reached_counts_by_round", "hop_distance_histogram", "dangling_neighbours"]
 
