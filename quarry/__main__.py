@@ -9,7 +9,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from quarry.plans.outputs import SAVERS
+from quarry.plans.outputs import QUARANTINING, SAVERS
 from quarry.session import build_session
 
 
@@ -19,6 +19,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("out", nargs="?")
     parser.add_argument("--overwrite", action="store_true", help="replace an existing output folder")
+    parser.add_argument("--quarantine", action="store_true", help="also write rejected lines beside the output")
     parser.add_argument("--master", default=None)
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
@@ -28,7 +29,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in SAVERS or not (args.data_dir and args.out):
         parser.error(f"usage: quarry JOB DATA_DIR OUT; jobs: {', '.join(sorted(SAVERS))}")
     spark = build_session(args.master)
-    result = SAVERS[args.job](spark, args.data_dir, args.out, "overwrite" if args.overwrite else "errorifexists")
+    mode = "overwrite" if args.overwrite else "errorifexists"
+    extra = {"quarantine": True} if args.quarantine and args.job in QUARANTINING else {}
+    result = SAVERS[args.job](spark, args.data_dir, args.out, mode, **extra)
     if result is not None:
         print(result)
     return 0

@@ -25,10 +25,18 @@ from quarry.sources.employees import EMPLOYMENT_FIELDS, PERSON_FIELDS
 from quarry.sources.lines import read_table
 
 
+def quarantine_path(out: str) -> str:
+    """Where a job's rejected lines go: a folder beside its output."""
+    return out.rstrip("/") + "_rejected"
+
+
 def _stats_job(fn, key: str):
-    def save(spark: SparkSession, data_dir: str, out: str, mode: str = "errorifexists") -> None:
+    def save(spark: SparkSession, data_dir: str, out: str, mode: str = "errorifexists", quarantine: bool = False) -> None:
         write_keyed_text(fn(spark, data_dir), out, [key], STATS_COLUMNS, "\t", mode)
-    save.__doc__ = f"Write ``{key} TAB statistics`` lines sorted by {key}."
+        if quarantine:
+            write_quarantine(sightings.rejected_sighting_lines_job(spark, data_dir), quarantine_path(out), mode)
+    save.__doc__ = (f"Write ``{key} TAB statistics`` lines sorted by {key}; with ``quarantine`` the lines failing "
+                    "the field-count check go to a folder beside the output.")
     return save
 
 
@@ -67,8 +75,12 @@ def save_rejected_patent_lines(spark: SparkSession, data_dir: str, out: str, mod
     write_quarantine(patents.rejected_patent_lines_job(spark, data_dir), out, mode)
 
 
-def save_average_claims_by_country(spark: SparkSession, data_dir: str, out: str, mode: str = "errorifexists") -> None:
+def save_average_claims_by_country(spark: SparkSession, data_dir: str, out: str, mode: str = "errorifexists",
+                                   quarantine: bool = False) -> None:
+    """Write ``country TAB mean`` lines; with ``quarantine`` malformed patent lines go beside the output."""
     write_keyed_text(patents.average_claims_by_country_job(spark, data_dir), out, ["country"], ["mean_claims"], "\t", mode)
+    if quarantine:
+        write_quarantine(patents.rejected_patent_lines_job(spark, data_dir), quarantine_path(out), mode)
 
 
 def save_invert_citations(spark: SparkSession, data_dir: str, out: str, mode: str = "errorifexists") -> None:
@@ -133,3 +145,5 @@ def save_graph_bfs_snapshots(spark: SparkSession, data_dir: str, out: str, mode:
 SAVERS = {
     name[len("save_"):]: fn for name, fn in list(globals().items()) if name.startswith("save_") and callable(fn)
 }
+QUARANTINING = {"shape_duration_stats", "shape_duration_stats_documented",
+                "state_duration_stats", "average_claims_by_country"}

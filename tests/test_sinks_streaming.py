@@ -134,7 +134,9 @@ def test_job_outputs_and_command_line(spark, scratch):
 
     d = data_dir("sf0.001")
     out = os.path.join(scratch, "shape_stats")
-    outputs.save_shape_duration_stats(spark, d, out)
+    outputs.save_shape_duration_stats(spark, d, out, quarantine=True)
+    rejected = spark.read.parquet(outputs.quarantine_path(out))
+    assert rejected.count() == S.rejected_sighting_lines(spark.read.parquet(f"{d}/sighting_reports.parquet")).count()
     lines = read_lines(spark, out)
     keys = [line.split("\t")[0] for line in lines]
     assert keys == sorted(keys) and all(len(line.split("\t")) == 6 for line in lines)
