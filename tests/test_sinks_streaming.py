@@ -82,6 +82,10 @@ def test_stream_restart_counts_each_line_once(spark, scratch):
         all_lines.append(table)
         _land(spark, table, landing)
         J.start_shape_duration_stats(spark, landing, out, ckpt, max_files_per_trigger=1).awaitTermination()
+        so_far = all_lines[0]
+        for more in all_lines[1:]:
+            so_far = so_far.unionByName(more)
+        assert rows_of(J.read_shape_duration_stats(spark, out)) == rows_of(S.shape_duration_stats(so_far))
     # A rerun with nothing new changes nothing.
     J.start_shape_duration_stats(spark, landing, out, ckpt).awaitTermination()
     union = all_lines[0].unionByName(all_lines[1]).unionByName(all_lines[2])
