@@ -86,7 +86,7 @@ def search_levels(nodes: DataFrame, max_rounds: int | None = None) -> tuple[Data
 
 
 def breadth_first(edges: DataFrame, seeds: DataFrame, frozen: DataFrame | None = None,
-                  max_rounds: int | None = None) -> tuple[DataFrame, DataFrame]:
+                  max_rounds: int | None = None, edges_per_bucket: int = 1_000_000) -> tuple[DataFrame, DataFrame]:
     """Level-synchronous search over ``edges (src, dst)`` from ``seeds (id, distance)``.
 
     Returns ``(reached, open_frontier)``. ``reached`` holds ``id, distance,
@@ -103,23 +103,35 @@ def breadth_first(edges: DataFrame, seeds: DataFrame, frozen: DataFrame | None =
     by bucket) and appends the new level: one job per round in which only the
     candidates are shuffled, and whose row count, observed in the same pass,
     tells whether to go on. A lost executor costs at most the current round.
+
+    The number of buckets grows with the edge count (about ``edges_per_bucket``
+    edges each) up to ``spark.sql.shuffle.partitions``; while the search runs,
+    shuffles use that same number, so the candidates arrive bucket-aligned.
     """
     spark = edges.sparkSession
     run = f"{checkpoint_root(spark)}/search-{uuid.uuid4().hex}"
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
     tag = uuid.uuid4().hex[:12]
     edge_table, seen_table = f"search_edges_{tag}", f"search_seen_{tag}"
 
+    edges = edges.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
+    n_edges = edges.count()
+    partitions = max(1, min(int(configured), -(-n_edges // edges_per_bucket)))
+
     def save(df: DataFrame, table: str, path: str, key: str, mode: str) -> None:
         df.write.mode(mode).format("parquet").bucketBy(partitions, key).option("path", path).saveAsTable(table)
 
-    save(edges.select("src", "dst"), edge_table, f"{run}/edges", "src", "errorifexists")
     start = seeds.select("id", "distance", F.lit(0).alias("level"))
     if frozen is not None:
         start = start.unionByName(frozen.select("id", "distance", F.lit(-1).alias("level")))
-    save(start, seen_table, f"{run}/seen", "id", "errorifexists")
     step, open_ids = 0, None
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     try:
+        try:
+            save(edges, edge_table, f"{run}/edges", "src", "errorifexists")
+        finally:
+            edges.unpersist()
+        save(start, seen_table, f"{run}/seen", "id", "errorifexists")
         while True:
             if max_rounds is not None and step >= max_rounds:
                 open_ids = step
@@ -139,6 +151,7 @@ def breadth_first(edges: DataFrame, seeds: DataFrame, frozen: DataFrame | None =
             if found.get["n"] == 0:
                 break
     finally:
+        spark.conf.set("spark.sql.shuffle.partitions", configured)
         spark.sql(f"DROP TABLE IF EXISTS {edge_table}")
         spark.sql(f"DROP TABLE IF EXISTS {seen_table}")
     levels = spark.read.schema(start.schema).parquet(f"{run}/seen")
