@@ -30,17 +30,16 @@ def _no_ids():
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and return a plan that reads it back.
+    """Write ``df`` as a parquet table in the session's checkpoint folder and return a plan that reads it.
 
-    The rows are cached while the checkpoint is written, so they are computed
-    once, and every later use reads the written copy instead of recomputing
-    the plan (which may hold a shuffle).
+    One job computes and writes the rows; every later use reads the written
+    copy instead of recomputing the plan (which may hold a shuffle), and the
+    lineage ends at the table.
     """
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def current_nodes(parsed: DataFrame) -> DataFrame:
