@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans import citations, employees, graph, patents, sightings
 from quarry.plans.sightings import STATS_COLUMNS
+from quarry.sinks.tables import upsert_keyed
 from quarry.sinks.text import (
     write_clustered,
     write_column_groups,
@@ -119,6 +120,16 @@ def save_merge_employee_records(spark: SparkSession, data_dir: str, out: str, mo
     return employees.employee_join_counts(persons, jobs).first().asDict()
 
 
+def save_latest_person_records(spark: SparkSession, data_dir: str, out: str, mode: str = "upsert") -> None:
+    """Upsert the current personal record per guid into the keyed table at ``out``."""
+    upsert_keyed(employees.latest_person_records_job(spark, data_dir), out, ["guid"], "line_id")
+
+
+def save_latest_employment_records(spark: SparkSession, data_dir: str, out: str, mode: str = "upsert") -> None:
+    """Upsert the current employment record per guid into the keyed table at ``out``."""
+    upsert_keyed(employees.latest_employment_records_job(spark, data_dir), out, ["guid"], "line_id")
+
+
 def _adjacency_text(df):
     return df.withColumn("neighbours", F.array_join("neighbours", ","))
 

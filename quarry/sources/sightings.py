@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from quarry.functions.regions import region_code
 from quarry.functions.text import TAB, java_field_count, java_split, java_trim, part, split_keep
@@ -18,6 +19,9 @@ from quarry.functions.durations import duration_seconds
 SIGHTING_FIELDS = ["sighted_at", "reported_at", "location", "shape", "duration", "description"]
 SIGHTING_FIELD_COUNT = len(SIGHTING_FIELDS)
 
+# The six fields of a report, all text: dates are kept as written.
+SIGHTING_SCHEMA = StructType([StructField(name, StringType()) for name in SIGHTING_FIELDS])
+
 
 def field_count(line: Column | str = "line") -> Column:
     line = F.col(line) if isinstance(line, str) else line
@@ -38,7 +42,8 @@ def with_fields(lines: DataFrame, trimmed: bool = False) -> DataFrame:
 def sighting_fields(lines: DataFrame) -> DataFrame:
     """Valid lines (exactly six fields) split into their six text fields, untrimmed."""
     valid = lines.where(field_count() == SIGHTING_FIELD_COUNT)
-    return with_fields(valid).select("line_id", *SIGHTING_FIELDS)
+    typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in SIGHTING_SCHEMA.fields]
+    return with_fields(valid).select("line_id", *typed)
 
 
 def lenient_fields(lines: DataFrame) -> DataFrame:

@@ -215,3 +215,34 @@ def test_more_streams_match_their_batch_jobs(spark, scratch):
     assert rows_of(got) == rows_of(P.average_claims_by_country(lines))
     got, lines = run(patents, J.start_partition_patents_by_country, J.read_partition_patents_by_country)
     assert rows_of(got) == rows_of(P.partition_patents_by_country(lines))
+
+
+def test_keyed_table_upserts_are_idempotent_and_order_free(spark, scratch):
+    from quarry.sinks.tables import read_keyed_table, upsert_keyed
+
+    schema = "guid string, line_id bigint, city string"
+    first = spark.createDataFrame([("a", 1, "x"), ("b", 2, "y")], schema)
+    second = spark.createDataFrame([("a", 5, "z"), ("b", 0, "old"), ("c", 3, "w")], schema)
+    path = os.path.join(scratch, "people")
+    upsert_keyed(first, path, ["guid"], "line_id")
+    upsert_keyed(second, path, ["guid"], "line_id")
+    once = rows_of(read_keyed_table(spark, path, first.schema))
+    upsert_keyed(second, path, ["guid"], "line_id")
+    assert rows_of(read_keyed_table(spark, path, first.schema)) == once == [("a", 5, "z"), ("b", 2, "y"), ("c", 3, "w")]
+    other = os.path.join(scratch, "people2")
+    upsert_keyed(second, other, ["guid"], "line_id")
+    upsert_keyed(first, other, ["guid"], "line_id")
+    assert rows_of(read_keyed_table(spark, other, first.schema)) == once
+
+
+def test_latest_records_upsert_twice_changes_nothing(spark, scratch):
+    from helpers import data_dir
+    from quarry.plans import outputs
+    from quarry.sinks.tables import read_keyed_table
+
+    d = data_dir("sf0.001")
+    out = os.path.join(scratch, "current_people")
+    outputs.save_latest_person_records(spark, d, out)
+    outputs.save_latest_person_records(spark, d, out)
+    expected = E.latest_person_records(spark.read.parquet(f"{d}/person_info.parquet"))
+    assert rows_of(read_keyed_table(spark, out, expected.schema)) == rows_of(expected)
