@@ -246,3 +246,21 @@ def test_latest_records_upsert_twice_changes_nothing(spark, scratch):
     outputs.save_latest_person_records(spark, d, out)
     expected = E.latest_person_records(spark.read.parquet(f"{d}/person_info.parquet"))
     assert rows_of(read_keyed_table(spark, out, expected.schema)) == rows_of(expected)
+
+
+def test_stream_survives_a_batch_without_valid_lines(spark, scratch):
+    when = datetime.datetime(2022, 1, 3, 8, 0)
+    landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "out", "ckpt"))
+    # Invented landing files: the first holds only malformed lines.
+    files = [["bad", "also\tbad"], ["20220101\t20220102\tReno, NV\tdisk\t5 min\tx"]]
+    tables = []
+    for i, batch in enumerate(files):
+        table = line_table(spark, batch, f"r{i}.tsv", received_at=when).withColumn("line_id", F.col("line_id") + 10 * i)
+        tables.append(table)
+        _land(spark, table, landing)
+        J.start_shape_duration_stats(spark, landing, out, ckpt).awaitTermination()
+        J.start_daily_validation_counts(spark, landing, out + "_daily", ckpt + "_daily").awaitTermination()
+        J.start_average_claims_by_country(spark, landing, out + "_claims", ckpt + "_claims").awaitTermination()
+    both = tables[0].unionByName(tables[1])
+    assert rows_of(J.read_shape_duration_stats(spark, out)) == rows_of(S.shape_duration_stats(both))
+    assert rows_of(J.read_average_claims_by_country(spark, out + "_claims")) == []
