@@ -264,3 +264,15 @@ def test_stream_survives_a_batch_without_valid_lines(spark, scratch):
     both = tables[0].unionByName(tables[1])
     assert rows_of(J.read_shape_duration_stats(spark, out)) == rows_of(S.shape_duration_stats(both))
     assert rows_of(J.read_average_claims_by_country(spark, out + "_claims")) == []
+
+
+def test_command_line_runs_a_job_with_quarantine(spark, scratch):
+    from helpers import data_dir
+    from quarry.__main__ import main
+    from quarry.plans.outputs import quarantine_path
+
+    out = os.path.join(scratch, "cli_stats")
+    assert main(["shape_duration_stats", data_dir("sf0.001"), out, "--quarantine"]) == 0
+    assert len(read_lines(spark, out)) == S.shape_duration_stats(spark.read.parquet(f"{data_dir('sf0.001')}/sighting_reports.parquet")).count()
+    assert os.path.isdir(quarantine_path(out))
+    assert main(["shape_duration_stats", data_dir("sf0.001"), out, "--overwrite"]) == 0
