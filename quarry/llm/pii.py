@@ -67,11 +67,10 @@ def confirmed(kind: str, span: Column) -> Column:
     if kind == "email":
         return F.lit(True)
     if kind == "ip":
-        return F.forall(F.split(value, r"\."), lambda part: F.length(F.ltrim(part, F.lit("0"))) <= 3) & F.forall(
-            F.split(value, r"\."), lambda part: F.substring(F.ltrim(part, F.lit("0")), 1, 4).try_cast("int").isNull() | (F.substring(F.ltrim(part, F.lit("0")), 1, 4).try_cast("int") <= 255)
-        )
+        parts = F.transform(F.split(value, r"\."), lambda part: F.ltrim(part, F.lit("0")))
+        return F.forall(parts, lambda part: (F.length(part) < 3) | ((F.length(part) == 3) & (part <= "255")))
     if kind == "card":
-        return F.length(digits(value)).between(13, 19) & F.luhn_check(digits(value))
+        return F.length(digits(value)).between(13, 19) & F.call_function("luhn_check", digits(value))
     if kind == "phone":
         return F.length(digits(value)).between(9, 15)
     if kind == "iban":
@@ -89,20 +88,25 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     found = docs.select("doc_id", *[proposals(text, pattern).alias(kind) for kind, pattern in PATTERNS.items()])
-    place = lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))
-    return found.select(
-        "doc_id", *[F.transform(F.filter(k, lambda s, k=k: confirmed(k, s)), place).alias(k) for k in PATTERNS]
-    )
+
+    def places(kind: str) -> Column:
+        spans = F.filter(kind, lambda span: confirmed(kind, span))
+        return F.transform(spans, lambda span: F.struct(span["start"].alias("start"), span["end"].alias("end"))).alias(kind)
+
+    return found.select("doc_id", *map(places, PATTERNS))
 
 
 def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of personal data in all documents; further kinds follow the four basic ones in ``spans``."""
     found = find_personal_data(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    told = {k: F.transform(k, lambda s, k=k: F.concat_ws(":", F.lit(k), s["start"], s["end"])) for k in PATTERNS}
+
+    def written(kind: str) -> Column:
+        return F.transform(kind, lambda span: F.concat_ws(":", F.lit(kind), span["start"], span["end"]))
+
     basic = ("email", "ip", "card", "phone")
     return found.select(
         "doc_id",
         *[F.size(k).cast("long").alias(f"n_{k}") for k in basic],
-        F.sha2(F.array_join(F.concat(*[told[k] for k in basic]), ","), 256).alias("base_sha256"),
-        F.array_join(F.concat(*told.values()), ",").alias("spans"),
+        F.sha2(F.array_join(F.concat(*[written(k) for k in basic]), ","), 256).alias("base_sha256"),
+        F.array_join(F.concat(*map(written, PATTERNS)), ",").alias("spans"),
     )
