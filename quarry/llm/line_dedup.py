@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.cuckoo import CuckooFilter
 from quarry.llm.storage import stored
-from quarry.llm.words import BLANKS, lines, lower_ascii
+from quarry.llm.words import BLANKS, lines, lower_ascii, with_text
 
 SHARDS = 128
 COPIES = 4  # tasks that may share the lines of one shard
@@ -186,6 +186,11 @@ def without_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5
     )
 
 
+def documents_without_shared_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` with shared lines taken out of their texts; columns and rows as in ``docs``."""
+    return without_shared_lines(docs).select(*with_text(docs.columns, F.col("text")))
+
+
 def line_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines dropped from each document, and the digest of what stays."""
     found = without_shared_lines(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))

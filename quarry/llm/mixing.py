@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.words import words
+from quarry.llm.words import with_text, words
 
 WEIGHTS = (5, 2, 1)
 KEY_BITS = 10  # ranges of the random key: 2 ** KEY_BITS a source
@@ -92,7 +92,7 @@ def mixed_documents(docs: DataFrame, **mix: object) -> DataFrame:
     text = F.when(F.col("first_words").isNull(), F.col("doc.text")).otherwise(
         F.array_join(F.slice(runs, F.lit(1), F.col("first_words").cast("int")), "")
     )
-    return copies.select(*[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
+    return copies.select(*with_text(docs.columns, text))
 
 
 def source_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:

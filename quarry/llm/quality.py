@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.words import BLANKS, lines, words
+from quarry.llm.words import BLANKS, lines, with_text, words
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8  # words of a repeated passage
@@ -77,17 +77,16 @@ def fails_line_rules(line: Column) -> Column:
 def judge_documents(docs: DataFrame) -> DataFrame:
     """Figures, verdict and cleaned text of every document.
 
-    Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words, base_failed, kept, lost_chars, cleaned``. A null or empty
-    text has no words and fails. Every input row gives one row; other columns
-    are ignored. ``kept`` is false if the basic checks fail or if the line rules
+    Returns ``doc, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+    base_failed, kept, lost_chars, cleaned``; ``doc`` has all columns of the
+    input row. A null or empty text has no words and fails. ``kept`` is false if the basic checks fail or if the line rules
     remove over ``MAX_LOST`` of the characters.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    split = docs.select("doc_id", text.alias("text"), words(text).alias("tokens"), lines(text).alias("parts"))
+    split = docs.select(F.struct("*").alias("doc"), text.alias("text"), words(text).alias("tokens"), lines(text).alias("parts"))
     with_words = F.filter("parts", lambda line: F.length(F.translate(line, BLANKS, "")) > 0)
     figures = split.select(
-        "doc_id",
+        "doc",
         F.length("text").alias("chars"),
         F.size("tokens").cast("long").alias("n_words"),
         F.length(F.translate("text", BLANKS, "")).cast("long").alias("word_chars"),
@@ -99,12 +98,18 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     lost = F.col("chars") - F.length("cleaned")
     return figures.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "doc", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), (~base_failed & (lost <= MAX_LOST * F.col("chars"))).alias("kept"),
         lost.cast("long").alias("lost_chars"), "cleaned",
     )
 
 
+def clean_documents(docs: DataFrame) -> DataFrame:
+    """The documents that are kept, without the lines that failed; columns as in ``docs``."""
+    return judge_documents(docs).where("kept").select(*with_text(docs.columns, F.col("cleaned")))
+
+
 def quality_verdicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality figures and verdict of every document."""
-    return judge_documents(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("cleaned")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    return judge_documents(docs).select("doc.doc_id", "*").drop("doc", "cleaned")

@@ -22,3 +22,9 @@ def lines(text: Column) -> Column:
 
 def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def with_text(columns: list[str], text: Column) -> list[Column]:
+    """The columns of the struct ``doc`` with a new ``text``, and its length as ``n_chars`` where there is one."""
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
+    return [new.get(c, F.col("doc")[c]).alias(c) for c in columns]
