@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
@@ -34,6 +34,7 @@ from quarry.llm.tokens import by_bytes
 
 PART_SETS = 512
 LEADERS = 8
+ROUTE_BITS = 1 << 23
 EXTRA = 32  # one in EXTRA shingles is looked at beyond those that may all differ
 
 
@@ -42,14 +43,34 @@ def similar(shared: int, n: int, m: int) -> bool:
     return 9 * shared >= 4 * (n + m)
 
 
-def _sets(docs: DataFrame, whole: bool) -> DataFrame:
-    """``doc_id, n_shingles, set_hash, shingles``: all of a set, or its lowest part for step 2."""
+def route_bit(doc_id: Column) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(ROUTE_BITS))
+
+
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size that holds a bit for every ``doc_id``; other ids seldom meet a bit that is set."""
+    bit = route_bit(F.col("doc_id"))
+    words = ids.groupBy(F.floor(bit / 8).alias("byte")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1), (bit % 8).cast("int"))).alias("bits"))
+    found = words.toPandas()  # at most ROUTE_BITS / 8 rows
+    table = np.zeros(ROUTE_BITS // 8, np.uint8)
+    table[found["byte"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    return table
+
+
+def _sets(docs: DataFrame, only: np.ndarray | None = None) -> DataFrame:
+    """``doc_id, n_shingles, set_hash, shingles``: the lowest part of each set for step 2, or all of those that pass ``only``."""
+
+    def passing(batch: pa.RecordBatch) -> pa.RecordBatch:
+        if only is None:
+            return batch
+        bit = batch.column("bit").to_numpy()
+        return batch.filter(pa.array(only[bit >> 3] >> (bit & 7) & 1 == 1))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, 2 << 20):
+        for batch in by_bytes(map(passing, batches), 2 << 20):
             found = shingle_sets(*joined_texts(batch))
             n = [len(s) for s in found]
-            parts = found if whole else [s[: k // 5 + 1 + k // EXTRA] for s, k in zip(found, n, strict=True)]
+            parts = found if only is not None else [s[: k // 5 + 1 + k // EXTRA] for s, k in zip(found, n, strict=True)]
             bounds = pa.array(np.append(0, np.cumsum([len(p) for p in parts])), pa.int32())
             flat = np.concatenate(parts).view(np.int64)
             digests = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in found], np.uint64).view(np.int64)
@@ -60,7 +81,8 @@ def _sets(docs: DataFrame, whole: bool) -> DataFrame:
 
     text = F.concat(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(" "))
     schema = "doc_id bigint, n_shingles bigint, set_hash bigint, shingles array<bigint>"
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text")).mapInArrow(sets, schema)
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"))
+    return (rows if only is None else rows.withColumn("bit", route_bit(F.col("doc_id")))).mapInArrow(sets, schema)
 
 
 def hopeful_sets(sets: DataFrame) -> DataFrame:
@@ -70,10 +92,10 @@ def hopeful_sets(sets: DataFrame) -> DataFrame:
     can be missing from a similar one. The smaller cut of the two counts, and a
     similar set has at least 0.8 times as many shingles.
     """
-    low = sets.select("doc_id", "n_shingles", "set_hash", F.explode("shingles").alias("shingle"))
-    seen = low.groupBy("shingle").agg(F.min("set_hash").alias("a"), F.max("set_hash").alias("b")).where("a <> b").select("shingle")
-    n_shared = low.select("doc_id", "n_shingles", "shingle").join(seen, "shingle").groupBy("doc_id", "n_shingles").count()
-    return n_shared.where(F.col("count") > F.floor(F.col("n_shingles") * 0.8 / EXTRA)).select("doc_id")
+    low = sets.select("doc_id", F.explode("shingles").alias("shingle"))
+    seen = low.groupBy("shingle").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a <> b").select("shingle")
+    n_shared = low.join(seen, "shingle").groupBy("doc_id").count()
+    return n_shared.join(sets.select("doc_id", "n_shingles"), "doc_id").where(F.col("count") > F.floor(F.col("n_shingles") * 0.8 / EXTRA)).select("doc_id")
 
 
 def with_prefixes(sets: DataFrame) -> DataFrame:
@@ -204,11 +226,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     shingle. ``component_id`` is the smallest id that links reach. Rows with
     equal text are linked, however often they occur.
     """
-    sets = stored(_sets(docs, whole=False))
+    sets = stored(_sets(docs))
     same = sets.where("n_shingles > 0").groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("first_doc"))
     firsts = same.select(F.col("first_doc").alias("doc_id")).distinct()
-    hopeful = hopeful_sets(sets).distinct().join(firsts, "doc_id")
-    whole = _sets(docs.select("doc_id", "text").join(hopeful, "doc_id"), whole=True).dropDuplicates(["doc_id"])
+    hopeful = stored(hopeful_sets(sets).distinct().join(firsts, "doc_id"))
+    whole = _sets(docs, only=id_filter(hopeful)).join(hopeful, "doc_id").dropDuplicates(["doc_id"])
     ranked = stored(with_prefixes(stored(whole)))
     entries = ranked.select("doc_id", F.explode("prefix").alias("shingle"))
     leads = entries.groupBy("shingle").agg(F.min("doc_id").alias("b"))
