@@ -7,7 +7,7 @@ the trees small without losing a link:
 
 1. Documents with equal sets become one.
 2. A set leaves if too few of its lowest hashes occur in other sets. Similar
-   sets must share a known part of them.
+   sets must share a known part of them. A second, closer look takes more hashes.
 3. Among the rest, sets that share one of their rarest shingles form blocks.
 
 A block is searched in parts of bounded size. Sets that already belong
@@ -35,7 +35,7 @@ from quarry.llm.tokens import by_bytes
 PART_SETS = 512
 LEADERS = 8
 ROUTE_BITS = 1 << 23
-EXTRA = 32  # one in EXTRA shingles is looked at beyond those that may all differ
+EXTRAS = (32, 3)  # of n shingles, n // extra are looked at beyond those that may all differ
 
 
 def similar(shared: int, n: int, m: int) -> bool:
@@ -57,8 +57,12 @@ def id_filter(ids: DataFrame) -> np.ndarray:
     return table
 
 
-def _sets(docs: DataFrame, only: np.ndarray | None = None) -> DataFrame:
-    """``doc_id, n_shingles, set_hash, shingles``: the lowest part of each set for step 2, or all of those that pass ``only``."""
+def _sets(docs: DataFrame, extra: int | None = None, only: np.ndarray | None = None) -> DataFrame:
+    """``doc_id, n_shingles, set_hash, shingles`` of all documents, or of those that pass ``only``.
+
+    With ``extra``, ``shingles`` are the lowest ``n // 5 + 1 + n // extra`` of a
+    set, without their last 16 bits: a mistaken match there only costs time.
+    """
 
     def passing(batch: pa.RecordBatch) -> pa.RecordBatch:
         if only is None:
@@ -70,7 +74,7 @@ def _sets(docs: DataFrame, only: np.ndarray | None = None) -> DataFrame:
         for batch in by_bytes(map(passing, batches), 2 << 20):
             found = shingle_sets(*joined_texts(batch))
             n = [len(s) for s in found]
-            parts = found if only is not None else [s[: k // 5 + 1 + k // EXTRA] for s, k in zip(found, n, strict=True)]
+            parts = [s[: k // 5 + 1 + k // extra] >> np.uint64(16) for s, k in zip(found, n, strict=True)] if extra else found
             bounds = pa.array(np.append(0, np.cumsum([len(p) for p in parts])), pa.int32())
             flat = np.concatenate(parts).view(np.int64)
             digests = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in found], np.uint64).view(np.int64)
@@ -85,17 +89,18 @@ def _sets(docs: DataFrame, only: np.ndarray | None = None) -> DataFrame:
     return (rows if only is None else rows.withColumn("bit", route_bit(F.col("doc_id")))).mapInArrow(sets, schema)
 
 
-def hopeful_sets(sets: DataFrame) -> DataFrame:
-    """Ids of the sets that share enough of their lowest hashes with others to link with one (step 2).
+def hopeful_sets(lowest: DataFrame, sizes: DataFrame, extra: int) -> DataFrame:
+    """``doc_id`` of the sets that share enough of their lowest hashes with others to link with one (step 2).
 
-    Of the lowest ``n // 5 + 1 + n // EXTRA`` hashes of a set, at most ``n // 5``
+    Of the lowest ``n // 5 + 1 + n // extra`` hashes of a set, at most ``n // 5``
     can be missing from a similar one. The smaller cut of the two counts, and a
     similar set has at least 0.8 times as many shingles.
     """
-    low = sets.select("doc_id", F.explode("shingles").alias("shingle"))
+    low = lowest.select("doc_id", F.explode("shingles").alias("shingle"))
     seen = low.groupBy("shingle").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a <> b").select("shingle")
     n_shared = low.join(seen, "shingle").groupBy("doc_id").count()
-    return n_shared.join(sets.select("doc_id", "n_shingles"), "doc_id").where(F.col("count") > F.floor(F.col("n_shingles") * 0.8 / EXTRA)).select("doc_id")
+    enough = F.col("count") > F.floor(F.col("n_shingles") * 0.8 / extra)
+    return n_shared.join(sizes.select("doc_id", "n_shingles"), "doc_id").where(enough).select("doc_id").distinct()
 
 
 def with_prefixes(sets: DataFrame) -> DataFrame:
@@ -226,11 +231,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     shingle. ``component_id`` is the smallest id that links reach. Rows with
     equal text are linked, however often they occur.
     """
-    sets = stored(_sets(docs))
+    sets = stored(_sets(docs).drop("shingles"))
     same = sets.where("n_shingles > 0").groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("first_doc"))
-    firsts = same.select(F.col("first_doc").alias("doc_id")).distinct()
-    hopeful = stored(hopeful_sets(sets).distinct().join(firsts, "doc_id"))
-    whole = _sets(docs, only=id_filter(hopeful)).join(hopeful, "doc_id").dropDuplicates(["doc_id"])
+    hopeful, only = same.select(F.col("first_doc").alias("doc_id")), None
+    for extra in EXTRAS:
+        hopeful = stored(hopeful_sets(_sets(docs, extra, only), sets, extra).join(hopeful, "doc_id", "left_semi"))
+        only = id_filter(hopeful)
+    whole = _sets(docs, only=only).join(hopeful, "doc_id").dropDuplicates(["doc_id"])
     ranked = stored(with_prefixes(stored(whole)))
     entries = ranked.select("doc_id", F.explode("prefix").alias("shingle"))
     leads = entries.groupBy("shingle").agg(F.min("doc_id").alias("b"))
