@@ -8,6 +8,8 @@ most of its characters survive the cleaning. Built-in functions only.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +22,11 @@ MAX_LOST = 0.5
 
 # Marks that prose seldom holds, and phrases of licence, cookie and page footers.
 STRAY_MARKS = SYMBOLS + "!{}[]=_^~\\"
-NAVIGATION = r"(?i)^[\s|»›>•·-]*(?:home|menu|search|log ?in|sign ?(?:in|up)|next|previous|back to top|read more)[\s|»›>•·.-]*$"
+NAVIGATION = r"^[\s|»›>•·-]*(?:home|menu|search|log ?in|sign ?(?:in|up)|next|previous|back to top|read more)[\s|»›>•·.-]*$"
 BOILERPLATE = (
-    r"(?i)all rights reserved|licensed under|released under the|under the .{0,40}licen[sc]e|copyright (?:\(c\)|©|[0-9]{4})"
-    r"|privacy policy|terms of (?:use|service)|uses? cookies|accept (?:all )?cookies|enable javascript|subscribe to our"
+    "all rights reserved", "licensed under", "released under", "under the terms of", "copyright (c)", "copyright ©",
+    "privacy policy", "terms of use", "terms of service", "uses cookies", "use cookies", "accept cookies",
+    "accept all cookies", "enable javascript", "subscribe to our",
 )
 
 
@@ -32,8 +35,13 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def one_of(chars: str) -> str:
+    """A pattern for one of the characters."""
+    return "[" + "".join(f"\\x{ord(c):02x}" for c in chars) + "]"
+
+
 def count_chars(text: Column, chars: str) -> Column:
-    return F.length(text) - F.length(F.translate(text, chars, ""))
+    return F.length(text) - F.length(F.regexp_replace(text, one_of(chars) + "+", ""))
 
 
 def repeated_words(tokens: Column) -> Column:
@@ -63,15 +71,12 @@ def repeated_words(tokens: Column) -> Column:
 
 def fails_line_rules(line: Column) -> Column:
     """Whether a line is stray punctuation, shouting, navigation or boilerplate; blank lines pass."""
-    n = F.size(words(line))
-    letters = F.length(F.regexp_replace(line, r"[^\p{L}]", ""))
-    capitals = F.length(F.regexp_replace(line, r"[^\p{Lu}]", ""))
-    return (n > 0) & (
-        (5 * count_chars(line, STRAY_MARKS) >= n)
-        | ((n > 3) & (5 * capitals > 3 * letters))
-        | line.rlike(NAVIGATION)
-        | line.rlike(BOILERPLATE)
-    )
+    lower = F.lower(line)
+    n = count_chars(line, BLANKS) + 1
+    stray = line.rlike(one_of(STRAY_MARKS)) & (5 * count_chars(line, STRAY_MARKS) >= n)
+    shouting = (line != lower) & (line == F.upper(line)) & (n > 3)
+    boilerplate = reduce(or_, (lower.contains(phrase) for phrase in BOILERPLATE))
+    return stray | shouting | ((F.length(line) < 60) & lower.rlike(NAVIGATION)) | boilerplate
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
@@ -84,12 +89,12 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     split = docs.select(F.struct("*").alias("doc"), text.alias("text"), words(text).alias("tokens"), lines(text).alias("parts"))
-    with_words = F.filter("parts", lambda line: F.length(F.translate(line, BLANKS, "")) > 0)
+    with_words = F.filter("parts", lambda line: line.rlike("[^\\x20\\x09-\\x0D]"))
     figures = split.select(
         "doc",
         F.length("text").alias("chars"),
         F.size("tokens").cast("long").alias("n_words"),
-        F.length(F.translate("text", BLANKS, "")).cast("long").alias("word_chars"),
+        (F.length("text") - count_chars(F.col("text"), BLANKS)).cast("long").alias("word_chars"),
         count_chars(F.col("text"), SYMBOLS).cast("long").alias("n_symbols"),
         bound(with_words, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("tokens")).cast("long").alias("n_repeat_words"),
