@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 # One field per match: a comma, then a quoted field (with doubled quotes
 # inside) or a run of non-comma characters. The line is read with a comma in
-# front, so every match consumes text and empty fields are never skipped.
-CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# front, so every match consumes text and empty fields are never skipped. What is read
+# is never given back, so a quoted field may have any length.
+CSV_FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*)'
 
 
 def csv_raw_fields(line: Column) -> Column:

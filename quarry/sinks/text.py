@@ -76,10 +76,17 @@ def write_column_groups(df: DataFrame, path: str, groups: Mapping[str, Sequence[
     """Write several projections of one input in a single pass, one folder per group.
 
     Each input row is expanded into one text line per group (``output=<name>``
-    folders), so the input is scanned once and nothing has to be cached.
+    folders), so the input is scanned once and nothing has to be cached. A value
+    that holds the separator or a quote is quoted, its quotes doubled.
     """
+
+    def field(column: str) -> Column:
+        value = _text(column)
+        special = value.contains(sep) | value.contains('"')
+        return F.when(special, F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(value)
+
     variants = [
-        F.struct(F.lit(name).alias("output"), F.concat_ws(sep, *[_text(c) for c in cols]).alias("value"))
+        F.struct(F.lit(name).alias("output"), F.concat_ws(sep, *map(field, cols)).alias("value"))
         for name, cols in groups.items()
     ]
     expanded = df.select(F.explode(F.array(*variants)).alias("_v")).select("_v.value", "_v.output")

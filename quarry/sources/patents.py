@@ -84,4 +84,4 @@ def with_field_count(lines: DataFrame) -> DataFrame:
 
 def read_patent_csv(spark: SparkSession, path: str) -> DataFrame:
     """Patent CSV files read directly with the fixed 23-column schema and their header."""
-    return spark.read.schema(PATENT_SCHEMA).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    return spark.read.schema(PATENT_SCHEMA).option("header", True).option("escape", '"').option("mode", "PERMISSIVE").csv(path)
