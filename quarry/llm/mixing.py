@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.storage import stored
 from quarry.llm.words import with_text, words
 
 WEIGHTS = (5, 2, 1)
@@ -75,7 +76,7 @@ def mix_shares(docs: DataFrame, **mix: object) -> DataFrame:
     ``weights``, ``share`` and ``repeats`` of :func:`source_targets`.
     """
     rows = docs.select("doc_id", "source", n_words(F.col("text")).alias("size"))
-    return with_taken_words(rows, **mix).drop("source")
+    return with_taken_words(stored(rows), **mix).drop("source")  # texts are read once
 
 
 def mixed_documents(docs: DataFrame, **mix: object) -> DataFrame:
