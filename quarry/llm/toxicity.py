@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.storage import stored
+
 MAX_TRAINING_ROWS = 50_000
 MAX_TERMS = 1024
 MIN_DOCS = 5
@@ -26,54 +28,65 @@ def terms(text: Column) -> Column:
     return F.array_distinct(F.transform(F.filter(found, lambda w: w != ""), lambda w: F.xxhash64(w)))
 
 
+@dataclass
+class TermRows:
+    """The term numbers of many texts, one after the other, and the text that each belongs to."""
+
+    terms: np.ndarray
+    row: np.ndarray
+    n_rows: int
+
+    @classmethod
+    def of(cls, lists: pd.Series, index: dict[int, int]) -> TermRows:
+        sizes = lists.map(len).to_numpy(np.int64)
+        terms = np.fromiter((index[t] for found in lists for t in found), np.int64, sizes.sum())
+        return cls(terms, np.repeat(np.arange(len(lists)), sizes), len(lists))
+
+
+def sums(values: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
+    """The sum of the values, or of each of their columns, that share a place."""
+    return np.bincount(at, values, n) if values.ndim == 1 else np.stack([np.bincount(at, column, n) for column in values.T], 1)
+
+
 @dataclass
 class FactorizationMachine:
-    """``bias``, a weight for each term and its vector; the last row stands for unknown terms and is zero."""
+    """``bias``, a weight for each term and its vector."""
 
     bias: float
     weights: np.ndarray
     vectors: np.ndarray
 
-    def raw(self, rows: np.ndarray) -> np.ndarray:
-        """Log-odds of rows of term numbers, padded with the last number."""
-        v = self.vectors[rows]
-        return self.bias + self.weights[rows].sum(1) + 0.5 * (v.sum(1) ** 2 - (v**2).sum(1)).sum(1)
+    def raw(self, texts: TermRows) -> np.ndarray:
+        """Log-odds of each text."""
+        v = self.vectors[texts.terms]
+        pairs = (sums(v, texts.row, texts.n_rows) ** 2).sum(1) - sums((v**2).sum(1), texts.row, texts.n_rows)
+        return self.bias + sums(self.weights[texts.terms], texts.row, texts.n_rows) + 0.5 * pairs
+
+    def score(self, texts: TermRows) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.raw(texts), -30, 30)))
 
     @classmethod
-    def fit(cls, rows: np.ndarray, labels: np.ndarray, n_terms: int, size: int = 4, epochs: int = 300, rate: float = 0.1, decay: float = 1e-4) -> FactorizationMachine:
+    def fit(cls, texts: TermRows, labels: np.ndarray, n_terms: int, size: int = 4, epochs: int = 300, rate: float = 0.1, decay: float = 1e-4) -> FactorizationMachine:
         """Full-batch AdaGrad on the logistic loss, both labels weighing the same."""
-        rng = np.random.default_rng(5)
-        m = cls(0.0, np.zeros(n_terms + 1), np.append(rng.normal(0, 0.05, (n_terms, size)), np.zeros((1, size)), 0))
-        share = np.clip(labels.mean(), 1e-6, 1 - 1e-6)
+        m = cls(0.0, np.zeros(n_terms), np.random.default_rng(5).normal(0, 0.05, (n_terms, size)))
+        share = np.clip(labels.mean() if len(labels) else 0.5, 1e-6, 1 - 1e-6)
         each = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share)) / max(len(labels), 1)
-        seen = [1e-8, np.full(n_terms + 1, 1e-8), np.full((n_terms + 1, size), 1e-8)]
-        flat = rows.ravel()
+        seen = [1e-8, np.full(n_terms, 1e-8), np.full((n_terms, size), 1e-8)]
         for _ in range(epochs):
-            error = (1 / (1 + np.exp(-np.clip(m.raw(rows), -30, 30))) - labels) * each
-            v = m.vectors[rows]
-            by_term = np.repeat(error, rows.shape[1])
-            pairs = (error[:, None, None] * (v.sum(1, keepdims=True) - v)).reshape(-1, size)
+            error = (m.score(texts) - labels) * each
+            v, by_term = m.vectors[texts.terms], error[texts.row]
+            others = sums(v, texts.row, texts.n_rows)[texts.row] - v
             steps = [
                 error.sum(),
-                np.bincount(flat, by_term, n_terms + 1) + decay * m.weights,
-                np.stack([np.bincount(flat, pairs[:, f], n_terms + 1) for f in range(size)], 1) + decay * m.vectors,
+                sums(by_term, texts.terms, n_terms) + decay * m.weights,
+                sums(by_term[:, None] * others, texts.terms, n_terms) + decay * m.vectors,
             ]
             seen = [s + g**2 for s, g in zip(seen, steps, strict=True)]
             moves = [rate * g / np.sqrt(s) for s, g in zip(seen, steps, strict=True)]
             m.bias, m.weights, m.vectors = m.bias - moves[0], m.weights - moves[1], m.vectors - moves[2]
-            m.weights[-1], m.vectors[-1] = 0, 0
         return m
 
 
-def padded(lists: pd.Series, index: dict[int, int]) -> np.ndarray:
-    """Rows of term numbers of equal length."""
-    found = [[index[t] for t in x] for x in lists]
-    out = np.full((len(found), max([1, *map(len, found)])), len(index), np.int64)
-    for row, numbers in zip(out, found, strict=True):
-        row[: len(numbers)] = numbers
-    return out
-
-
 def telling_terms(sample: DataFrame) -> list[int]:
     """The terms whose share differs most between the labels, at most ``MAX_TERMS``.
 
@@ -91,16 +104,20 @@ def telling_terms(sample: DataFrame) -> list[int]:
     return [r["term"] for r in best.orderBy(F.desc("gap"), "term").limit(MAX_TERMS).collect()]
 
 
-def fit_toxicity(labelled: DataFrame) -> tuple[list[int], FactorizationMachine]:
-    """Learn from rows of ``doc_id, text, toxic``; over ``MAX_TRAINING_ROWS`` a fixed random part of them is used."""
-    rows = labelled.where("toxic is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING_ROWS)
-    sample = rows.select(F.col("toxic").cast("double").alias("toxic"), terms(F.col("text")).alias("terms")).cache()
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[list[int], FactorizationMachine]:
+    """Learn from the texts of ``docs`` that ``labels`` (``doc_id, toxic``) marks.
+
+    Over ``MAX_TRAINING_ROWS`` labels, a fixed random part of them is used. Rows
+    without a label are left out; without any, every text scores 0.5.
+    """
+    chosen_labels = labels.where("toxic is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING_ROWS)
+    marked = docs.select("doc_id", "text").join(F.broadcast(chosen_labels), "doc_id")
+    sample = stored(marked.select(F.col("toxic").cast("double").alias("toxic"), terms(F.col("text")).alias("terms")))
     chosen = telling_terms(sample)
     known = F.array(*map(F.lit, chosen)) if chosen else F.array().cast("array<bigint>")
     train = sample.select("toxic", F.array_intersect("terms", known).alias("terms")).toPandas()
-    sample.unpersist()
-    index = {t: i for i, t in enumerate(chosen)}
-    return chosen, FactorizationMachine.fit(padded(train["terms"], index), train["toxic"].to_numpy(), len(chosen))
+    texts = TermRows.of(train["terms"], {t: i for i, t in enumerate(chosen)})
+    return chosen, FactorizationMachine.fit(texts, train["toxic"].to_numpy(np.float64), len(chosen))
 
 
 def score_toxicity(docs: DataFrame, chosen: list[int], machine: FactorizationMachine) -> DataFrame:
@@ -109,7 +126,7 @@ def score_toxicity(docs: DataFrame, chosen: list[int], machine: FactorizationMac
 
     @F.pandas_udf("double")
     def score(found: pd.Series) -> pd.Series:
-        return pd.Series(1 / (1 + np.exp(-np.clip(machine.raw(padded(found, index)), -30, 30))))
+        return pd.Series(machine.score(TermRows.of(found, index)))
 
     known = F.array(*map(F.lit, chosen)) if chosen else F.array().cast("array<bigint>")
     return docs.select("doc_id", score(F.array_intersect(terms(F.col("text")), known)).alias("score"))
@@ -120,6 +137,6 @@ def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
-    chosen, machine = fit_toxicity(docs.join(labels.where(~held_out), "doc_id"))
+    chosen, machine = fit_toxicity(docs, labels.where(~held_out))
     scored = score_toxicity(docs, chosen, machine)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

@@ -182,7 +182,7 @@ def test_toxicity_on_held_out_texts(spark, docs):
     rng = random.Random(1)
     rows = [(i, " ".join([*rng.choices(["sun", "rain", "tree", "road", "house"], k=20), *(["dolt"] if i % 4 == 0 else [])]), int(i % 4 == 0)) for i in range(400)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
-    model = toxicity.fit_toxicity(table.where("doc_id < 300"))
+    model = toxicity.fit_toxicity(table, table.where("doc_id < 300").select("doc_id", "toxic"))
     scores = by_id(toxicity.score_toxicity(table.where("doc_id >= 300"), *model))
     assert all((scores[i]["score"] >= 0.7) == (i % 4 == 0) for i in scores)
     assert toxicity.score_toxicity(docs, *model).where(F.col("score").between(0, 1)).count() == len(ROWS)
