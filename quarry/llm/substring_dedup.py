@@ -39,7 +39,7 @@ def chunk_ends(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarr
     rank, lowest = gear[blanks], np.ones(len(blanks), bool)
     for step in range(1, NEIGHBOURS + 1):
         other = of[step:] != of[:-step]
-        lowest[step:] &= other | (rank[step:] < rank[:-step])
+        lowest[step:] &= other | (rank[step:] <= rank[:-step])  # a word said over and over is a chunk each time
         lowest[:-step] &= other | (rank[:-step] <= rank[step:])
     cuts = blanks[lowest] + 1
     cuts = np.union1d(cuts, ends[ends > starts])

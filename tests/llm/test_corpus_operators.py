@@ -157,6 +157,12 @@ def test_passages_of_earlier_documents_go(docs, nothing):
     assert substring_dedup.without_shared_passages(nothing).count() == 0
 
 
+def test_repeated_words_count_as_a_passage(spark):
+    rows = spark.createDataFrame([(1, "first of all " + "la " * 90), (2, "then came " + "la " * 70 + "again")], "doc_id bigint, text string")
+    found = by_id(substring_dedup.without_shared_passages(rows))
+    assert found[1]["n_removed"] == 0 and found[2]["text"].startswith("then came") and len(found[2]["text"]) < 60
+
+
 def test_quality_figures_and_verdicts(spark, docs, nothing):
     good, again = " ".join(f"word{i}" for i in range(40)) + ".", "a b c d e f g h " * 10
     junk = "\n".join(" | ".join(f"item{i}{k}" for i in range(9)) for k in range(5))
