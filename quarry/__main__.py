@@ -28,9 +28,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in SAVERS or not (args.data_dir and args.out):
         parser.error(f"usage: quarry JOB DATA_DIR OUT; jobs: {', '.join(sorted(SAVERS))}")
+    if args.quarantine and args.job not in QUARANTINING:
+        parser.error(f"--quarantine works with: {', '.join(sorted(QUARANTINING))}")
     spark = build_session(args.master)
     mode = "overwrite" if args.overwrite else "errorifexists"
-    extra = {"quarantine": True} if args.quarantine and args.job in QUARANTINING else {}
+    extra = {"quarantine": True} if args.quarantine else {}
     result = SAVERS[args.job](spark, args.data_dir, args.out, mode, **extra)
     if result is not None:
         print(result)

@@ -69,17 +69,17 @@ def _patent_numbers(patent_lines: DataFrame) -> DataFrame:
 def _flows(citation_lines: DataFrame, patent_lines: DataFrame, attribute: str, name: str) -> DataFrame:
     """Citation lines per (citing ``attribute``, cited ``attribute``), both ends resolved to a patent line.
 
-    Repeated pairs are folded first; the cited end is resolved, folded to
-    (citing, cited value), then the citing end is resolved. Both joins are
-    shuffle joins on patent number; the hot cited patent is split by the
-    adaptive skew-join rule.
+    Repeated pairs are folded first. The citing end is resolved and folded to
+    (cited, citing value) before the cited end is: a patent that very many cite
+    then has one row per citing value, so no key of either join is hot.
     """
     pairs = C.numeric_citations(citation_lines).groupBy("citing", "cited").agg(F.count(F.lit(1)).alias("n"))
     values = patent_attributes(patent_lines, [attribute]).select("patent", attribute)
-    cited_side = pairs.join(values.select(F.col("patent").alias("cited"), F.col(attribute).alias(f"cited_{name}")), "cited")
-    folded = cited_side.groupBy("citing", f"cited_{name}").agg(F.sum("n").alias("n"))
-    citing_side = folded.join(values.select(F.col("patent").alias("citing"), F.col(attribute).alias(f"citing_{name}")), "citing")
-    return citing_side.groupBy(f"citing_{name}", f"cited_{name}").agg(F.sum("n").cast("bigint").alias("citation_count"))
+    citing, cited = f"citing_{name}", f"cited_{name}"
+    citing_side = pairs.join(values.select(F.col("patent").alias("citing"), F.col(attribute).alias(citing)), "citing")
+    folded = citing_side.groupBy("cited", citing).agg(F.sum("n").alias("n"))
+    both = folded.join(values.select(F.col("patent").alias("cited"), F.col(attribute).alias(cited)), "cited")
+    return both.groupBy(citing, cited).agg(F.sum("n").cast("bigint").alias("citation_count"))
 
 
 def citation_country_flows(citation_lines: DataFrame, patent_lines: DataFrame) -> DataFrame:

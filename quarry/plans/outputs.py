@@ -24,6 +24,7 @@ from quarry.sinks.text import (
 )
 from quarry.sources.employees import EMPLOYMENT_FIELDS, PERSON_FIELDS
 from quarry.sources.lines import read_table
+from quarry.sources.sightings import SIGHTING_FIELD_COUNT
 
 
 def quarantine_path(out: str) -> str:
@@ -31,20 +32,23 @@ def quarantine_path(out: str) -> str:
     return out.rstrip("/") + "_rejected"
 
 
-def _stats_job(fn, key: str):
+def _stats_job(fn, key: str, extra_fields: bool = False):
     def save(spark: SparkSession, data_dir: str, out: str, mode: str = "errorifexists", quarantine: bool = False) -> None:
         write_keyed_text(fn(spark, data_dir), out, [key], STATS_COLUMNS, "\t", mode)
         if quarantine:
-            write_quarantine(sightings.rejected_sighting_lines_job(spark, data_dir), quarantine_path(out), mode)
+            rejected = sightings.rejected_sighting_lines_job(spark, data_dir)
+            if extra_fields:  # the job counts lines with more fields than expected
+                rejected = rejected.where(F.col("field_count") < SIGHTING_FIELD_COUNT)
+            write_quarantine(rejected, quarantine_path(out), mode)
     save.__doc__ = (f"Write ``{key} TAB statistics`` lines sorted by {key}; with ``quarantine`` the lines failing "
-                    "the field-count check go to a folder beside the output.")
+                    "the job's field-count check go to a folder beside the output.")
     return save
 
 
 save_shape_duration_stats = _stats_job(sightings.shape_duration_stats_job, "shape")
 save_shape_duration_stats_lenient = _stats_job(sightings.shape_duration_stats_lenient_job, "shape")
 save_shape_duration_stats_documented = _stats_job(sightings.shape_duration_stats_documented_job, "shape")
-save_state_duration_stats = _stats_job(sightings.state_duration_stats_job, "region_code")
+save_state_duration_stats = _stats_job(sightings.state_duration_stats_job, "region_code", extra_fields=True)
 
 
 def save_state_sighting_counts(spark: SparkSession, data_dir: str, out: str, mode: str = "errorifexists") -> None:

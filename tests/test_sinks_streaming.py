@@ -186,6 +186,35 @@ def test_windowed_counts_drop_reports_after_the_week_closes(spark, scratch):
     assert got == [(datetime.date(2022, 1, 3), "disk", 2)]
 
 
+def test_a_mistyped_date_does_not_close_the_weeks(spark, scratch):
+    landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "out", "ckpt"))
+    # Invented reports; the year 2202 is a deliberate slip.
+    days = ["22020103", "20220201", "20220202", "20220328"]
+    for i, day in enumerate(days):
+        line = f"20220101\t{day}\tReno, NV\torb\t5 min\tx"
+        table = line_table(spark, [line], f"r{i}.tsv", received_at=datetime.datetime(2022, 4, 1)).withColumn("line_id", F.lit(i).cast("bigint"))
+        _land(spark, table, landing)
+        J.start_windowed_sighting_counts(spark, landing, out, ckpt).awaitTermination()
+    got = rows_of(J.read_windowed_sighting_counts(spark, out), "week_start", "shape", "sighting_count")
+    assert got == [(datetime.date(2022, 1, 31), "orb", 2)]
+    aside = os.path.join(scratch, "aside")
+    J.start_misdated_reports(spark, landing, aside, os.path.join(scratch, "aside_ckpt")).awaitTermination()
+    assert [r["line_id"] for r in spark.read.parquet(aside).collect()] == [0]
+
+
+def test_quarantine_holds_no_line_that_the_job_counts(spark, scratch):
+    from quarry.__main__ import main
+    from quarry.plans import outputs
+    from helpers import data_dir
+
+    out = os.path.join(scratch, "regions")
+    outputs.save_state_duration_stats(spark, data_dir("sf0.01"), out, quarantine=True)
+    reasons = {r["field_count"] for r in spark.read.parquet(outputs.quarantine_path(out)).select("field_count").distinct().collect()}
+    assert reasons and max(reasons) < 6
+    with pytest.raises(SystemExit):
+        main(["invert_citations", data_dir("sf0.001"), os.path.join(scratch, "x"), "--quarantine"])
+
+
 def test_more_streams_match_their_batch_jobs(spark, scratch):
     from quarry.plans import citations as CI
 
