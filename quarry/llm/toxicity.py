@@ -93,14 +93,15 @@ def telling_terms(sample: DataFrame) -> list[int]:
     The measure is the difference of shares over its standard error; terms
     below 4 could differ by chance.
     """
-    totals = sample.agg(F.count("*").alias("n"), F.sum("toxic").alias("n_toxic"))
+    n, n_toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0.0))).first()
+    if not 0 < n_toxic < n:
+        return []
     counts = sample.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("docs"), F.sum("toxic").alias("toxic_docs"))
-    other = F.col("n") - F.col("n_toxic")
-    share = F.col("docs") / F.col("n")
-    gap = F.abs(F.col("toxic_docs") / F.col("n_toxic") - (F.col("docs") - F.col("toxic_docs")) / other)
-    error = F.sqrt(share * (1 - share) * (1 / F.col("n_toxic") + 1 / other))
-    scored = counts.where(F.col("docs") >= MIN_DOCS).crossJoin(F.broadcast(totals)).where("n_toxic > 0 and n_toxic < n")
-    best = scored.withColumn("gap", gap / F.greatest(error, F.lit(1e-12))).where("gap >= 4")
+    other = n - n_toxic
+    share = F.col("docs") / n
+    gap = F.abs(F.col("toxic_docs") / n_toxic - (F.col("docs") - F.col("toxic_docs")) / other)
+    error = F.sqrt(share * (1 - share) * (1 / n_toxic + 1 / other))
+    best = counts.where(F.col("docs") >= MIN_DOCS).withColumn("gap", gap / F.greatest(error, F.lit(1e-12))).where("gap >= 4")
     return [r["term"] for r in best.orderBy(F.desc("gap"), "term").limit(MAX_TERMS).collect()]
 
 
