@@ -1,7 +1,7 @@
 """Command line: ``python -m quarry JOB DATA_DIR OUT [--overwrite]``.
 
-Runs one job over the line tables stored as parquet in ``DATA_DIR`` and
-writes its output under ``OUT``. ``python -m quarry --list`` prints the jobs.
+Runs one job over the tables in ``DATA_DIR``, line tables (``<table>.parquet``)
+or raw text (``<table>.txt``), and writes its output under ``OUT``. ``python -m quarry --list`` prints the jobs.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from quarry.plans.outputs import QUARANTINING, SAVERS
+from quarry.plans.outputs import QUARANTINING, SAVERS, UPSERTING
 from quarry.session import build_session
 
 
@@ -30,10 +30,13 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"usage: quarry JOB DATA_DIR OUT; jobs: {', '.join(sorted(SAVERS))}")
     if args.quarantine and args.job not in QUARANTINING:
         parser.error(f"--quarantine works with: {', '.join(sorted(QUARANTINING))}")
+    if args.overwrite and args.job in UPSERTING:
+        parser.error(f"{args.job} adds to an existing table; --overwrite has no meaning for it")
     spark = build_session(args.master)
-    mode = "overwrite" if args.overwrite else "errorifexists"
-    extra = {"quarantine": True} if args.quarantine else {}
-    result = SAVERS[args.job](spark, args.data_dir, args.out, mode, **extra)
+    options = {} if args.job in UPSERTING else {"mode": "overwrite" if args.overwrite else "errorifexists"}
+    if args.quarantine:
+        options["quarantine"] = True
+    result = SAVERS[args.job](spark, args.data_dir, args.out, **options)
     if result is not None:
         print(result)
     return 0

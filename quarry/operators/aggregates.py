@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -71,5 +71,32 @@ def sorted_joined_list(df: DataFrame, key: str, value: str, sep: str = ",", name
     return grouped.select(key, F.array_join(expanded, sep).alias(name))
 
 
+def sorted_joined_parts(df: DataFrame, key: str, value: str, size: int = 1000, sep: str = ",", name: str = "values",
+                        count: str = "value_count") -> DataFrame:
+    """The lists of ``sorted_joined_list`` cut into numbered parts of ``size`` values; the last part holds the rest.
+
+    Returns ``key, part, name, count``. A key's values are placed in ranges that
+    share their first four characters, each range starting where the ones
+    before it end. So no task or row holds all values of a hot key.
+    """
+    folded = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n")).withColumn("_range", F.substring(value, 1, 4))
+    so_far = (Window.unboundedPreceding, -1)
+    ranges = folded.groupBy(key, "_range").agg(F.sum("_n").alias("_size"))
+    earlier = F.sum("_size").over(Window.partitionBy(key).orderBy("_range").rowsBetween(*so_far))
+    starts = ranges.select(key, "_range", F.coalesce(earlier, F.lit(0)).alias("_start"))
+    inside = F.sum("_n").over(Window.partitionBy(key, "_range").orderBy(value).rowsBetween(*so_far))
+    placed = folded.withColumn("_inside", F.coalesce(inside, F.lit(0))).join(starts, [key, "_range"])
+    first = F.col("_start") + F.col("_inside")
+    end = first + F.col("_n")
+    parts = placed.select(key, value, first.alias("_first"), end.alias("_end"),
+                          F.explode(F.sequence(F.floor(first / size), F.floor((end - 1) / size))).alias("_part"))
+    here = F.least("_end", (F.col("_part") + 1) * size) - F.greatest("_first", F.col("_part") * size)
+    lists = parts.groupBy(key, "_part").agg(
+        F.array_sort(F.collect_list(F.struct(F.col(value).alias("v"), here.cast("int").alias("n")))).alias("_vs"), F.sum(here).alias(count)
+    )
+    joined = F.array_join(F.flatten(F.transform("_vs", lambda s: F.array_repeat(s["v"], s["n"]))), sep)
+    return lists.select(key, (F.col("_part") + 1).cast("int").alias("part"), joined.alias(name), count)
+
+
 def count_if(cond: Column) -> Column:
     return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")

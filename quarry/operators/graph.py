@@ -3,13 +3,13 @@
 Node tables have the columns ``id, neighbours, distance, state``; state
 ``C`` marks the frontier, ``D`` a finished node and ``P`` a pending one.
 
-``hop_distances`` expands only the frontier each round. The edge table is
-written once as a table bucketed on its source, and the set of seen nodes as
-a table bucketed on the node id, both in the session's checkpoint folder.
-A round joins the last level to the edges and drops seen ids bucket by
-bucket, so it shuffles only the newly generated candidates, the plan does not
-grow from round to round, and a lost executor costs at most the current
-round. The Spark driver sees one number per round: how many nodes it found.
+``hop_distances`` expands only the frontier each round. The edges are written
+once, bucketed on their source and a slice of their target, and the seen
+nodes bucketed on their id, both in the session's checkpoint folder. A round
+joins the last level to the edges and drops seen ids bucket by bucket, so it
+shuffles only the last level and the new candidates. The plan does not grow
+from round to round, and a lost executor costs at most the current round. The
+Spark driver sees one number per round: how many nodes it found.
 """
 
 from __future__ import annotations
@@ -18,11 +18,13 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from quarry.operators.aggregates import latest_per_key
 from quarry.session import checkpoint_root
 from quarry.sources.adjacency import DONE, FRONTIER, PENDING, UNREACHED
+from quarry.sources.folders import remove_own_folder
+
+TARGET_SLICES = 8
 
 
 def _no_ids():
@@ -85,7 +87,7 @@ def search_levels(nodes: DataFrame, max_rounds: int | None = None) -> tuple[Data
 
 
 def breadth_first(edges: DataFrame, seeds: DataFrame, frozen: DataFrame | None = None,
-                  max_rounds: int | None = None, edges_per_bucket: int = 1_000_000) -> tuple[DataFrame, DataFrame]:
+                  max_rounds: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Level-synchronous search over ``edges (src, dst)`` from ``seeds (id, distance)``.
 
     Returns ``(reached, open_frontier)``. ``reached`` holds ``id, distance,
@@ -95,64 +97,54 @@ def breadth_first(edges: DataFrame, seeds: DataFrame, frozen: DataFrame | None =
     is empty unless ``max_rounds`` stopped the search; then it holds the ids
     still to expand. Repeated edges and cycles change nothing.
 
-    The edges and the growing set of seen ids are written once, as tables
-    bucketed on the join key in the checkpoint folder. Each round reads the
-    last level of the seen table, joins it to the edges bucket by bucket,
-    folds the candidates per target, drops the ids already seen (again bucket
-    by bucket) and appends the new level: one job per round in which only the
-    candidates are shuffled, and whose row count, observed in the same pass,
-    tells whether to go on. A lost executor costs at most the current round.
-
-    The number of buckets grows with the edge count (about ``edges_per_bucket``
-    edges each) up to ``spark.sql.shuffle.partitions``; while the search runs,
-    shuffles use that same number, so the candidates arrive bucket-aligned.
+    Both tables have as many buckets as the session has shuffle partitions
+    (``spark.sql.shuffle.partitions``), whatever the input size. The edges of one
+    source are spread over ``TARGET_SLICES`` buckets and each frontier row is
+    repeated once per slice, so a node with very many edges is expanded by
+    several tasks. Every bucket of edges is one sorted file. The edge copy is
+    removed when the search ends.
     """
     spark = edges.sparkSession
     run = f"{checkpoint_root(spark)}/search-{uuid.uuid4().hex}"
-    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tag = uuid.uuid4().hex[:12]
     edge_table, seen_table = f"search_edges_{tag}", f"search_seen_{tag}"
 
-    edges = edges.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
-    n_edges = edges.count()
-    partitions = max(1, min(int(configured), -(-n_edges // edges_per_bucket)))
-
-    def save(df: DataFrame, table: str, path: str, key: str, mode: str) -> None:
-        df.write.mode(mode).format("parquet").bucketBy(partitions, key).option("path", path).saveAsTable(table)
+    def save_seen(df: DataFrame, mode: str) -> None:
+        df.write.mode(mode).format("parquet").bucketBy(partitions, "id").option("path", f"{run}/seen").saveAsTable(seen_table)
 
     start = seeds.select("id", "distance", F.lit(0).alias("level"))
     if frozen is not None:
         start = start.unionByName(frozen.select("id", "distance", F.lit(-1).alias("level")))
     step, open_ids = 0, None
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     try:
-        try:
-            save(edges, edge_table, f"{run}/edges", "src", "errorifexists")
-        finally:
-            edges.unpersist()
-        save(start, seen_table, f"{run}/seen", "id", "errorifexists")
+        sliced = edges.select("src", F.pmod(F.xxhash64("dst"), F.lit(TARGET_SLICES)).cast("int").alias("slice"), "dst")
+        grouped = sliced.repartition(partitions, "src", "slice").write.format("parquet").bucketBy(partitions, "src", "slice")
+        grouped.sortBy("src", "slice").option("path", f"{run}/edges").saveAsTable(edge_table)
+        save_seen(start.repartition(partitions, "id"), "errorifexists")
+        graph = spark.table(edge_table)
+        every_slice = F.explode(F.array(*[F.lit(i) for i in range(TARGET_SLICES)]))
         while True:
             if max_rounds is not None and step >= max_rounds:
                 open_ids = step
                 break
             seen = spark.table(seen_table)
-            frontier = seen.where(F.col("level") == step).select("id", "distance")
-            graph = spark.table(edge_table)
+            frontier = seen.where(F.col("level") == step).select(F.col("id").alias("src"), every_slice.alias("slice"), "distance")
             candidates = (
-                frontier.join(graph, frontier["id"] == graph["src"])
+                frontier.join(graph, ["src", "slice"])
                 .groupBy(F.col("dst").alias("id"))
                 .agg(F.max(F.col("distance") + 1).alias("distance"))
             )
             fresh = candidates.join(seen.select("id"), "id", "left_anti").withColumn("level", F.lit(step + 1))
             found = Observation(f"search_level_{tag}_{step + 1}")
-            save(fresh.observe(found, F.count(F.lit(1)).alias("n")), seen_table, f"{run}/seen", "id", "append")
+            save_seen(fresh.observe(found, F.count(F.lit(1)).alias("n")), "append")
             step += 1
             if found.get["n"] == 0:
                 break
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", configured)
         spark.sql(f"DROP TABLE IF EXISTS {edge_table}")
         spark.sql(f"DROP TABLE IF EXISTS {seen_table}")
+        remove_own_folder(spark, f"{run}/edges")
     levels = spark.read.schema(start.schema).parquet(f"{run}/seen")
     reached = levels.select("id", "distance", F.greatest(F.col("level"), F.lit(0)).alias("hop_round"))
     if open_ids is not None:

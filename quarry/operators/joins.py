@@ -9,42 +9,24 @@ from pyspark.sql import functions as F
 
 from quarry.operators.aggregates import count_if, latest_per_key
 
-# A side is shipped to every task only when it is proven to stay below both
-# bounds; above them the join falls back to a shuffle (sort-merge) join.
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
-DEFAULT_BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
+def shuffled_again(df: DataFrame, key: str) -> DataFrame:
+    """``df`` with its text ``key`` rebuilt unchanged, so that a join on it shuffles ``df`` even if it is grouped by the key.
 
-def fits_broadcast(bound: DataFrame, size_col: str | None = None,
-                   max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
-                   max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES) -> bool:
-    """True when ``bound`` has at most ``max_rows`` rows and ``size_col`` at most ``max_bytes`` bytes.
-
-    ``bound`` is a table at least as large as the side to broadcast (for
-    example its raw input lines). The check is one aggregate over a single
-    column: every task counts its own split and only one row per task
-    reaches the Spark driver.
+    Adaptive execution splits a hot key's partition only where both sides of a
+    join come straight from a shuffle.
     """
-    size = F.sum(F.octet_length(F.col(size_col))) if size_col else F.lit(0)
-    rows, nbytes = bound.select(*([size_col] if size_col else [])).agg(
-        F.count(F.lit(1)), F.coalesce(size, F.lit(0))
-    ).first()
-    return rows <= max_rows and nbytes <= max_bytes
-
+    return df.withColumn(key, F.concat(F.col(key), F.lit("")))
 
-def broadcast_join(large: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
-                   small_is_bounded: bool = True) -> DataFrame:
-    """Join ``large`` with ``small`` shipped to every task when it is bounded, else by shuffle."""
-    if small_is_bounded:
-        return large.join(F.broadcast(small), list(keys), how)
-    return large.join(small, list(keys), how)
 
+def enrich_many_to_one(large: DataFrame, small: DataFrame, key: str, order_by: str) -> DataFrame:
+    """Inner many-to-one join on a text key: the latest ``small`` row per key, every ``large`` row kept.
 
-def enrich_many_to_one(large: DataFrame, small: DataFrame, key: str, order_by: str,
-                       small_is_bounded: bool = True) -> DataFrame:
-    """Inner many-to-one join: the latest ``small`` row per key, every ``large`` row kept."""
+    Adaptive execution ships the reduced small side to every task if its
+    measured size allows; otherwise it joins by shuffle and splits hot keys.
+    """
     current = latest_per_key(small, [key], order_by).drop(order_by)
-    return broadcast_join(large, current, [key], "inner", small_is_bounded)
+    return large.join(shuffled_again(current, key), key)
 
 
 def one_to_one_join(left: DataFrame, right: DataFrame, key: str, order_by: str,

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.aggregates import count_by, sorted_joined_list
+from quarry.operators.aggregates import count_by, sorted_joined_list, sorted_joined_parts
 from quarry.operators.graph import breadth_first
 from quarry.plans.patents import patent_attributes, patent_countries
 from quarry.sources import citations as C
@@ -33,6 +33,11 @@ def invert_citations(lines: DataFrame) -> DataFrame:
     return sorted_joined_list(C.citation_pairs(lines), "cited", "citing", ",", "citing_list")
 
 
+def citation_lists_in_parts(lines: DataFrame) -> DataFrame:
+    """The lists of ``invert_citations`` in numbered parts of 1000 citing texts, however often a patent is cited."""
+    return sorted_joined_parts(C.citation_pairs(lines), "cited", "citing", 1000, ",", "citing_list", "citing_count")
+
+
 def cited_patent_counts(lines: DataFrame) -> DataFrame:
     """Citation lines per cited text."""
     return count_by(C.citation_pairs(lines), ["cited"], "citation_count")
@@ -156,6 +161,10 @@ def invert_citations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return invert_citations(_citations(spark, data_dir))
 
 
+def citation_lists_in_parts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return citation_lists_in_parts(_citations(spark, data_dir))
+
+
 def cited_patent_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cited_patent_counts(_citations(spark, data_dir))
 

@@ -3,9 +3,8 @@
 Both files are keyed by a guid that may repeat; "current" always means the
 line with the greatest ``line_id``. Two join strategies are offered:
 
-* ``enrich_employment`` keeps every employment line and ships the current
-  personal table to every task when its input is proven small enough
-  (``fits_broadcast``), otherwise it falls back to a shuffle join;
+* ``enrich_employment`` keeps every employment line and lets adaptive execution
+  ship the current personal table to every task if its measured size allows;
 * ``merge_employee_records`` reduces both sides to one row per guid and
   joins them by repartitioning both inputs on the guid (sort-merge).
 
@@ -22,10 +21,9 @@ from quarry.functions.text import java_trim
 from quarry.operators.aggregates import latest_per_key
 from quarry.operators.joins import (
     enrich_many_to_one,
-    fits_broadcast,
     join_counts,
-    lookup_with_default,
     one_to_one_join,
+    shuffled_again,
     tagged_union,
 )
 from quarry.sources import employees as E
@@ -56,17 +54,11 @@ def latest_employment_records(employment_lines: DataFrame) -> DataFrame:
     )
 
 
-def enrich_employment(person_lines: DataFrame, employment_lines: DataFrame, broadcast_person: bool | None = None) -> DataFrame:
-    """Every employment line whose guid has a personal line, with that guid's current personal fields.
-
-    ``broadcast_person=None`` decides by a bounded size probe of the personal
-    lines; ``True``/``False`` force the choice.
-    """
-    if broadcast_person is None:
-        broadcast_person = fits_broadcast(person_lines, "line")
+def enrich_employment(person_lines: DataFrame, employment_lines: DataFrame) -> DataFrame:
+    """Every employment line whose guid has a personal line, with that guid's current personal fields."""
     employment = E.employment_records(employment_lines).drop("line_id")
     persons = E.person_records(person_lines)
-    return enrich_many_to_one(employment, persons, "guid", "line_id", broadcast_person).select(*MERGED_COLUMNS)
+    return enrich_many_to_one(employment, persons, "guid", "line_id").select(*MERGED_COLUMNS)
 
 
 def merge_employee_records(person_lines: DataFrame, employment_lines: DataFrame, on_unmatched: str = "drop") -> DataFrame:
@@ -117,14 +109,9 @@ def duplicate_employee_keys(person_lines: DataFrame, employment_lines: DataFrame
 def employee_counts_by_region_name(person_lines: DataFrame, employment_lines: DataFrame, region_lines: DataFrame) -> DataFrame:
     """Merged employee records per region name of their state (``OTHER`` when unknown)."""
     merged = merge_employee_records(person_lines, employment_lines).select(F.upper(java_trim(F.col("state"))).alias("region_code"))
-    lookup = region_lookup(region_lines)
-    if fits_broadcast(region_lines, "line"):
-        named = lookup_with_default(merged, lookup, "region_code", "region_name")
-    else:
-        named = merged.join(lookup.select("region_code", "region_name"), "region_code", "left").withColumn(
-            "region_name", F.coalesce(F.col("region_name"), F.lit("OTHER"))
-        )
-    return named.groupBy("region_name").agg(F.count(F.lit(1)).alias("employee_count"))
+    per_code = merged.groupBy("region_code").agg(F.count(F.lit(1)).alias("n"))  # folded first: a state may hold most records
+    named = per_code.join(region_lookup(region_lines), "region_code", "left")
+    return named.groupBy(F.coalesce("region_name", F.lit("OTHER")).alias("region_name")).agg(F.sum("n").alias("employee_count"))
 
 
 def employee_region_mismatches(person_lines: DataFrame, employment_lines: DataFrame, region_lines: DataFrame) -> DataFrame:
@@ -144,9 +131,7 @@ def employee_region_mismatches(person_lines: DataFrame, employment_lines: DataFr
         "guid", F.col("line_id").alias("employment_line_id")
     )
     merged = persons.hint("merge").join(jobs, "guid").withColumn("region_code", F.upper(java_trim(F.col("state"))))
-    codes = region_lookup(region_lines).select("region_code")
-    if fits_broadcast(region_lines, "line"):
-        codes = F.broadcast(codes)
+    codes = shuffled_again(region_lookup(region_lines).select("region_code"), "region_code")
     return merged.join(codes, "region_code", "left_anti").select("guid", "state", "person_line_id", "employment_line_id")
 
 

@@ -23,7 +23,7 @@ from quarry.sinks.text import (
     write_quarantine,
 )
 from quarry.sources.employees import EMPLOYMENT_FIELDS, PERSON_FIELDS
-from quarry.sources.lines import read_table
+from quarry.sources.lines import read_table, read_text_lines
 from quarry.sources.sightings import SIGHTING_FIELD_COUNT
 
 
@@ -124,12 +124,12 @@ def save_merge_employee_records(spark: SparkSession, data_dir: str, out: str, mo
     return employees.employee_join_counts(persons, jobs).first().asDict()
 
 
-def save_latest_person_records(spark: SparkSession, data_dir: str, out: str, mode: str = "upsert") -> None:
+def save_latest_person_records(spark: SparkSession, data_dir: str, out: str) -> None:
     """Upsert the current personal record per guid into the keyed table at ``out``."""
     upsert_keyed(employees.latest_person_records_job(spark, data_dir), out, ["guid"], "line_id")
 
 
-def save_latest_employment_records(spark: SparkSession, data_dir: str, out: str, mode: str = "upsert") -> None:
+def save_latest_employment_records(spark: SparkSession, data_dir: str, out: str) -> None:
     """Upsert the current employment record per guid into the keyed table at ``out``."""
     upsert_keyed(employees.latest_employment_records_job(spark, data_dir), out, ["guid"], "line_id")
 
@@ -144,6 +144,12 @@ def save_graph_hop_distances(spark: SparkSession, data_dir: str, out: str, mode:
     write_keyed_text(result, out, ["id"], ["neighbours", "distance", "state"], "\t", mode, sort=False)
 
 
+def save_resume_hop_distances(spark: SparkSession, data_dir: str, out: str, mode: str = "errorifexists") -> None:
+    """Continue a search from the text folder ``data_dir`` of a saved round, such as ``<snapshots>/round=3``."""
+    result = _adjacency_text(graph.resume_hop_distances(graph.current_nodes(read_text_lines(spark, data_dir))))
+    write_keyed_text(result, out, ["id"], ["neighbours", "distance", "state"], "\t", mode, sort=False)
+
+
 def save_graph_bfs_snapshots(spark: SparkSession, data_dir: str, out: str, mode: str = "errorifexists") -> None:
     """Every round's node table as adjacency text in its own ``round=<r>`` folder."""
     lines = read_table(spark, data_dir, "adjacency_lists")
@@ -160,5 +166,6 @@ def save_graph_bfs_snapshots(spark: SparkSession, data_dir: str, out: str, mode:
 SAVERS = {
     name[len("save_"):]: fn for name, fn in list(globals().items()) if name.startswith("save_") and callable(fn)
 }
+UPSERTING = {"latest_person_records", "latest_employment_records"}  # these add to an existing output
 QUARANTINING = {"shape_duration_stats", "shape_duration_stats_documented",
                 "state_duration_stats", "average_claims_by_country"}

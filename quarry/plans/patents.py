@@ -117,24 +117,24 @@ def partition_patents_by_country(lines: DataFrame) -> DataFrame:
     return _country_code(lines, "line_id").select("line_id", "country_code", "line")
 
 
-def cluster_patents_by_country(lines: DataFrame) -> DataFrame:
+def cluster_patents_by_country(lines: DataFrame, block_bytes: int = 64 << 20) -> DataFrame:
     """Every data line with its country code and ``seq``, its 1-based position within the code.
 
-    Positions follow (file, byte_offset). They are computed without putting a
-    whole country in one task: lines are numbered within each (code, file),
-    and each file's starting offset comes from a running sum over the small
-    per-(code, file) count table.
+    Positions follow (file, byte_offset). Lines are numbered within each block
+    of ``block_bytes`` of a file, and a block's starting offset comes from a
+    running sum over the small table of counts per code and block, so neither
+    a large country nor a large file lands in one task.
     """
-    df = _country_code(lines, "line_id", "file", "byte_offset")
-    in_file = Window.partitionBy("country_code", "file").orderBy("byte_offset", "line_id")
-    numbered = df.withColumn("_pos", F.row_number().over(in_file))
-    sizes = df.groupBy("country_code", "file").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("country_code").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    df = _country_code(lines, "line_id", "file", "byte_offset").withColumn("_block", F.floor(F.col("byte_offset") / block_bytes))
+    in_block = Window.partitionBy("country_code", "file", "_block").orderBy("byte_offset", "line_id")
+    numbered = df.withColumn("_pos", F.row_number().over(in_block))
+    sizes = df.groupBy("country_code", "file", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("country_code").orderBy("file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
-        F.col("country_code").alias("_code"), F.col("file").alias("_file"),
+        F.col("country_code").alias("_code"), F.col("file").alias("_file"), F.col("_block").alias("_at"),
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
-    same = F.col("country_code").eqNullSafe(F.col("_code")) & (F.col("file") == F.col("_file"))
+    same = F.col("country_code").eqNullSafe(F.col("_code")) & F.col("file").eqNullSafe(F.col("_file")) & F.col("_block").eqNullSafe(F.col("_at"))
     return numbered.join(offsets, same).select(
         "line_id", "country_code", "line", (F.col("_offset") + F.col("_pos")).cast("bigint").alias("seq")
     )

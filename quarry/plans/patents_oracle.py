@@ -108,6 +108,11 @@ CITATION_PAIRS_SQL = f"WITH {_PAIRS} SELECT line_id, citing, cited FROM cp"
 INVERT_CITATIONS_SQL = f"""WITH {_PAIRS}
 SELECT cited, string_agg(citing, ',' ORDER BY citing) AS citing_list FROM cp GROUP BY cited"""
 
+CITATION_LISTS_IN_PARTS_SQL = f"""WITH {_PAIRS},
+placed AS (SELECT cited, citing, (row_number() OVER (PARTITION BY cited ORDER BY citing) - 1) // 1000 + 1 AS part FROM cp)
+SELECT cited, CAST(part AS INTEGER) AS part, string_agg(citing, ',' ORDER BY citing) AS citing_list, count(*) AS citing_count
+FROM placed GROUP BY cited, part"""
+
 CITED_PATENT_COUNTS_SQL = f"WITH {_PAIRS} SELECT cited, count(*) AS citation_count FROM cp GROUP BY cited"
 
 CITING_PATENT_COUNTS_SQL = f"WITH {_PAIRS} SELECT citing, count(*) AS citation_count FROM cp GROUP BY citing"

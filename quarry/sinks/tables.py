@@ -1,12 +1,13 @@
 """Keyed tables kept current by upserts.
 
 A keyed table is a folder of versions, ``<path>/version=<n>``, each holding
-one row per key. An upsert reads the latest version, keeps for every key the
-row with the greatest ordering value among the stored and the incoming rows,
-and writes the result as the next version; the stored version is never
-overwritten while it is read. Applying the same rows again yields the same
-table, and applying rows in any batches, in any order, yields the table that
-one upsert of all of them would.
+one row per key. An upsert reads the latest finished version, keeps for every
+key the row with the greatest ordering value among the stored and the incoming
+rows, and writes the result as the next version; the stored version is never
+overwritten while it is read. A version whose write was broken off is passed
+over. Applying the same rows again yields the same table, and applying rows in
+any batches, in any order, yields the table that one upsert of all of them
+would. Old versions stay until the table's owner deletes them.
 """
 
 from __future__ import annotations
@@ -14,29 +15,27 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from quarry.operators.aggregates import latest_per_key
+from quarry.sources.folders import exists, subfolders
 
 
-def _versions(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    with_version = StructType(schema.fields + [StructField("version", LongType())])
-    try:
-        return spark.read.schema(with_version).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    names = [name.removeprefix("version=") for name in subfolders(spark, path) if name.startswith("version=")]
+    return sorted((int(n) for n in names if n.isdigit()), reverse=True)
+
+
+def _version_path(path: str, version: int) -> str:
+    return f"{path.rstrip('/')}/version={version}"
 
 
 def read_keyed_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The latest version of a keyed table (empty when none was written)."""
-    versions = _versions(spark, path, schema)
-    if versions is None:
-        return spark.createDataFrame([], schema)
-    latest = versions.agg(F.max("version")).scalar()
-    return versions.where(F.col("version") == latest).drop("version")
+    """The latest finished version of a keyed table (empty when there is none)."""
+    for version in _versions(spark, path):
+        if exists(spark, f"{_version_path(path, version)}/_SUCCESS"):
+            return spark.read.schema(schema).parquet(_version_path(path, version))
+    return spark.createDataFrame([], schema)
 
 
 def upsert_keyed(df: DataFrame, path: str, keys: Sequence[str], order_by: str) -> DataFrame:
@@ -47,15 +46,7 @@ def upsert_keyed(df: DataFrame, path: str, keys: Sequence[str], order_by: str) -
     incoming rows.
     """
     spark = df.sparkSession
-    versions = _versions(spark, path, df.schema)
-    if versions is None:
-        current, next_version = None, 1
-    else:
-        last = versions.agg(F.max("version")).first()[0]
-        current = versions.where(F.col("version") == last).drop("version")
-        next_version = (last or 0) + 1
-    rows = df if current is None else current.unionByName(df)
-    merged = latest_per_key(rows, list(keys), order_by).select(*df.columns)
-    target = f"{path.rstrip('/')}/version={next_version}"
-    merged.write.mode("errorifexists").parquet(target)
+    rows = read_keyed_table(spark, path, df.schema).unionByName(df)
+    target = _version_path(path, max(_versions(spark, path), default=0) + 1)
+    latest_per_key(rows, list(keys), order_by).select(*df.columns).write.mode("errorifexists").parquet(target)
     return spark.read.schema(df.schema).parquet(target)

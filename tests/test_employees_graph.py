@@ -36,9 +36,8 @@ def jobs(spark):
 
 
 def test_enrich_keeps_every_employment_line(persons, jobs):
-    for forced in (True, False):
-        got = rows_of(E.enrich_employment(persons, jobs, broadcast_person=forced), "guid", "given_name", "occupation", "country_full")
-        assert got == [("k1", "Ann", "baker", "United States"), ("k2", "Bob", "clerk", ""), ("k2", "Bob", "pilot", "")]
+    got = rows_of(E.enrich_employment(persons, jobs), "guid", "given_name", "occupation", "country_full")
+    assert got == [("k1", "Ann", "baker", "United States"), ("k2", "Bob", "clerk", ""), ("k2", "Bob", "pilot", "")]
 
 
 def test_merge_keeps_one_row_per_key(persons, jobs):

@@ -114,7 +114,7 @@ ORACLE_CASES = {
     P: ["patent_records_typed", "rejected_patent_lines", "average_claims_by_country", "average_claims_by_country_year",
         "claims_stats_by_country", "patent_counts_by_country", "conflicting_patent_records",
         "partition_patents_by_country", "cluster_patents_by_country", "split_patent_columns"],
-    C: ["citation_pairs", "invert_citations", "cited_patent_counts", "citing_patent_counts", "top_cited_patents",
+    C: ["citation_pairs", "invert_citations", "citation_lists_in_parts", "cited_patent_counts", "citing_patent_counts", "top_cited_patents",
         "citation_country_flows", "citation_year_flows", "unmatched_citations", "citation_hop_distances", "citations_made_vs_recorded"],
 }
 CASES = [(mod, name) for mod, names in ORACLE_CASES.items() for name in names]

@@ -121,8 +121,9 @@ def plan_text(df):
 def test_plans(spark):
     persons = line_table(spark, ["a,f,Ms.,A,B,s,c,TX,1,US"])
     jobs = line_table(spark, ["a,x,y,z,w"])
-    assert "BroadcastHashJoin" in plan_text(E.enrich_employment(persons, jobs, broadcast_person=True))
-    assert "SortMergeJoin" in plan_text(E.enrich_employment(persons, jobs, broadcast_person=False))
+    enriched = E.enrich_employment(persons, jobs)
+    enriched.collect()
+    assert "BroadcastHashJoin" in plan_text(enriched)  # chosen on the measured size
     assert "SortMergeJoin" in plan_text(E.merge_employee_records(persons, jobs))
     lines = line_table(spark, PATENTS)
     assert "Exchange" not in plan_text(P.partition_patents_by_country(lines))
