@@ -1,9 +1,10 @@
 """Remove passages that documents share, wherever they stand in the text.
 
 A rolling hash over the last bytes decides where chunks end, so the same
-passage is cut the same way in every document, whatever precedes it. Chunks
-are compared by digest. A run of chunks that an earlier document already has
-is removed if it is long enough to be a passage, not a phrase.
+passage is cut the same way in every document, whatever precedes it. What is
+compared by digest are stretches of neighbouring chunks, each just long enough
+to be a passage: single chunks are phrases, and a large corpus has nearly all
+of those somewhere.
 """
 
 from __future__ import annotations
@@ -46,6 +47,32 @@ def chunk_ends(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return cuts, np.diff(np.searchsorted(cuts, ends, "right"), prepend=0)
 
 
+def stretches(text: np.ndarray, ends: np.ndarray, cuts: np.ndarray, n: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shortest runs of chunks with ``min_words`` words: their first and last bytes (exclusive), and how many each text has.
+
+    There is one from every chunk on and one up to every chunk, so together the
+    stretches inside a passage reach both its ends.
+    """
+    blank = BLANK[text]
+    begins = ~blank
+    begins[1:] &= blank[:-1]
+    starts = np.append(0, ends[:-1])
+    begins[starts[ends > starts]] = ~blank[starts[ends > starts]]
+    upto = np.searchsorted(np.flatnonzero(begins), cuts)  # words up to the end of each chunk
+    before = np.append(0, upto[:-1])
+    of = np.repeat(np.arange(len(n)), n)
+    chunks = np.arange(len(cuts))
+    last = np.searchsorted(upto, before + min_words)
+    first = np.searchsorted(before, upto - min_words, "right") - 1
+    onward = last < np.cumsum(n)[of]
+    back = first >= (np.cumsum(n) - n)[of]
+    back[back] = last[first[back]] != chunks[back]  # the others are there already
+    first, last = np.append(chunks[onward], first[back]), np.append(last[onward], chunks[back])
+    order = np.argsort(first, kind="stable")
+    first, last = first[order], last[order]
+    return np.append(0, cuts)[first], cuts[last], np.bincount(of[first], minlength=len(n))
+
+
 def joined_texts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     texts = batch.column("text").cast(pa.large_binary()).fill_null(b"")
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -54,15 +81,16 @@ def joined_texts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return text, bounds[1:] - bounds[0]
 
 
-def chunk_digests(docs: DataFrame) -> DataFrame:
-    """Every chunk of every text: ``doc_id, at, digest``; empty texts have none."""
+def stretch_digests(docs: DataFrame, min_words: int) -> DataFrame:
+    """Every stretch of every text: ``doc_id, at, digest``; texts under ``min_words`` words have none."""
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, 4 << 20):
             text, ends = joined_texts(batch)
             cuts, n = chunk_ends(text, ends)
+            begin, end, n = stretches(text, ends, cuts, n, min_words)
             data, digest = memoryview(text), xxhash.xxh3_64_intdigest
-            found = np.fromiter((digest(data[a:b]) for a, b in zip([0, *cuts[:-1].tolist()], cuts.tolist(), strict=False)), np.uint64, len(cuts))
+            found = np.fromiter((digest(data[a:b]) for a, b in zip(begin.tolist(), end.tolist(), strict=True)), np.uint64, len(begin))
             lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n)), pa.int32()), pa.array(found.view(np.int64)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "digests"])
 
@@ -71,20 +99,20 @@ def chunk_digests(docs: DataFrame) -> DataFrame:
     return chunked.select("doc_id", F.posexplode("digests").alias("at", "digest"))
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Chunks that a document with a smaller id has too: ``doc_id`` and the sorted numbers ``repeats``."""
-    chunks = chunk_digests(docs)
-    owners = chunks.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+def repeated_stretches(docs: DataFrame, min_words: int) -> DataFrame:
+    """Stretches that a document with a smaller id has too: ``doc_id`` and the sorted numbers ``repeats``."""
+    found = stretch_digests(docs, min_words)
+    owners = found.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
     shared = owners.where("owner < last").select("digest", "owner")
-    later = chunks.join(shared, "digest").where("doc_id > owner")
+    later = found.join(shared, "digest").where("doc_id > owner")
     return later.groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("repeats"))
 
 
-def long_runs(repeats: np.ndarray, cuts: np.ndarray, text: np.ndarray, min_words: int) -> list[tuple[int, int]]:
-    """Byte spans of neighbouring chunks that hold ``min_words`` words or more together."""
-    runs = np.split(repeats, np.flatnonzero(np.diff(repeats) > 1) + 1)
-    spans = [(int(cuts[r[0] - 1]) if r[0] else 0, int(cuts[r[-1]])) for r in runs]
-    return [(a, b) for a, b in spans if len(text[a:b].tobytes().split()) >= min_words]
+def joined_spans(begin: np.ndarray, end: np.ndarray) -> list[tuple[int, int]]:
+    """Spans in order of their begin, those that touch or overlap made one."""
+    reach = np.maximum.accumulate(end)
+    new = np.flatnonzero(begin[1:] > reach[:-1]) + 1
+    return list(zip(begin[np.append(0, new)].tolist(), reach[np.append(new - 1, len(end) - 1)].tolist(), strict=True))
 
 
 def without_shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -107,9 +135,10 @@ def without_shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Data
                     out.append((text or "", 0, []))
                     continue
                 raw = np.frombuffer(data, np.uint8)
-                cuts, _ = chunk_ends(raw, np.array([len(raw)]))
-                repeats = np.array([r for r in repeats if r < len(cuts)], np.int64)
-                spans = long_runs(repeats, cuts, raw, min_words) if len(repeats) else []
+                ends = np.array([len(raw)])
+                begin, end, _ = stretches(raw, ends, *chunk_ends(raw, ends), min_words)
+                repeats = np.array([r for r in repeats if r < len(begin)], np.int64)
+                spans = joined_spans(begin[repeats], end[repeats]) if len(repeats) else []
                 bounds = [0, *(x for span in spans for x in span), len(data)]
                 left = b"".join(data[a:b] for a, b in zip(bounds[::2], bounds[1::2], strict=True)).decode()
                 places = [{"start": len(data[:a].decode()), "end": len(data[:b].decode())} for a, b in spans]
@@ -121,7 +150,7 @@ def without_shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Data
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(repeated_chunks(docs), "doc_id", "left")
+    rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(repeated_stretches(docs, min_words), "doc_id", "left")
     return rows.mapInArrow(cut, f"doc_id {kind}, text string, n_removed bigint, removed array<struct<start:bigint,end:bigint>>")
 
 

@@ -163,6 +163,15 @@ def test_repeated_words_count_as_a_passage(spark):
     assert found[1]["n_removed"] == 0 and found[2]["text"].startswith("then came") and len(found[2]["text"]) < 60
 
 
+def test_phrases_from_many_documents_are_no_passage(spark):
+    rng = random.Random(5)
+    text = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(150)]
+    phrases = [" ".join(text[i : i + 22]) for i in range(0, 150, 3)]
+    rows = spark.createDataFrame([*enumerate(phrases), (50, " ".join(text)), (51, f"new words, {' '.join(text)}")], "doc_id bigint, text string")
+    found = by_id(substring_dedup.without_shared_passages(rows))
+    assert found[50]["n_removed"] == 0 and found[51]["n_removed"] > 900
+
+
 def test_quality_figures_and_verdicts(spark, docs, nothing):
     good, again = " ".join(f"word{i}" for i in range(40)) + ".", "a b c d e f g h " * 10
     junk = "\n".join(" | ".join(f"item{i}{k}" for i in range(9)) for k in range(5))
