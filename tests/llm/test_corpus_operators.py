@@ -193,6 +193,18 @@ def test_personal_data_is_confirmed(spark, nothing):
     assert row[1]["email"] == [] and pii.find_personal_data(nothing).count() == 0
 
 
+def found_in(spark, kind, texts):
+    rows = pii.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    return [[texts[i][s["start"] : s["end"]] for s in r[kind]] for i, r in sorted(by_id(rows).items())]
+
+
+def test_account_numbers_end_where_their_country_ends_them(spark):
+    # Published sample numbers in made-up sentences.
+    german, spaced, british = "DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"
+    texts = [f"{german} BIC COBADEFFXXX", f"{spaced} Bitte zahlen", f"{spaced} 250 EUR", f"{german} {british} NO9386011117947 A", f"{german}0 {german[:-1]}1"]
+    assert found_in(spark, "iban", texts) == [[german], [spaced], [spaced], [german, british, "NO9386011117947"], []]
+
+
 def test_toxicity_on_held_out_texts(spark, docs):
     rng = random.Random(1)
     rows = [(i, " ".join([*rng.choices(["sun", "rain", "tree", "road", "house"], k=20), *(["dolt"] if i % 4 == 0 else [])]), int(i % 4 == 0)) for i in range(400)]
