@@ -9,9 +9,13 @@ a text of any length takes time in proportion to it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.quality import bound
+
 THRESHOLD = 0.7
 CONTEXT_CHARS = 40
 
@@ -36,27 +40,60 @@ PATTERNS = {
     "ssn": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "secret": r"(?<![A-Za-z0-9])[A-Za-z0-9_]{24,}+(?![A-Za-z0-9])",
 }
-# Score without a word nearby, and the words before a span that raise it by 0.4.
+# Score without a word nearby, and the words on either side of a span that raise it by 0.4; underscores may join them to others.
+_WORD = r"(?i)(?<![\pL\pN])(?:{})(?![\pL\pN])"
 CONTEXT = {
-    "ssn": (0.4, r"(?i)\b(?:ssn|social security|tax id|sozialversicherung|seguro social|sécurité sociale)\b"),
-    "secret": (0.3, r"(?i)\b(?:token|secret|password|passwd|api[_ -]?key|access[_ -]?key)\b"),
+    "ssn": (0.4, _WORD.format("ssns?|social security|tax id|sozialversicherung|seguro social|sécurité sociale")),
+    "secret": (0.3, _WORD.format("token|secret|password|passwd|api[_ -]?key|access[_ -]?key")),
 }
 
 
-def proposals(text: Column, pattern: str) -> Column:
-    """Every match with its place in code points and what stands before it."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern)
-    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,end:int,value:string,before:string>>").alias("spans"))
+def surroundings(gaps: Column, found: Column, context: str) -> Column:
+    """What stands around each match, up to ``CONTEXT_CHARS`` on either side.
+
+    Other matches count only by the context words in them, and marks between
+    two matches not at all, so one word serves a whole list.
+    """
+    said = F.transform(gaps, lambda gap, i: F.when((i > 0) & (i < F.size(found)) & ~gap.rlike(r"[\pL\pN]"), "").otherwise(gap))
+    names = F.transform(found, lambda value: F.regexp_extract(value, context, 0))
+    none = F.struct(F.lit("").alias("near"), F.array().cast("array<string>").alias("all"))
+
+    def gathered(parts: Column, add: Callable[[Column, Column], Column]) -> Column:
+        def step(state: Column, part: Column) -> Column:
+            return F.transform(F.array(add(state["near"], part["gap"])), lambda near: F.struct(
+                add(near, part["name"]).alias("near"), F.concat(state["all"], F.array(near)).alias("all")))[0]
+
+        return F.aggregate(parts, none, step, lambda state: state["all"])
+
+    def parts(first: int) -> Column:
+        return F.zip_with(F.slice(said, F.lit(first), F.size(found)), names, lambda gap, name: F.struct(gap.alias("gap"), name.alias("name")))
+
+    before = gathered(parts(1), lambda near, more: F.right(F.concat(near, more), F.lit(CONTEXT_CHARS)))
+    after = gathered(F.reverse(parts(2)), lambda near, more: F.left(F.concat(more, near), F.lit(CONTEXT_CHARS)))
+    return F.zip_with(before, F.reverse(after), lambda b, a: F.concat_ws("\n", b, a))
+
+
+def proposals(text: Column, kind: str) -> Column:
+    """Every match with its place in code points and, if its kind needs context, what stands around it."""
+    pattern = PATTERNS[kind]
+    read = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"), F.split(text, pattern).alias("gaps"))
+    return bound(read, lambda r: placed(r["gaps"], r["found"], kind))
+
+
+def placed(gaps: Column, found: Column, kind: str) -> Column:
+    """The matches with their places, from the text between them."""
+    near = surroundings(gaps, found, CONTEXT[kind][1]) if kind in CONTEXT else F.array().cast("array<string>")
+    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("spans"))
 
     def add(state: Column, pair: Column) -> Column:
         begin = state["end"] + F.length(pair["gap"])
         end = begin + F.length(pair["value"])
-        span = F.struct(begin.alias("start"), end.alias("end"), pair["value"].alias("value"), F.right(pair["gap"], F.lit(CONTEXT_CHARS)).alias("before"))
+        span = F.struct(begin.alias("start"), end.alias("end"), pair["value"].alias("value"))
         return F.struct(end.alias("end"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
     pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found, lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
-    return F.aggregate(pairs, start, add, lambda state: state["spans"])
+    spans = F.aggregate(pairs, start, add, lambda state: state["spans"])
+    return F.zip_with(spans, near, lambda span, around: span.withField("near", around))
 
 
 def digits(value: Column) -> Column:
@@ -72,7 +109,7 @@ def mod_97(iban: Column) -> Column:
 
 
 def confirmed(kind: str, span: Column) -> Column:
-    """Whether a proposal's own check, or its score with the words before it, confirms it."""
+    """Whether a proposal's own check, or its score with the words around it, confirms it."""
     value = span["value"]
     if kind == "email":
         return F.lit(True)
@@ -87,7 +124,7 @@ def confirmed(kind: str, span: Column) -> Column:
         return mod_97(value) == 1
     score, context = CONTEXT[kind]
     varied = F.lit(kind != "secret") | (value.rlike("[0-9]") & value.rlike("[A-Za-z]"))
-    return varied & (F.lit(score) + F.when(span["before"].rlike(context), 0.4).otherwise(0.0) >= THRESHOLD - 1e-9)
+    return varied & (F.lit(score) + F.when(span["near"].rlike(context), 0.4).otherwise(0.0) >= THRESHOLD - 1e-9)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -97,7 +134,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     arrays; every input row gives one row. Other columns are ignored.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    found = docs.select("doc_id", *[proposals(text, pattern).alias(kind) for kind, pattern in PATTERNS.items()])
+    found = docs.select("doc_id", *[proposals(text, kind).alias(kind) for kind in PATTERNS])
 
     def places(kind: str) -> Column:
         spans = F.filter(kind, lambda span: confirmed(kind, span))

@@ -205,6 +205,17 @@ def test_account_numbers_end_where_their_country_ends_them(spark):
     assert found_in(spark, "iban", texts) == [[german], [spaced], [spaced], [german, british, "NO9386011117947"], []]
 
 
+def test_context_on_either_side_confirms(spark):
+    # Numbers and keys made up for this test.
+    numbers = ["123-45-6789", "987-65-4321"]
+    texts = [f"SSN: {', '.join(numbers)}", f"{numbers[0]} is my SSN", f"ssn\n{chr(10).join(numbers * 40)}", f"part {numbers[0]}, {numbers[1]} in stock"]
+    assert found_in(spark, "ssn", texts) == [numbers, numbers[:1], numbers * 40, []]
+    key, long_name = "a1B2c3D4e5F6g7H8i9J0k1L2m3", "BILLING_SERVICE_2_ACCESS_TOKEN"
+    texts = [f"GITHUB_TOKEN={key}", f"AWS_SECRET_ACCESS_KEY={key}", f"{long_name}={key}", f"{key} (api_key)", f"tokenizer {key}", f"password: {key}, {key}x"]
+    found = found_in(spark, "secret", texts)
+    assert [key in f for f in found] == [True, True, True, True, False, True] and found[5] == [key, f"{key}x"]
+
+
 def test_toxicity_on_held_out_texts(spark, docs):
     rng = random.Random(1)
     rows = [(i, " ".join([*rng.choices(["sun", "rain", "tree", "road", "house"], k=20), *(["dolt"] if i % 4 == 0 else [])]), int(i % 4 == 0)) for i in range(400)]
