@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
-from operator import or_
+from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ BOILERPLATE = (
     "privacy policy", "terms of use", "terms of service", "uses cookies", "use cookies", "accept cookies",
     "accept all cookies", "enable javascript", "subscribe to our",
 )
+PHRASE_REACH = 100  # characters of a line that one such phrase accounts for; longer lines are prose that mentions it
 
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -75,7 +76,8 @@ def fails_line_rules(line: Column) -> Column:
     n = count_chars(line, BLANKS) + 1
     stray = line.rlike(one_of(STRAY_MARKS)) & (5 * count_chars(line, STRAY_MARKS) >= n)
     shouting = (line != lower) & (line == F.upper(line)) & (n > 3)
-    boilerplate = reduce(or_, (lower.contains(phrase) for phrase in BOILERPLATE))
+    phrases = reduce(add, (lower.contains(phrase).cast("int") for phrase in BOILERPLATE))
+    boilerplate = (F.length(line) <= PHRASE_REACH * len(BOILERPLATE)) & (phrases > 0) & (F.length(line) <= PHRASE_REACH * phrases)
     return stray | shouting | ((F.length(line) < 60) & lower.rlike(NAVIGATION)) | boilerplate
 
 

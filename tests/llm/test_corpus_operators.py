@@ -193,6 +193,13 @@ def test_personal_data_is_confirmed(spark, nothing):
     assert row[1]["email"] == [] and pii.find_personal_data(nothing).count() == 0
 
 
+def test_prose_may_mention_boilerplate(spark):
+    article = " ".join(f"word{i}" for i in range(60)) + " under the terms of the treaty, whose privacy policy " + " ".join(f"more{i}" for i in range(60))
+    footers = ["This work is licensed under the GNU General Public License, version 3.", "© Example Press, all rights reserved. " + "Privacy policy | Terms of use | Contact | Imprint | " * 2]
+    rows = spark.createDataFrame([(1, article), (2, "\n".join([article, *footers]))], "doc_id bigint, text string")
+    assert [r["text"] for r in quality.clean_documents(rows).orderBy("doc_id").collect()] == [article, article]
+
+
 def found_in(spark, kind, texts):
     rows = pii.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
     return [[texts[i][s["start"] : s["end"]] for s in r[kind]] for i, r in sorted(by_id(rows).items())]
