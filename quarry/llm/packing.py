@@ -17,13 +17,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.storage import stored
 from quarry.llm.tokens import by_bytes, encoder
 
 RANK_SLICES = 256
+BATCH_BYTES = 2 << 20  # of text encoded at once; ids and their lookups take many times as much memory
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 4096) -> DataFrame:
@@ -35,7 +36,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches):
+        for batch in by_bytes(batches, BATCH_BYTES):
             ids, ends = encoder(tokenizer).encode(batch.column("text"))
             ids = np.insert(ids, ends, end_id).astype("<u4")
             ends = ends + np.arange(1, len(ends) + 1)
@@ -167,8 +168,8 @@ def plan_sequences(counts: dict[int, int], capacity: int = 4096, large: float =
     return np.array(sorted(plan.places), np.int64).reshape(-1, 5)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces with the columns ``doc_id, piece, length``.
+def pack_pieces(pieces: DataFrame, capacity: int = 4096, key: tuple[str, ...] = ("doc_id", "piece")) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` and a unique ``key``.
 
     Pieces fill each sequence from offset 0 without gaps and never exceed
     ``capacity``; lengths must lie between 1 and ``capacity``. The input is read
@@ -187,32 +188,46 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
         nth = rank.to_numpy() - first_rank
         return pd.DataFrame({"sequence_id": first + nth // each, "offset": offset + nth % each * length.to_numpy()})
 
-    sliced = pieces.withColumn("rank_slice", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_SLICES)))
+    sliced = pieces.withColumn("rank_slice", F.pmod(F.xxhash64(*key), F.lit(RANK_SLICES)))
     before = Window.partitionBy("length").orderBy("rank_slice").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sliced.groupBy("length", "rank_slice").count()
     starts = sizes.select("length", "rank_slice", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("slice_start"))
-    within = Window.partitionBy("length", "rank_slice").orderBy("doc_id", "piece")
+    within = Window.partitionBy("length", "rank_slice").orderBy(*key)
     ranked = sliced.withColumn("slice_rank", F.row_number().over(within)).join(starts, ["length", "rank_slice"])
     placed = ranked.withColumn("place", place("length", F.col("slice_start") + F.col("slice_rank") - 1))
     return placed.select(*pieces.columns, "place.sequence_id", "place.offset")
 
 
+def numbered_pieces(docs: DataFrame, tokenizer: str, capacity: int, *columns: str | Column) -> DataFrame:
+    """A stored table of token pieces with a number of their own, so that repeated ids stay apart."""
+    return stored(token_pieces(docs, tokenizer, capacity=capacity).select(*columns, "length", F.monotonically_increasing_id().alias("piece_id")))
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096) -> DataFrame:
     """Where every piece of every document stands: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
 
     ``ids_crc32`` is the checksum of the piece's ids as little-endian unsigned
     32-bit numbers, so a reader who encodes a text again can prove it whole.
+    Repeated ids are documents of their own.
     """
-    pieces = token_pieces(docs, tokenizer, capacity=capacity)
-    return pack_pieces(stored(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))), capacity)
+    pieces = numbered_pieces(docs, tokenizer, capacity, "doc_id", "piece", "start", F.crc32("ids").alias("ids_crc32"))
+    packed = pack_pieces(pieces, capacity, ("piece_id",))
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
-def training_sequences(pieces: DataFrame, packed: DataFrame) -> DataFrame:
-    """The packed sequences themselves: ``sequence_id, length, ids`` from the pieces' ids and their places."""
-    parts = pieces.select("doc_id", "piece", "ids").join(packed.select("doc_id", "piece", "length", "sequence_id", "offset"), ["doc_id", "piece"])
-    rows = F.array_sort(F.collect_list(F.struct("offset", F.hex("ids").alias("ids"))))  # at most a sequence's tokens
-    joined = parts.groupBy("sequence_id").agg(F.sum("length").alias("length"), rows.alias("rows"))
-    return joined.select("sequence_id", "length", F.unhex(F.array_join("rows.ids", "")).alias("ids"))
+def training_sequences(docs: DataFrame, tokenizer: str, capacity: int = 4096) -> DataFrame:
+    """The packed sequences themselves: ``sequence_id, length, doc_ids, ids``.
+
+    ``ids`` holds little-endian unsigned 32-bit ids, ``doc_ids`` the documents in
+    the order in which their pieces stand there. A document that occurs twice in
+    ``docs`` is packed twice.
+    """
+    pieces = numbered_pieces(docs, tokenizer, capacity, "doc_id", "ids")
+    places = pack_pieces(pieces.select("piece_id", "doc_id", "length"), capacity, ("piece_id",))
+    rows = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))  # at most a sequence's tokens
+    joined = places.join(pieces.select("piece_id", "ids"), "piece_id").groupBy("sequence_id").agg(F.sum("length").alias("length"), rows.alias("rows"))
+    ids = F.unhex(F.array_join(F.transform("rows.ids", F.hex), ""))
+    return joined.select("sequence_id", "length", F.col("rows.doc_id").alias("doc_ids"), ids.alias("ids"))
 
 
 def packed_documents_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -30,11 +30,11 @@ TEXT_END = "\0"  # no pattern reads over it
 ASSIGN = re.compile(rb"""(?:passw(?:or)?d|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?([a-z0-9+/_.=-]++)""")  # on lower-cased text
 ACCESS = re.compile(rb"AKIA[A-Z0-9]{14,}+")
 HEX = re.compile(rb"[0-9a-f]{16,}+")
-SIGNED = re.compile(rb"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]++)\.([A-Za-z0-9_-]++)\.[A-Za-z0-9_-]++")
+SIGNED = re.compile(rb"(eyJ(?<![A-Za-z0-9_-]...)[A-Za-z0-9_-]++)\.([A-Za-z0-9_-]++)\.[A-Za-z0-9_-]++")
 OPENSSH = b"openssh-key-v1\0"
 # Where a key may start: base64 of a DER sequence or of the OpenSSH name, or a sequence in hex digits.
-KEY_START = re.compile(rb"(?:(?<![A-Za-z0-9+/=])|(?<=\\n))(?:M[A-P](?=[A-Za-z0-9+/]{38})|b3BlbnNzaC1rZXktdjEA)")
-HEX_KEY_START = re.compile(rb"(?<![0-9A-Fa-f])30(?=[0-9A-Fa-f]{60})")
+KEY_START = re.compile(rb"M[A-P](?=[A-Za-z0-9+/]{38})(?:(?<![A-Za-z0-9+/=]..)|(?<=\\n..))|b3BlbnNzaC1rZXktdjEA")
+HEX_KEY_START = re.compile(rb"30(?=[0-9A-Fa-f]{60})(?<![0-9A-Fa-f]..)")
 BASE64, HEX_DIGITS = re.compile(rb"[A-Za-z0-9+/]+"), re.compile(rb"[0-9A-Fa-f]+")
 LINE_WRAP = re.compile(rb"\r?\n|(?:\\r)?\\n")  # also as written inside a quoted string
 MAX_KEY_BYTES = 1 << 14  # an RSA key of 16,384 bits takes under 10,000

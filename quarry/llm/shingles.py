@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 
 SHINGLE_WORDS = 5
@@ -14,7 +12,6 @@ _BYTES[65:91] = _BYTES[97:123]  # A-Z count as a-z
 _BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
-@lru_cache(maxsize=2)
 def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(np.append(np.uint64(1), np.full(n, base, np.uint64)))
 
@@ -30,9 +27,8 @@ def _word_hashes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     inside = np.concatenate([[False], ~_BLANK[text], [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
-    size = 1 << max(22, int(len(text)).bit_length())
-    sums = np.append(np.uint64(0), np.cumsum(_BYTES[text] * _powers(_BASE, size)[: len(text)]))
-    return _mixed((sums[ends] - sums[starts]) * _powers(_UNBASE, size)[starts]), starts
+    sums = np.append(np.uint64(0), np.cumsum(_BYTES[text] * _powers(_BASE, len(text))[:-1]))
+    return _mixed((sums[ends] - sums[starts]) * _powers(_UNBASE, len(text))[starts]), starts
 
 
 def shingle_sets(text: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
