@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import graph as G
+from quarry.operators.components import component_table
 from quarry.sources import adjacency as A
 from quarry.sources.lines import read_table
 
@@ -86,6 +87,18 @@ def dangling_neighbours(lines: DataFrame) -> DataFrame:
     return counts.join(nodes.select("id"), "id", "left_anti")
 
 
+def strongly_connected_components(lines: DataFrame) -> DataFrame:
+    """Groups of nodes that can all reach one another: ``id, component, component_size`` for every node.
+
+    Listed neighbours without a row of their own are nodes too. A component is
+    named by its least id, as text. A search can pass from one component to
+    another but never back.
+    """
+    nodes = G.materialize(current_nodes(lines).select("id", "neighbours"))
+    ids = nodes.select("id").unionByName(nodes.select(F.explode("neighbours").alias("id"))).distinct()
+    return component_table(ids, G.node_edges(nodes))
+
+
 # --- (spark, data_dir) jobs -------------------------------------------------
 
 
@@ -123,3 +136,7 @@ def hop_distance_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dangling_neighbours_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dangling_neighbours(_lines(spark, data_dir))
+
+
+def strongly_connected_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return strongly_connected_components(_lines(spark, data_dir))
