@@ -24,11 +24,11 @@ from quarry.sources.folders import remove_own_folder
 def influence_scores(links: DataFrame, damping: float = 0.85, error: float = 0.0005) -> DataFrame:
     """``id, score`` for both ends of ``links (src, dst)``; scores sum to 1.
 
-    Each link must occur once. Rounds go on until every score is within
-    ``error`` of the solution, relative to the score. The links are written
-    once, bucketed by source, so a round shuffles only its terms, and many links to
-    one node are summed up in the tasks that read them. Without links there are
-    no rows.
+    Each link must occur once; one from a node to itself counts for nothing, but
+    the node is scored. Rounds go on until every score is within ``error`` of the
+    solution, relative to the score. The links are written once, bucketed by
+    source, so a round shuffles only its terms, and many links to one node are
+    summed up in the tasks that read them. Without links there are no rows.
     """
     spark = links.sparkSession
     run = f"{checkpoint_root(spark)}/influence-{uuid.uuid4().hex}"
@@ -36,6 +36,7 @@ def influence_scores(links: DataFrame, damping: float = 0.85, error: float = 0.0
     table = f"influence_links_{uuid.uuid4().hex[:12]}"
     links = materialize(links.select("src", "dst"))
     ids = links.select(F.col("src").alias("id")).unionByName(links.select(F.col("dst").alias("id"))).distinct()
+    links = links.where(F.col("src") != F.col("dst"))
     shares = links.groupBy("src").agg((damping / F.count("*")).alias("share"))
 
     def written(terms: DataFrame, k: int) -> tuple[DataFrame, float]:

@@ -23,14 +23,14 @@ def most_similar(pairs: DataFrame, key: str, member: str, k: int = 10) -> DataFr
     each task are brought together.
     """
     pairs = materialize(pairs.select(F.col(key).alias("key"), F.col(member).alias("member")))
-    keys_of = pairs.groupBy("member").agg(F.count("*").alias("keys")).where("keys > 1")
-    members_of = pairs.groupBy("key").agg(F.count("*").alias("members"))
-    met = pairs.join(keys_of, "member").withColumn("slices", F.ceil(F.col("keys") / SLICE).cast("int"))
-    asking = met.select("member", F.pmod(F.xxhash64("key"), "slices").cast("int").alias("slice"), F.col("key").alias("a"))
-    asked = met.select("member", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), F.col("key").alias("b"))
-    shared = asking.join(asked, ["member", "slice"]).where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.count("*").alias("shared"))
-    sized = shared.join(members_of.select(F.col("key").alias("a"), F.col("members").alias("a_members")), "a")
-    sized = sized.join(members_of.select(F.col("key").alias("b"), F.col("members").alias("b_members")), "b")
+    # Written tables come to a join by shuffles of their own; then a hot key's rows can be split.
+    members_of = materialize(pairs.groupBy("key").agg(F.count("*").alias("members")))
+    keys_of = materialize(pairs.groupBy("member").agg(F.ceil(F.count("*") / SLICE).cast("int").alias("slices"), F.count("*").alias("keys")).where("keys > 1"))
+    met = pairs.join(members_of, "key").join(keys_of, "member")
+    asking = met.select("member", F.pmod(F.xxhash64("key"), "slices").cast("int").alias("slice"), F.col("key").alias("a"), F.col("members").alias("a_members"))
+    asked = met.select("member", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), F.col("key").alias("b"), F.col("members").alias("b_members"))
+    both = asking.join(asked, ["member", "slice"]).where(F.col("a") < F.col("b"))
+    sized = both.groupBy("a", "b", "a_members", "b_members").agg(F.count("*").alias("shared"))
     similarity = F.col("shared") / (F.col("a_members") + F.col("b_members") - F.col("shared"))
     ways = [F.struct(F.col(x).alias("key"), F.col(y).alias("other"), "shared", similarity.alias("similarity")) for x, y in ("ab", "ba")]
     best = Window.partitionBy("key").orderBy(F.desc("similarity"), "other")
