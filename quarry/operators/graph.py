@@ -177,44 +177,45 @@ def hop_distances(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
 
 
 def _search_view(nodes: DataFrame) -> DataFrame:
-    """``id, in_distance, in_state, d, searched`` for every id of the finished search.
+    """``id, in_distance, in_state, d, h, searched`` for every id of the finished search.
 
-    ``d`` is the search distance (null when unreachable); ``searched`` is
-    true for ids the search started from or reached (input ``D`` rows are
-    kept as they are but are not part of the search).
+    ``d`` is the search distance and ``h`` the number of edges from a start (null
+    when unreachable); they differ if the starts' distance isn't 0. ``searched``
+    is true for ids the search started from or reached (input ``D`` rows are kept
+    as they are but are not part of the search).
     """
     nodes = materialize(nodes)
     reached, _ = search_levels(nodes)
     inputs = nodes.select("id", F.col("distance").alias("in_distance"), F.col("state").alias("in_state"))
-    found = reached.select("id", F.col("distance").alias("d"))
+    found = reached.select("id", F.col("distance").alias("d"), F.col("hop_round").alias("h"))
     return inputs.join(found, "id", "full_outer").withColumn(
         "searched", F.col("d").isNotNull() & (F.coalesce(F.col("in_state"), F.lit(PENDING)) != DONE)
     )
 
 
 def bfs_snapshots(nodes: DataFrame) -> DataFrame:
-    """The node table after every round ``r = 0 .. R`` (R = greatest search distance).
+    """The node table after every round ``r = 0 .. R`` (R = most edges from a start).
 
-    Round ``r`` is the table after ``r + 1`` expansion steps: ids at distance
-    ``<= r`` are ``D``, ids at ``r + 1`` are ``C`` with that distance, other
-    rows keep their input distance and state; input ``D`` rows stay ``D``.
+    Round ``r`` is the table after ``r + 1`` expansion steps: ids up to ``r``
+    edges away are ``D``, those ``r + 1`` away are ``C``, both with their search
+    distance; other rows keep their input distance and state; input ``D`` rows stay ``D``.
     It is derived from one search rather than by re-running it per round.
     """
     view = _search_view(nodes)
-    last = view.where("searched").agg(F.max("d")).scalar()
-    first_round = F.when(F.col("in_state").isNull(), F.greatest(F.col("d") - 1, F.lit(0))).otherwise(F.lit(0))
+    last = view.where("searched").agg(F.max("h")).scalar()
+    first_round = F.when(F.col("in_state").isNull(), F.greatest(F.col("h") - 1, F.lit(0))).otherwise(F.lit(0))
     rows = view.where(F.col("in_state").isNotNull() | F.col("searched")).withColumn(
         "round", F.explode(F.sequence(first_round, last))
     )
     r = F.col("round")
-    searched_by = F.col("searched") & (F.col("d") <= r + 1)
+    searched_by = F.col("searched") & (F.col("h") <= r + 1)
     return rows.select(
         r.cast("int").alias("round"),
         "id",
         F.when(searched_by, F.col("d")).otherwise(F.col("in_distance")).alias("distance"),
         F.when(F.col("in_state") == DONE, F.lit(DONE))
-        .when(F.col("searched") & (F.col("d") <= r), F.lit(DONE))
-        .when(F.col("searched") & (F.col("d") == r + 1), F.lit(FRONTIER))
+        .when(F.col("searched") & (F.col("h") <= r), F.lit(DONE))
+        .when(F.col("searched") & (F.col("h") == r + 1), F.lit(FRONTIER))
         .otherwise(F.col("in_state"))
         .alias("state"),
     )
@@ -227,9 +228,9 @@ def reached_counts(nodes: DataFrame) -> DataFrame:
     counts are accumulated over the rounds, so no snapshot is materialised.
     """
     view = _search_view(nodes)
-    last = view.where("searched").agg(F.max("d")).scalar()
+    last = view.where("searched").agg(F.max("h")).scalar()
     first = (
-        F.when(F.col("searched"), F.greatest(F.col("d") - 1, F.lit(0)))
+        F.when(F.col("searched"), F.greatest(F.col("h") - 1, F.lit(0)))
         .when(F.coalesce(F.col("in_state"), F.lit(PENDING)) != PENDING, F.lit(0))
     )
     per_round = view.select(first.alias("round")).where(F.col("round").isNotNull()).groupBy("round").count()

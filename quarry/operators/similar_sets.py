@@ -26,7 +26,7 @@ def most_similar(pairs: DataFrame, key: str, member: str, k: int = 10) -> DataFr
     # Written tables come to a join by shuffles of their own; then a hot key's rows can be split.
     members_of = materialize(pairs.groupBy("key").agg(F.count("*").alias("members")))
     keys_of = materialize(pairs.groupBy("member").agg(F.ceil(F.count("*") / SLICE).cast("int").alias("slices"), F.count("*").alias("keys")).where("keys > 1"))
-    met = pairs.join(members_of, "key").join(keys_of, "member")
+    met = materialize(pairs.join(members_of, "key").join(keys_of, "member"))
     asking = met.select("member", F.pmod(F.xxhash64("key"), "slices").cast("int").alias("slice"), F.col("key").alias("a"), F.col("members").alias("a_members"))
     asked = met.select("member", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), F.col("key").alias("b"), F.col("members").alias("b_members"))
     both = asking.join(asked, ["member", "slice"]).where(F.col("a") < F.col("b"))

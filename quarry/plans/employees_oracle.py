@@ -127,7 +127,7 @@ found AS (SELECT id, min(d) AS d FROM walk WHERE id NOT IN (SELECT id FROM cur W
 res AS (
   SELECT coalesce(cur.id, found.id) AS id, cur.neighbours, cur.distance AS in_distance, cur.state AS in_state,
     CASE WHEN cur.state = 'D' THEN cur.distance ELSE found.d END AS d,
-    found.d IS NOT NULL AS searched
+    found.d IS NOT NULL AS searched, found.d - (SELECT min(distance) FROM cur WHERE state = 'C') AS h
   FROM cur FULL OUTER JOIN found ON cur.id = found.id)"""
 
 GRAPH_HOP_DISTANCES_SQL = f"""WITH RECURSIVE {_SEARCH}
@@ -140,13 +140,13 @@ HOP_DISTANCE_HISTOGRAM_SQL = f"""WITH RECURSIVE {_SEARCH}
 SELECT coalesce(d, -1) AS distance, count(*) AS node_count FROM res GROUP BY 1"""
 
 _SNAPSHOTS = f"""{_SEARCH},
-rounds AS (SELECT range AS r FROM range(0, coalesce((SELECT max(d) FROM res WHERE searched), -1) + 1)),
+rounds AS (SELECT range AS r FROM range(0, coalesce((SELECT max(h) FROM res WHERE searched), -1) + 1)),
 snap AS (
   SELECT CAST(r AS INTEGER) AS round, id,
-    CASE WHEN searched AND d <= r + 1 THEN d ELSE in_distance END AS distance,
-    CASE WHEN in_state = 'D' THEN 'D' WHEN searched AND d <= r THEN 'D'
-         WHEN searched AND d = r + 1 THEN 'C' ELSE in_state END AS state
-  FROM res JOIN rounds ON in_state IS NOT NULL OR (searched AND d <= r + 1))"""
+    CASE WHEN searched AND h <= r + 1 THEN d ELSE in_distance END AS distance,
+    CASE WHEN in_state = 'D' THEN 'D' WHEN searched AND h <= r THEN 'D'
+         WHEN searched AND h = r + 1 THEN 'C' ELSE in_state END AS state
+  FROM res JOIN rounds ON in_state IS NOT NULL OR (searched AND h <= r + 1))"""
 
 GRAPH_BFS_SNAPSHOTS_SQL = f"WITH RECURSIVE {_SNAPSHOTS} SELECT round, id, distance, state FROM snap"
 

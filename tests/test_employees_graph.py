@@ -131,6 +131,18 @@ def test_two_sources_and_none(spark):
     assert G.graph_bfs_snapshots(none).count() == 0
 
 
+def test_rounds_count_edges_whatever_the_start_distance(spark):
+    lines = line_table(spark, ["a\tb\t3\tC", "b\tc", "c", "d\t\t9\tD"])
+    snaps = {(r.round, r.id): (r.distance, r.state) for r in G.graph_bfs_snapshots(lines).collect()}
+    assert {k: v for k, v in snaps.items() if k[1] != "d"} == {
+        (0, "a"): (3, "D"), (0, "b"): (4, "C"), (0, "c"): (-1, "P"),
+        (1, "a"): (3, "D"), (1, "b"): (4, "D"), (1, "c"): (5, "C"),
+        (2, "a"): (3, "D"), (2, "b"): (4, "D"), (2, "c"): (5, "D"),
+    }
+    assert {v for k, v in snaps.items() if k[1] == "d"} == {(9, "D")}
+    assert rows_of(G.reached_counts_by_round(lines)) == [(0, 3), (1, 4), (2, 4)]
+
+
 def test_early_stop_leaves_frontier_open(spark):
     nodes = G.current_nodes(line_table(spark, GRAPH))
     stopped = OG.hop_distances(nodes, max_rounds=1)
