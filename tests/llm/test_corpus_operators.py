@@ -143,7 +143,9 @@ def test_token_counts_and_packing_keep_every_id(docs, nothing):
         assert r["offset"] == ends[r["sequence_id"]]
         ends[r["sequence_id"]] += r["length"]
     assert max(ends.values()) <= 256 and len(ends) <= 1.1 * sum(ends.values()) / 256 + 1
-    assert packing.training_sequences(pieces, packed).count() == len(ends)
+    whole_ids = [i for ids in whole.values() for i in ids]
+    sequences = [np.frombuffer(r["ids"], "<u4").tolist() for r in packing.training_sequences(docs, path, 256).collect()]
+    assert len(sequences) == len(ends) and sorted(i for s in sequences for i in s) == sorted(whole_ids)
     assert packing.pack_documents(nothing, path).count() == 0
 
 
