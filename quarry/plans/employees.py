@@ -14,6 +14,8 @@ Functions named ``*_job`` take ``(spark, data_dir)`` and read the tables
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ from quarry.operators.joins import (
     shuffled_again,
     tagged_union,
 )
+from quarry.session import checkpoint_root
+from quarry.sinks.history import extend_history
 from quarry.sources import employees as E
 from quarry.sources.lines import read_table
 from quarry.sources.regions import region_lookup
@@ -47,6 +51,15 @@ def latest_person_records(person_lines: DataFrame) -> DataFrame:
     return latest_per_key(E.person_records(person_lines), ["guid"], "line_id").select("guid", "line_id", *E.PERSON_FIELDS)
 
 
+def person_record_history(person_lines: DataFrame, path: str) -> DataFrame:
+    """Every version of each personal record, with the lines it was valid for, in a history table that later lines extend.
+
+    ``from_line_id`` is a version's first line, ``to_line_id`` the next version's
+    (null for the current one). Files must be added in the order of their lines.
+    """
+    return extend_history(E.person_records(person_lines), path, "guid", "line_id", E.PERSON_FIELDS)
+
+
 def latest_employment_records(employment_lines: DataFrame) -> DataFrame:
     """Current employment record per guid, with the ``line_id`` it came from."""
     return latest_per_key(E.employment_records(employment_lines), ["guid"], "line_id").select(
@@ -192,3 +205,8 @@ def employee_counts_by_region_name_job(spark: SparkSession, data_dir: str) -> Da
 
 def employee_region_mismatches_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return employee_region_mismatches(_persons(spark, data_dir), _jobs(spark, data_dir), read_table(spark, data_dir, "region_names"))
+
+
+def person_record_history_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Add all personal lines to the history at ``path``, a new one by default."""
+    return person_record_history(_persons(spark, data_dir), path or f"{checkpoint_root(spark)}/person-history-{uuid.uuid4().hex}")

@@ -37,6 +37,13 @@ EMPLOYMENT_RECORDS_SQL = f"WITH {_JOB} SELECT line_id, guid, {_E} FROM job"
 
 LATEST_PERSON_RECORDS_SQL = f"WITH {_PERSON}, {_latest('person')} SELECT guid, line_id, {_P} FROM person_cur"
 
+PERSON_RECORD_HISTORY_SQL = f"""WITH {_PERSON},
+marked AS (
+  SELECT *, row({_P}) IS DISTINCT FROM lag(row({_P})) OVER w OR row_number() OVER w = 1 AS opens
+  FROM person WINDOW w AS (PARTITION BY guid ORDER BY line_id))
+SELECT guid, CAST(row_number() OVER w AS INTEGER) AS version, line_id AS from_line_id, lead(line_id) OVER w AS to_line_id, {_P}
+FROM marked WHERE opens WINDOW w AS (PARTITION BY guid ORDER BY line_id)"""
+
 LATEST_EMPLOYMENT_RECORDS_SQL = f"WITH {_JOB}, {_latest('job')} SELECT guid, line_id, {_E} FROM job_cur"
 
 ENRICH_EMPLOYMENT_SQL = f"""WITH {_PERSON}, {_JOB}, {_latest('person')}

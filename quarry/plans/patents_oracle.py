@@ -157,3 +157,30 @@ years AS (SELECT patent, arg_max(gyear, line_id) AS gyear FROM py WHERE patent I
 SELECT a.gyear AS citing_gyear, b.gyear AS cited_gyear, count(*) AS citation_count
 FROM np JOIN years a ON a.patent = np.citing JOIN years b ON b.patent = np.cited
 GROUP BY 1, 2"""
+
+_LINKS = f"""
+link AS (SELECT DISTINCT citing, cited FROM np WHERE citing IS NOT NULL AND cited IS NOT NULL),
+size AS (SELECT cited, count(*) AS n FROM link GROUP BY cited)"""
+
+RELATED_PATENTS_SQL = f"""WITH {_PAIRS}, {_NUMERIC}, {_LINKS},
+shared AS (SELECT a.cited AS a, b.cited AS b, count(*) AS n FROM link a JOIN link b ON a.citing = b.citing AND a.cited <> b.cited GROUP BY 1, 2),
+near AS (SELECT a, b, shared.n AS shared_citing, shared.n / (x.n + y.n - shared.n) AS similarity
+  FROM shared JOIN size x ON x.cited = a JOIN size y ON y.cited = b)
+SELECT a AS patent, CAST(row_number() OVER (PARTITION BY a ORDER BY similarity DESC, b) AS INTEGER) AS rank, b AS related_patent, shared_citing, similarity
+FROM near QUALIFY rank <= 10"""
+
+PATENT_CITATION_INDICATORS_SQL = f"""WITH {_FIELDS}, {_PAIRS}, {_NUMERIC},
+cur AS (
+  SELECT patent, arg_max(struct_pack(c := nclass, y := gyear), line_id) AS v
+  FROM (SELECT line_id, {_typed('patent')}, {_typed('nclass')}, {_typed('gyear')} FROM pf) WHERE patent IS NOT NULL GROUP BY 1),
+kept AS (SELECT citing, cited, a.v.c AS citing_class, b.v.c AS cited_class, a.v.y - b.v.y AS lag
+  FROM np JOIN cur a ON a.patent = citing JOIN cur b ON b.patent = cited),
+made AS (SELECT citing AS patent, count(*) AS n, avg(lag) AS lag FROM kept GROUP BY 1),
+received AS (SELECT cited AS patent, count(*) AS n, avg(lag) AS lag FROM kept GROUP BY 1),
+original AS (SELECT patent, 1 - sum(k * k) / (sum(k) * sum(k)) AS x
+  FROM (SELECT citing AS patent, CAST(count(*) AS DOUBLE) AS k FROM kept WHERE cited_class IS NOT NULL GROUP BY 1, cited_class) GROUP BY 1),
+general AS (SELECT patent, 1 - sum(k * k) / (sum(k) * sum(k)) AS x
+  FROM (SELECT cited AS patent, CAST(count(*) AS DOUBLE) AS k FROM kept WHERE citing_class IS NOT NULL GROUP BY 1, citing_class) GROUP BY 1)
+SELECT patent, coalesce(made.n, 0) AS citations_made, coalesce(received.n, 0) AS citations_received, original.x AS originality, general.x AS generality,
+  made.lag AS mean_backward_lag, received.lag AS mean_forward_lag
+FROM cur LEFT JOIN made USING (patent) LEFT JOIN received USING (patent) LEFT JOIN original USING (patent) LEFT JOIN general USING (patent)"""

@@ -131,10 +131,14 @@ def state_sighting_counts(reports: DataFrame) -> DataFrame:
     return count_by(_valid_codes(reports, upper=False), ["region_code"], "sighting_count")
 
 
+def named_regions(reports: DataFrame, region_lines: DataFrame) -> DataFrame:
+    """Valid reports with a region code in their location, and the code's ``region_name`` (``OTHER`` if unknown)."""
+    return _region_names(_valid_codes(reports, upper=True), region_lines)
+
+
 def region_name_sighting_counts(reports: DataFrame, region_lines: DataFrame) -> DataFrame:
     """Valid reports per region name, unknown codes under ``OTHER``."""
-    named = _region_names(_valid_codes(reports, upper=True), region_lines)
-    return count_by(named, ["region_name"], "sighting_count")
+    return count_by(named_regions(reports, region_lines), ["region_name"], "sighting_count")
 
 
 def unmatched_region_codes(reports: DataFrame, region_lines: DataFrame) -> DataFrame:
@@ -216,9 +220,9 @@ def approx_duration_percentiles_by_shape(reports: DataFrame, accuracy: int = 10_
     )
 
 
-def _report_date(text):
+def full_date(text):
     """An eight-digit ``yyyyMMdd`` date; partial or impossible dates are null."""
-    return F.when(text.rlike("^[0-9]{8}$"), F.to_date(F.try_to_timestamp(text, F.lit("yyyyMMdd"))))
+    return F.when(text.rlike("^(?!0000)[0-9]{8}$"), F.to_date(F.try_to_timestamp(text, F.lit("yyyyMMdd"))))
 
 
 def sighting_report_lag_stats(reports: DataFrame) -> DataFrame:
@@ -231,7 +235,7 @@ def sighting_report_lag_stats(reports: DataFrame) -> DataFrame:
     counts has to cover.
     """
     df = trimmed_nonempty(S.with_fields(valid_reports(reports)), "shape").withColumn("shape", F.lower("shape"))
-    lag = F.datediff(_report_date(java_trim(F.col("reported_at"))), _report_date(java_trim(F.col("sighted_at"))))
+    lag = F.datediff(full_date(java_trim(F.col("reported_at"))), full_date(java_trim(F.col("sighted_at"))))
     df = df.select("shape", lag.alias("lag_days")).where(F.col("lag_days").isNotNull())
     return df.groupBy("shape").agg(
         F.min("lag_days").alias("min_lag_days"),

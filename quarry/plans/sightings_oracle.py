@@ -167,7 +167,7 @@ SELECT CAST(s.received_at AS DATE) AS received_date, count(*) AS total_lines,
   count(*) FILTER (WHERE n > 6) AS too_many_tabs
 FROM r JOIN sighting_reports s USING (line_id) GROUP BY 1"""
 
-_DATE = "CASE WHEN regexp_full_match({x}, '[0-9]{{8}}') THEN CAST(try_strptime({x}, '%Y%m%d') AS DATE) END"
+_DATE = "CASE WHEN regexp_full_match({x}, '[0-9]{{8}}') AND NOT starts_with({x}, '0000') THEN CAST(try_strptime({x}, '%Y%m%d') AS DATE) END"
 
 SIGHTING_REPORT_LAG_STATS_SQL = f"""WITH {_SPLIT},
 f AS (
@@ -177,3 +177,23 @@ f AS (
 SELECT shape, min(lag_days) AS min_lag_days, max(lag_days) AS max_lag_days,
   CAST(sum(lag_days) AS DOUBLE) / count(*) AS mean_lag_days, count(*) AS report_count
 FROM f WHERE shape <> '' AND lag_days IS NOT NULL GROUP BY shape"""
+
+SIGHTING_MONTHLY_TRENDS_SQL = f"""WITH {_SPLIT}, {_LOOKUP},
+c AS (
+  SELECT upper(regexp_extract({_jtrim('p[3]')}, '{_CODE}', 1)) AS region_code, date_trunc('month', {_DATE.format(x=_jtrim('p[1]'))}) AS month
+  FROM r WHERE n = 6),
+m AS (
+  SELECT coalesce(lk.region_name, 'OTHER') AS region_name, CAST(month AS DATE) AS month, count(*) AS k
+  FROM c LEFT JOIN lk USING (region_code) WHERE c.region_code <> '' AND month IS NOT NULL GROUP BY 1, 2),
+filled AS (
+  SELECT region_name, CAST(unnest(generate_series(CAST(min(month) AS TIMESTAMP), CAST(max(month) AS TIMESTAMP), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM m GROUP BY region_name)
+SELECT region_name, month, coalesce(k, 0) AS sighting_count,
+  CAST(coalesce(sum(k) OVER (PARTITION BY region_name ORDER BY month ROWS BETWEEN 11 PRECEDING AND CURRENT ROW), 0) AS BIGINT) AS twelve_month_count
+FROM filled LEFT JOIN m USING (region_name, month)"""
+
+COMPACT_INCREMENTAL_RESULTS_SQL = f"""WITH {_SPLIT}, {_VALID},
+sv AS (SELECT * FROM v WHERE shape <> '' AND duration <> ''),
+{_seconds('sv', 'duration', STRICT)}
+SELECT lower(shape) AS shape, {_STATS}, count(DISTINCT received_at) AS batch_count
+FROM s JOIN sighting_reports USING (line_id) GROUP BY 1"""

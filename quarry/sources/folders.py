@@ -27,3 +27,10 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller made itself in this run."""
     fs, place = _opened(spark, path)
     fs.delete(place, True)
+
+
+def finished_folders(spark: SparkSession, path: str, name: str) -> tuple[list[int], int]:
+    """The numbers of the folders ``<path>/<name>=<n>`` whose writes ended, rising, and the next free number."""
+    found = [folder.removeprefix(f"{name}=") for folder in subfolders(spark, path) if folder.startswith(f"{name}=")]
+    numbers = sorted(int(n) for n in found if n.isdigit())
+    return [n for n in numbers if exists(spark, f"{path}/{name}={n}/_SUCCESS")], max(numbers, default=0) + 1

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, data_dir, duckdb_rows, line_table, rows_of
+from quarry.plans import citation_network as N
 from quarry.plans import citations as C
 from quarry.plans import patents as P
 from quarry.plans import patents_oracle as O
@@ -116,6 +117,7 @@ ORACLE_CASES = {
         "partition_patents_by_country", "cluster_patents_by_country", "split_patent_columns"],
     C: ["citation_pairs", "invert_citations", "citation_lists_in_parts", "cited_patent_counts", "citing_patent_counts", "top_cited_patents",
         "citation_country_flows", "citation_year_flows", "unmatched_citations", "citation_hop_distances", "citations_made_vs_recorded"],
+    N: ["related_patents", "patent_citation_indicators"],
 }
 CASES = [(mod, name) for mod, names in ORACLE_CASES.items() for name in names]
 
