@@ -4,10 +4,11 @@ Node tables have the columns ``id, neighbours, distance, state``; state
 ``C`` marks the frontier, ``D`` a finished node and ``P`` a pending one.
 
 ``hop_distances`` expands only the frontier each round. The edges are written
-once, bucketed on their source and a slice of their target, and the seen
-nodes bucketed on their id, both in the session's checkpoint folder. A round
-joins the last level to the edges and drops seen ids bucket by bucket, so it
-shuffles only the last level and the new candidates. The plan does not grow
+once, bucketed on their source, and the seen nodes bucketed on their id with a
+folder for each level, both in the session's checkpoint folder. A round joins
+the last level to the edges and drops seen ids bucket by bucket, so it shuffles
+only the last level and the new candidates. A node with very many edges has
+them in as many slices as they fill, each a bucket of its own. The plan does not grow
 from round to round, and a lost executor costs at most the current round. The
 Spark driver sees one number per round: how many nodes it found.
 """
@@ -24,7 +25,7 @@ from quarry.session import checkpoint_root
 from quarry.sources.adjacency import DONE, FRONTIER, PENDING, UNREACHED
 from quarry.sources.folders import remove_own_folder
 
-TARGET_SLICES = 8
+SLICE_EDGES = 50_000  # edges of one node that a task expands
 
 
 def _no_ids():
@@ -98,11 +99,10 @@ def breadth_first(edges: DataFrame, seeds: DataFrame, frozen: DataFrame | None =
     still to expand. Repeated edges and cycles change nothing.
 
     Both tables have as many buckets as the session has shuffle partitions
-    (``spark.sql.shuffle.partitions``), whatever the input size. The edges of one
-    source are spread over ``TARGET_SLICES`` buckets and each frontier row is
-    repeated once per slice, so a node with very many edges is expanded by
-    several tasks. Every bucket of edges is one sorted file. The edge copy is
-    removed when the search ends.
+    (``spark.sql.shuffle.partitions``), whatever the input size. A node with over
+    ``SLICE_EDGES`` edges is expanded by a task for each slice of them, and its
+    frontier row is repeated as often. Every bucket of edges is one sorted file.
+    The edge copy is removed when the search ends.
     """
     spark = edges.sparkSession
     run = f"{checkpoint_root(spark)}/search-{uuid.uuid4().hex}"
@@ -111,29 +111,43 @@ def breadth_first(edges: DataFrame, seeds: DataFrame, frozen: DataFrame | None =
     edge_table, seen_table = f"search_edges_{tag}", f"search_seen_{tag}"
 
     def save_seen(df: DataFrame, mode: str) -> None:
-        df.write.mode(mode).format("parquet").bucketBy(partitions, "id").option("path", f"{run}/seen").saveAsTable(seen_table)
+        writer = df.write.mode(mode).format("parquet").partitionBy("level").bucketBy(partitions, "id")
+        writer.option("path", f"{run}/seen").saveAsTable(seen_table)
+
+    edges = materialize(edges.select("src", "dst"))
+    large = materialize(edges.groupBy(F.col("src").alias("id")).agg(F.ceil(F.count("*") / SLICE_EDGES).cast("int").alias("slices")).where("slices > 1"))
+    any_large = not large.isEmpty()
+
+    def with_slices(df: DataFrame, node: str, name: str) -> DataFrame:
+        if not any_large:
+            return df.withColumn(name, F.lit(1))
+        found = df.join(large.select(F.col("id").alias(node), F.col("slices").alias(name)), node, "left")
+        return found.withColumn(name, F.coalesce(name, F.lit(1)))
 
     start = seeds.select("id", "distance", F.lit(0).alias("level"))
     if frozen is not None:
         start = start.unionByName(frozen.select("id", "distance", F.lit(-1).alias("level")))
+    start = with_slices(start, "id", "slices").select("id", "distance", "slices", "level")
     step, open_ids = 0, None
     try:
-        sliced = edges.select("src", F.pmod(F.xxhash64("dst"), F.lit(TARGET_SLICES)).cast("int").alias("slice"), "dst")
+        sliced = with_slices(with_slices(edges, "src", "src_slices"), "dst", "slices").select(
+            "src", F.pmod(F.xxhash64("dst"), F.col("src_slices")).cast("int").alias("slice"), "dst", "slices"
+        )
         grouped = sliced.repartition(partitions, "src", "slice").write.format("parquet").bucketBy(partitions, "src", "slice")
         grouped.sortBy("src", "slice").option("path", f"{run}/edges").saveAsTable(edge_table)
         save_seen(start.repartition(partitions, "id"), "errorifexists")
         graph = spark.table(edge_table)
-        every_slice = F.explode(F.array(*[F.lit(i) for i in range(TARGET_SLICES)]))
+        slice_no = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)) if any_large else F.lit(0)
         while True:
             if max_rounds is not None and step >= max_rounds:
                 open_ids = step
                 break
             seen = spark.table(seen_table)
-            frontier = seen.where(F.col("level") == step).select(F.col("id").alias("src"), every_slice.alias("slice"), "distance")
+            frontier = seen.where(F.col("level") == step).select(F.col("id").alias("src"), slice_no.alias("slice"), "distance")
             candidates = (
                 frontier.join(graph, ["src", "slice"])
                 .groupBy(F.col("dst").alias("id"))
-                .agg(F.max(F.col("distance") + 1).alias("distance"))
+                .agg(F.max(F.col("distance") + 1).alias("distance"), F.max("slices").alias("slices"))
             )
             fresh = candidates.join(seen.select("id"), "id", "left_anti").withColumn("level", F.lit(step + 1))
             found = Observation(f"search_level_{tag}_{step + 1}")

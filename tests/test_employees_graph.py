@@ -115,6 +115,14 @@ def test_large_star_terminates(spark):
     assert len(got) == 201 and all(d == (1, "D") for k, d in got.items() if k != "1")
 
 
+def test_slices_of_large_nodes_change_nothing(spark, monkeypatch):
+    nodes = {i: [(i * k + 1) % 90 for k in range(i % 30)] for i in range(90)} | {7: list(range(60, 130))}
+    lines = line_table(spark, [f"{i}\t{','.join(map(str, listed))}" + "\t0\tC" * (i == 2) for i, listed in nodes.items()])
+    whole = distances(G.graph_hop_distances(lines))
+    monkeypatch.setattr(OG, "SLICE_EDGES", 6)
+    assert distances(G.graph_hop_distances(lines)) == whole and max(d for d, _ in whole.values()) > 1
+
+
 def test_missing_rows_and_odd_lines(spark):
     # 'a' lists 'b', which has no row; self-loops, repeats, blank entries and an id-only row change nothing.
     lines = line_table(spark, ["a\tb,,b,a\t0\tC", "c", "", "d\t\t\t"])
