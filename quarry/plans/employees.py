@@ -15,12 +15,14 @@ Functions named ``*_job`` take ``(spark, data_dir)`` and read the tables
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import java_trim
 from quarry.operators.aggregates import latest_per_key
+from quarry.operators.graph import materialize
 from quarry.operators.joins import (
     enrich_many_to_one,
     join_counts,
@@ -80,6 +82,29 @@ def merge_employee_records(person_lines: DataFrame, employment_lines: DataFrame,
     return joined.select(*MERGED_COLUMNS)
 
 
+def anonymous_employee_records(person_lines: DataFrame, employment_lines: DataFrame, least: int = 10) -> DataFrame:
+    """``gender, state, zip_code, occupation`` of merged records, with details hidden until ``least`` share the same three.
+
+    Each record shows as much as it can: all three; the first three characters
+    of the zip code; no zip code; no state either; none of them. A record is
+    published at the first of these levels where ``least`` records not published
+    before agree. Those that never do are left out.
+    """
+    merged = merge_employee_records(person_lines, employment_lines)
+    gender, state, zip_code = (F.nullif(java_trim(F.col(c)), F.lit("")) for c in ("gender", "state", "zip_code"))
+    full = F.when(F.length(zip_code) < 5, F.lpad(zip_code, 5, "0")).otherwise(zip_code)
+    rest = merged.select(gender.alias("gender"), F.upper(state).alias("state"), full.alias("zip_code"), "occupation")
+    published = []
+    for hidden in ({}, {"zip_code": F.left("zip_code", F.lit(3))}, {"zip_code": None}, {"state": None}, {"gender": None}):
+        shown = rest.withColumns({c: F.lit(None).cast("string") if value is None else value for c, value in hidden.items()})
+        shown = materialize(shown.withColumn("shown", F.to_json(F.struct("gender", "state", "zip_code"))))
+        enough = materialize(shown.groupBy("shown").agg(F.count("*").alias("n")).where(F.col("n") >= least))
+        published.append(shown.join(enough.select("shown"), "shown", "left_semi").drop("shown"))
+        # The zip code is cut for those that go on, too: later levels show less of it.
+        rest = shown.join(enough.select("shown"), "shown", "left_anti").drop("shown")
+    return reduce(DataFrame.unionByName, published)
+
+
 def employee_join_counts(person_lines: DataFrame, employment_lines: DataFrame) -> DataFrame:
     """One row: person lines kept, employment lines kept, guids present on both sides."""
     return join_counts(E.keyed_guids(person_lines), E.keyed_guids(employment_lines), "guid")
@@ -210,3 +235,7 @@ def employee_region_mismatches_job(spark: SparkSession, data_dir: str) -> DataFr
 def person_record_history_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Add all personal lines to the history at ``path``, a new one by default."""
     return person_record_history(_persons(spark, data_dir), path or f"{checkpoint_root(spark)}/person-history-{uuid.uuid4().hex}")
+
+
+def anonymous_employee_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anonymous_employee_records(_persons(spark, data_dir), _jobs(spark, data_dir))

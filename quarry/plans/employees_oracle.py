@@ -54,6 +54,18 @@ MERGE_EMPLOYEE_RECORDS_SQL = f"""WITH {_PERSON}, {_JOB}, {_latest('person')}, {_
 SELECT job_cur.guid, {', '.join('person_cur.' + f for f in PERSON_FIELDS)}, {', '.join('job_cur.' + f for f in EMPLOYMENT_FIELDS)}
 FROM job_cur JOIN person_cur ON person_cur.guid = job_cur.guid"""
 
+_HIDDEN = [("gender", "state", "zip_code"), ("gender", "state", "left(zip_code, 3)"), ("gender", "state", "NULL"), ("gender", "NULL", "NULL"), ("NULL", "NULL", "NULL")]
+_LEVELS = ",".join(f"""
+l{i} AS (SELECT id, occupation, gender, state, zip_code, {g} AS g, {s} AS s, {z} AS z, count(*) OVER (PARTITION BY {g}, {s}, {z}) AS n
+  FROM {f'l{i - 1} WHERE n < 10' if i else 'clean'})""" for i, (g, s, z) in enumerate(_HIDDEN))
+
+ANONYMOUS_EMPLOYEE_RECORDS_SQL = f"""WITH merged AS ({MERGE_EMPLOYEE_RECORDS_SQL}),
+clean AS (
+  SELECT guid AS id, occupation, nullif({_jtrim('gender')}, '') AS gender, upper(nullif({_jtrim('state')}, '')) AS state,
+    CASE WHEN length({_jtrim('zip_code')}) BETWEEN 1 AND 4 THEN lpad({_jtrim('zip_code')}, 5, '0') ELSE nullif({_jtrim('zip_code')}, '') END AS zip_code
+  FROM merged), {_LEVELS}
+{' UNION ALL '.join(f'SELECT g AS gender, s AS state, z AS zip_code, occupation FROM l{i} WHERE n >= 10' for i in range(5))}"""
+
 EMPLOYEE_JOIN_COUNTS_SQL = f"""WITH {_PERSON}, {_JOB}
 SELECT (SELECT count(*) FROM person) AS left_rows, (SELECT count(*) FROM job) AS right_rows,
   (SELECT count(*) FROM (SELECT DISTINCT guid FROM person) a JOIN (SELECT DISTINCT guid FROM job) b USING (guid)) AS joined_rows"""

@@ -1,6 +1,6 @@
 """Sightings over time, by the date of the sighting.
 
-The job takes ``(spark, data_dir)`` and reads the tables ``sighting_reports``
+Functions named ``*_job`` take ``(spark, data_dir)`` and read the tables ``sighting_reports``
 and ``region_names`` stored as parquet in that folder.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import java_trim
-from quarry.plans.sightings import full_date, named_regions
+from quarry.plans.sightings import full_date, named_regions, valid_region_codes
 from quarry.sources.lines import read_table
 
 
@@ -31,5 +31,32 @@ def sighting_monthly_trends(reports: DataFrame, region_lines: DataFrame) -> Data
     )
 
 
+def sighting_incidents(reports: DataFrame) -> DataFrame:
+    """Reports of one event together: those of one city whose dates follow each other without a gap of a whole day.
+
+    Returns ``region_code, city, first_date, last_date, report_count,
+    distinct_reports, first_line_id``. Reports of a day are folded first, so a
+    city with very many has one row a day when incidents are formed.
+    """
+    city = F.lower(java_trim(F.regexp_extract("location", "^[^,(]*", 0)))
+    placed = valid_region_codes(reports, upper=True).select("region_code", city.alias("city"), full_date(java_trim(F.col("sighted_at"))).alias("day"), "line", "line_id")
+    texts = placed.where((F.col("city") != "") & F.col("day").isNotNull()).groupBy("region_code", "city", "day", "line").agg(
+        F.count("*").alias("n"), F.min("line_id").alias("first")
+    )
+    # Equal lines tell of the same day, so the texts of an incident's days are its distinct reports.
+    days = texts.groupBy("region_code", "city", "day").agg(F.sum("n").alias("n"), F.count("*").alias("texts"), F.min("first").alias("first"))
+    in_order = Window.partitionBy("region_code", "city").orderBy("day")
+    opens = F.coalesce(F.datediff("day", F.lag("day").over(in_order)) > 1, F.lit(True))
+    numbered = days.withColumn("opens", opens.cast("int")).withColumn("incident", F.sum("opens").over(in_order))
+    return numbered.groupBy("region_code", "city", "incident").agg(
+        F.min("day").alias("first_date"), F.max("day").alias("last_date"), F.sum("n").alias("report_count"),
+        F.sum("texts").alias("distinct_reports"), F.min("first").alias("first_line_id"),
+    ).drop("incident")
+
+
+def sighting_incidents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sighting_incidents(read_table(spark, data_dir, "sighting_reports"))
+
+
 def sighting_monthly_trends_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sighting_monthly_trends(read_table(spark, data_dir, "sighting_reports"), read_table(spark, data_dir, "region_names"))

@@ -121,19 +121,19 @@ def state_name_duration_stats_observed(reports: DataFrame, region_lines: DataFra
     return _stats(_region_names(df, region_lines), ["region_name"]), obs
 
 
-def _valid_codes(reports: DataFrame, upper: bool) -> DataFrame:
+def valid_region_codes(reports: DataFrame, upper: bool) -> DataFrame:
     df = trimmed_nonempty(S.with_fields(valid_reports(reports)), "location")
     return S.with_region_code(df, "location", upper=upper)
 
 
 def state_sighting_counts(reports: DataFrame) -> DataFrame:
     """Valid reports per region code as written (case kept)."""
-    return count_by(_valid_codes(reports, upper=False), ["region_code"], "sighting_count")
+    return count_by(valid_region_codes(reports, upper=False), ["region_code"], "sighting_count")
 
 
 def named_regions(reports: DataFrame, region_lines: DataFrame) -> DataFrame:
     """Valid reports with a region code in their location, and the code's ``region_name`` (``OTHER`` if unknown)."""
-    return _region_names(_valid_codes(reports, upper=True), region_lines)
+    return _region_names(valid_region_codes(reports, upper=True), region_lines)
 
 
 def region_name_sighting_counts(reports: DataFrame, region_lines: DataFrame) -> DataFrame:
@@ -143,14 +143,18 @@ def region_name_sighting_counts(reports: DataFrame, region_lines: DataFrame) ->
 
 def unmatched_region_codes(reports: DataFrame, region_lines: DataFrame) -> DataFrame:
     """Upper-cased codes from valid locations that the lookup lacks, with their report counts."""
-    codes = count_by(_valid_codes(reports, upper=True), ["region_code"], "sighting_count")
+    codes = count_by(valid_region_codes(reports, upper=True), ["region_code"], "sighting_count")
     return codes.join(F.broadcast(code_lookup(region_lines).select("region_code")), "region_code", "left_anti")
 
 
+def valid_shapes(reports: DataFrame) -> DataFrame:
+    """Valid reports with a trimmed, lower-cased shape."""
+    return trimmed_nonempty(S.with_fields(valid_reports(reports)), "shape").withColumn("shape", F.lower("shape"))
+
+
 def shape_sighting_counts(reports: DataFrame) -> DataFrame:
     """Valid reports per trimmed, lower-cased shape, whatever their duration."""
-    df = trimmed_nonempty(S.with_fields(valid_reports(reports)), "shape").withColumn("shape", F.lower("shape"))
-    return count_by(df, ["shape"], "sighting_count")
+    return count_by(valid_shapes(reports), ["shape"], "sighting_count")
 
 
 def shape_region_duration_stats(reports: DataFrame) -> DataFrame:
@@ -186,7 +190,7 @@ def sighting_duration_seconds(reports: DataFrame, rule: str = "strict") -> DataF
 
 def sighting_region_codes(reports: DataFrame) -> DataFrame:
     """Per valid line with a code: ``line_id``, trimmed location, code as written."""
-    return _valid_codes(reports, upper=False).select("line_id", "location", "region_code")
+    return valid_region_codes(reports, upper=False).select("line_id", "location", "region_code")
 
 
 def unparsed_durations(reports: DataFrame) -> DataFrame:

@@ -197,3 +197,32 @@ sv AS (SELECT * FROM v WHERE shape <> '' AND duration <> ''),
 {_seconds('sv', 'duration', STRICT)}
 SELECT lower(shape) AS shape, {_STATS}, count(DISTINCT received_at) AS batch_count
 FROM s JOIN sighting_reports USING (line_id) GROUP BY 1"""
+
+SIGHTING_INCIDENTS_SQL = f"""WITH {_SPLIT},
+c AS (
+  SELECT line, line_id, upper(regexp_extract({_jtrim('p[3]')}, '{_CODE}', 1)) AS region_code, {_DATE.format(x=_jtrim('p[1]'))} AS day,
+    lower({_jtrim(f"regexp_extract({_jtrim('p[3]')}, '^[^,(]*')")}) AS city
+  FROM r WHERE n = 6),
+o AS (
+  SELECT *, CASE WHEN day - lag(day) OVER w <= 1 THEN 0 ELSE 1 END AS opens
+  FROM c WHERE region_code <> '' AND city <> '' AND day IS NOT NULL WINDOW w AS (PARTITION BY region_code, city ORDER BY day, line_id)),
+i AS (SELECT *, sum(opens) OVER (PARTITION BY region_code, city ORDER BY day, line_id) AS incident FROM o)
+SELECT region_code, city, min(day) AS first_date, max(day) AS last_date, count(*) AS report_count, count(DISTINCT line) AS distinct_reports,
+  min(line_id) AS first_line_id
+FROM i GROUP BY region_code, city, incident"""
+
+SHAPE_CHARACTERISTIC_WORDS_SQL = f"""WITH {_SPLIT},
+d AS (SELECT line_id, lower({_jtrim('p[4]')}) AS shape, p[6] AS description FROM r WHERE n = 6 AND {_jtrim('p[4]')} <> ''),
+w AS (SELECT DISTINCT line_id, shape, lower(unnest(regexp_extract_all(description, '\\p{{L}}+'))) AS word FROM d),
+a AS (SELECT shape, word, count(*) AS shape_lines, sum(count(*)) OVER (PARTITION BY word) AS all_lines FROM w GROUP BY shape, word),
+t AS (SELECT shape, count(*) AS s, sum(count(*)) OVER () AS n FROM d GROUP BY shape),
+g AS (
+  SELECT shape, word, shape_lines, CAST(all_lines AS BIGINT) AS all_lines,
+    unnest([[shape_lines, s, all_lines], [s - shape_lines, s, n - all_lines], [all_lines - shape_lines, n - s, all_lines],
+            [n - s - all_lines + shape_lines, n - s, n - all_lines]]::DOUBLE[][]) AS o, CAST(n AS DOUBLE) AS n
+  FROM a JOIN t USING (shape) WHERE shape_lines * n > s * all_lines),
+scored AS (
+  SELECT shape, word, shape_lines, all_lines, sum(CASE WHEN o[1] > 0 THEN 2 * o[1] * ln(o[1] * n / (o[2] * o[3])) ELSE 0 END) AS score
+  FROM g GROUP BY shape, word, shape_lines, all_lines)
+SELECT shape, CAST(row_number() OVER (PARTITION BY shape ORDER BY round(score, 9) DESC, word) AS INTEGER) AS rank, word, shape_lines, all_lines, score
+FROM scored QUALIFY rank <= 20"""

@@ -8,7 +8,7 @@ import pytest
 from helpers import assert_same_rows, data_dir, duckdb_rows, line_table, rows_of
 from pyspark.sql import functions as F
 
-from quarry.plans import employees, employees_oracle, sighting_batches, sighting_trends, sightings_oracle
+from quarry.plans import employees, employees_oracle, sighting_batches, sighting_trends, sighting_words, sightings_oracle
 from quarry.sources.employees import PERSON_FIELDS
 from quarry.sources.lines import read_table
 
@@ -92,6 +92,9 @@ CASES = [
     (employees.person_record_history_job, employees_oracle.PERSON_RECORD_HISTORY_SQL),
     (sighting_batches.compact_incremental_results_job, sightings_oracle.COMPACT_INCREMENTAL_RESULTS_SQL),
     (sighting_trends.sighting_monthly_trends_job, sightings_oracle.SIGHTING_MONTHLY_TRENDS_SQL),
+    (sighting_trends.sighting_incidents_job, sightings_oracle.SIGHTING_INCIDENTS_SQL),
+    (sighting_words.shape_characteristic_words_job, sightings_oracle.SHAPE_CHARACTERISTIC_WORDS_SQL),
+    (employees.anonymous_employee_records_job, employees_oracle.ANONYMOUS_EMPLOYEE_RECORDS_SQL),
 ]
 
 
