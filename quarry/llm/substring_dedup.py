@@ -24,16 +24,38 @@ GEAR = np.random.default_rng(20).integers(0, 1 << 32, 256, np.uint32)
 ROLL = 16  # bytes that decide about a cut
 NEIGHBOURS = 2  # a chunk ends at the blank whose hash is lowest among so many on either side
 BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+LONG_RUN = 64  # bytes without a blank beyond which characters stand for words
 
 
-def chunk_ends(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the chunks of texts end in their joined bytes, and how many each text has."""
+def rolled(text: np.ndarray) -> np.ndarray:
+    """A hash of the last ``ROLL`` bytes up to each byte."""
     gear = GEAR[text]
     for step in (1, 2, 4, 8):  # gear[i] sums the last 2 * step bytes, each shifted by its age
         older = gear[:-step] << np.uint32(step)
         gear[step:] += older
+    return gear
+
+
+def inner_starts(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where words are taken to begin in long runs without blanks: at about every fourth character.
+
+    Many scripts set no blanks between words. The bytes before a character
+    decide, so a passage has its words in the same places in every text.
+    """
+    breaks = np.union1d(np.flatnonzero(BLANK[text]), np.append(0, ends))
+    found = [np.zeros(0, np.int64)]
+    for i in np.flatnonzero(np.diff(breaks) > LONG_RUN).tolist():
+        run = text[breaks[i]:breaks[i + 1]]
+        at = np.flatnonzero(rolled(run)[:-1] >> np.uint32(14) & np.uint32(3) == 0) + 1
+        found.append(breaks[i] + at[(at > ROLL) & (run[at] & 0xC0 != 0x80)])
+    return np.concatenate(found)
+
+
+def chunk_ends(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the chunks of texts end in their joined bytes, and how many each text has."""
+    gear = rolled(text)
     starts = np.append(0, ends[:-1])
-    blanks = np.flatnonzero(BLANK[text])
+    blanks = np.union1d(np.flatnonzero(BLANK[text]), inner_starts(text, ends) - 1)
     of = np.searchsorted(ends, blanks, "right")
     known = blanks - starts[of] >= ROLL  # the hash has seen this text only
     blanks, of = blanks[known], of[known]
@@ -58,6 +80,7 @@ def stretches(text: np.ndarray, ends: np.ndarray, cuts: np.ndarray, n: np.ndarra
     begins[1:] &= blank[:-1]
     starts = np.append(0, ends[:-1])
     begins[starts[ends > starts]] = ~blank[starts[ends > starts]]
+    begins[inner_starts(text, ends)] = True
     upto = np.searchsorted(np.flatnonzero(begins), cuts)  # words up to the end of each chunk
     before = np.append(0, upto[:-1])
     of = np.repeat(np.arange(len(n)), n)
@@ -123,7 +146,8 @@ def without_shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Data
     ends exclusive). The document with the smallest id keeps a passage. A null
     or empty text comes back empty; rows with one id are one document's.
     Passages of ``min_words`` words and more count; up to a chunk at either end
-    of a passage may stay.
+    of a passage may stay. Where over 64 bytes follow each other without a blank,
+    as in Chinese or Thai, four characters count as a word on average.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -165,6 +165,16 @@ def test_repeated_words_count_as_a_passage(spark):
     assert found[1]["n_removed"] == 0 and found[2]["text"].startswith("then came") and len(found[2]["text"]) < 60
 
 
+def test_passages_without_blanks_go_too(spark):
+    rng = random.Random(6)
+    write = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(n))
+    passage = write(600)
+    texts = [write(300) + passage + write(200), write(77) + passage + write(301), write(900), passage]
+    found = by_id(substring_dedup.without_shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")))
+    assert [found[0]["n_removed"], found[2]["n_removed"]] == [0, 0]
+    assert all(500 < found[i]["n_removed"] <= 600 for i in (1, 3)) and found[1]["text"].startswith(texts[1][:77])
+
+
 def test_phrases_from_many_documents_are_no_passage(spark):
     rng = random.Random(5)
     text = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(150)]
