@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.storage import stored
 from quarry.llm.tokens import by_bytes
 
 MIN_WORDS = 25
@@ -126,7 +127,8 @@ def repeated_stretches(docs: DataFrame, min_words: int) -> DataFrame:
     """Stretches that a document with a smaller id has too: ``doc_id`` and the sorted numbers ``repeats``."""
     found = stretch_digests(docs, min_words)
     owners = found.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-    shared = owners.where("owner < last").select("digest", "owner")
+    # A written table comes to the join by a shuffle of its own, so the rows of a passage that very many texts hold can be split.
+    shared = stored(owners.where("owner < last").select("digest", "owner"))
     later = found.join(shared, "digest").where("doc_id > owner")
     return later.groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("repeats"))
 
