@@ -43,7 +43,9 @@ def inner_starts(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
     Many scripts set no blanks between words. The bytes before a character
     decide, so a passage has its words in the same places in every text.
     """
-    breaks = np.union1d(np.flatnonzero(BLANK[text]), np.append(0, ends))
+    edge = np.append(BLANK[text], True)
+    edge[np.append(0, ends)] = True
+    breaks = np.flatnonzero(edge)
     found = [np.zeros(0, np.int64)]
     for i in np.flatnonzero(np.diff(breaks) > LONG_RUN).tolist():
         run = text[breaks[i]:breaks[i + 1]]
@@ -56,7 +58,9 @@ def chunk_ends(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarr
     """Where the chunks of texts end in their joined bytes, and how many each text has."""
     gear = rolled(text)
     starts = np.append(0, ends[:-1])
-    blanks = np.union1d(np.flatnonzero(BLANK[text]), inner_starts(text, ends) - 1)
+    ending = BLANK[text]
+    ending[inner_starts(text, ends) - 1] = True
+    blanks = np.flatnonzero(ending)
     of = np.searchsorted(ends, blanks, "right")
     known = blanks - starts[of] >= ROLL  # the hash has seen this text only
     blanks, of = blanks[known], of[known]
