@@ -102,7 +102,7 @@ def breadth_first(edges: DataFrame, seeds: DataFrame, frozen: DataFrame | None =
     (``spark.sql.shuffle.partitions``), whatever the input size. A node with over
     ``SLICE_EDGES`` edges is expanded by a task for each slice of them, and its
     frontier row is repeated as often. Every bucket of edges is one sorted file.
-    The edge copy is removed when the search ends.
+    The copies of the edges are removed when the search ends.
     """
     spark = edges.sparkSession
     run = f"{checkpoint_root(spark)}/search-{uuid.uuid4().hex}"
@@ -114,7 +114,9 @@ def breadth_first(edges: DataFrame, seeds: DataFrame, frozen: DataFrame | None =
         writer = df.write.mode(mode).format("parquet").partitionBy("level").bucketBy(partitions, "id")
         writer.option("path", f"{run}/seen").saveAsTable(seen_table)
 
-    edges = materialize(edges.select("src", "dst"))
+    edges = edges.select("src", "dst")
+    edges.write.parquet(f"{run}/listed")
+    edges = spark.read.schema(edges.schema).parquet(f"{run}/listed")
     large = materialize(edges.groupBy(F.col("src").alias("id")).agg(F.ceil(F.count("*") / SLICE_EDGES).cast("int").alias("slices")).where("slices > 1"))
     any_large = not large.isEmpty()
 
@@ -159,6 +161,7 @@ def breadth_first(edges: DataFrame, seeds: DataFrame, frozen: DataFrame | None =
         spark.sql(f"DROP TABLE IF EXISTS {edge_table}")
         spark.sql(f"DROP TABLE IF EXISTS {seen_table}")
         remove_own_folder(spark, f"{run}/edges")
+        remove_own_folder(spark, f"{run}/listed")
     levels = spark.read.schema(start.schema).parquet(f"{run}/seen")
     reached = levels.select("id", "distance", F.greatest(F.col("level"), F.lit(0)).alias("hop_round"))
     if open_ids is not None:

@@ -20,7 +20,7 @@ from quarry.streaming import jobs as J
 
 
 def test_search_spreads_a_hot_node_and_removes_its_edge_copy(spark, monkeypatch):
-    edges = spark.range(1, 2001).select(F.lit("hub").alias("src"), F.col("id").cast("string").alias("dst"))
+    edges = spark.range(1, 200_001).select(F.lit("hub").alias("src"), F.col("id").cast("string").alias("dst"))
     seeds = spark.createDataFrame([("hub", 0)], "id string, distance int")
     files = []
 
@@ -32,8 +32,8 @@ def test_search_spreads_a_hot_node_and_removes_its_edge_copy(spark, monkeypatch)
     monkeypatch.setattr(OG, "remove_own_folder", remove)
     before = spark.conf.get("spark.sql.shuffle.partitions")
     reached, _ = OG.breadth_first(edges, seeds)
-    assert rows_of(reached.groupBy("distance").count()) == [(0, 1), (1, 2000)]
-    assert len(files) > 1 and max(f["count"] for f in files) < 2000
+    assert rows_of(reached.groupBy("distance").count()) == [(0, 1), (1, 200_000)]
+    assert len(files) > 1 and max(f["count"] for f in files) < 200_000
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     left = [d for d in os.listdir(checkpoint_root(spark).removeprefix("file:")) if d.startswith("search-")]
     assert all(not os.path.exists(os.path.join(checkpoint_root(spark).removeprefix("file:"), d, "edges")) for d in left)
