@@ -12,7 +12,9 @@ the trees small without losing a link:
 
 A block is searched in parts of bounded size. Sets that already belong
 together aren't compared again, so a block of near copies costs about as much
-as a chain through it, not all its pairs.
+as a chain through it, not all its pairs. Passages shared by different texts can
+tie very many of them into one block; its sets are then compared only with those
+that share one of their own rarest shingles.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ from quarry.llm.tokens import by_bytes
 
 PART_SETS = 512
 LEADERS = 8
-ROUTE_BITS = 1 << 23
+FILTER_BITS = (16, 29)  # an id filter has 8 bits or more for each id, within these powers of two
 EXTRAS = (32, 3)  # of n shingles, n // extra are looked at beyond those that may all differ
 
 
@@ -43,18 +45,23 @@ def similar(shared: int, n: int, m: int) -> bool:
     return 9 * shared >= 4 * (n + m)
 
 
-def route_bit(doc_id: Column) -> Column:
-    return F.pmod(F.xxhash64(doc_id), F.lit(ROUTE_BITS))
+def route_bit(doc_id: Column, bits: int) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(bits))
 
 
 def id_filter(ids: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size that holds a bit for every ``doc_id``; other ids seldom meet a bit that is set."""
-    bit = route_bit(F.col("doc_id"))
-    words = ids.groupBy(F.floor(bit / 8).alias("byte")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1), (bit % 8).cast("int"))).alias("bits"))
-    found = words.toPandas()  # at most ROUTE_BITS / 8 rows
-    table = np.zeros(ROUTE_BITS // 8, np.uint8)
-    table[found["byte"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
-    return table
+    """A bitmap that holds a bit for every ``doc_id``; few other ids meet a bit that is set.
+
+    It grows with the ids up to 64 MB. Beyond, more ids pass that aren't in it, which only costs time.
+    """
+    low, high = FILTER_BITS
+    bits = 1 << min(max((8 * ids.count()).bit_length(), low), high)
+    bit = route_bit(F.col("doc_id"), bits)
+    words = ids.groupBy(F.floor(bit / 64).alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int"))).alias("bits"))
+    found = words.toPandas()  # at most 1 << (high - 6) rows
+    table = np.zeros(bits // 64, np.int64)
+    table[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    return table.astype("<i8").view(np.uint8)
 
 
 def _sets(docs: DataFrame, extra: int | None = None, only: np.ndarray | None = None) -> DataFrame:
@@ -86,7 +93,7 @@ def _sets(docs: DataFrame, extra: int | None = None, only: np.ndarray | None = N
     text = F.concat(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(" "))
     schema = "doc_id bigint, n_shingles bigint, set_hash bigint, shingles array<bigint>"
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"))
-    return (rows if only is None else rows.withColumn("bit", route_bit(F.col("doc_id")))).mapInArrow(sets, schema)
+    return (rows if only is None else rows.withColumn("bit", route_bit(F.col("doc_id"), 8 * len(only)))).mapInArrow(sets, schema)
 
 
 def hopeful_sets(lowest: DataFrame, sizes: DataFrame, extra: int) -> DataFrame:
@@ -188,14 +195,51 @@ def linked_sets(rows: DataFrame) -> DataFrame:
     return rows.groupBy("block", "task").applyInPandas(search, "a bigint, b bigint")
 
 
+def with_tasks(members: DataFrame) -> DataFrame:
+    """How to compare the sets of each ``place`` that don't all belong together yet.
+
+    Sets outside the largest ``known`` group ask, in chunks, against all sets, in
+    parts. ``copies`` is how often a set is sent.
+    """
+    groups = members.groupBy("block", "place", "known").count()
+    sizes = groups.groupBy("block", "place").agg(F.max(F.struct("count", "known")).alias("top"), F.sum("count").alias("sets"), F.count("*").alias("groups"))
+    chunks = F.ceil((F.col("sets") - F.col("top.count")) / PART_SETS).cast("int")
+    apart = stored(sizes.where("groups > 1").select("block", "place", F.col("top.known").alias("largest"), F.ceil(F.col("sets") / PART_SETS).cast("int").alias("parts"), chunks.alias("chunks")))
+    asking = F.col("known") != F.col("largest")
+    return members.join(apart, ["block", "place"]).withColumn("asking", asking).withColumn("copies", F.col("chunks") + F.when(asking, F.col("parts")).otherwise(0))
+
+
+def places_to_search(sets: DataFrame) -> DataFrame:
+    """Where sets of large blocks can still meet similar ones of another ``known`` group.
+
+    Similar sets share one of their rarest shingles, so it is enough to compare
+    the sets that hold the same one; shingles that the same sets hold are one
+    place. Where that would move more than comparing the whole block, as with few
+    sets of very many rare shingles, the block is the place.
+    """
+    ids = ["block", "doc_id", "known", "n_shingles"]
+    each = stored(sets.select(*ids, F.explode("prefix").alias("shingle")))
+    holders = each.groupBy("block", "shingle").agg(
+        F.bit_xor(F.xxhash64("doc_id")).alias("x"), F.bit_xor(F.xxhash64(F.lit("y"), "doc_id")).alias("y"),
+        F.min("known").alias("low"), F.max("known").alias("high"),
+    )
+    mixed = stored(holders.where("low <> high").select("block", "shingle", F.xxhash64("x", "y").alias("place")))
+    by_shingle = stored(with_tasks(stored(each.join(mixed, ["block", "shingle"]).select(*ids, "place").distinct())))
+    whole = stored(with_tasks(sets.select(*ids, F.col("block").alias("place"))))
+    moved = F.sum(F.col("n_shingles") * F.col("copies"))
+    costs = whole.groupBy("block").agg(moved.alias("whole")).join(by_shingle.groupBy("block").agg(moved.alias("split")), "block", "left")
+    cheaper = stored(costs.select("block", (F.coalesce("split", F.lit(0)) <= F.col("whole")).alias("by_shingle")))
+    return by_shingle.join(cheaper.where("by_shingle"), "block", "left_semi").unionByName(whole.join(cheaper.where("not by_shingle"), "block", "left_semi"))
+
+
 def link_blocks(sets: DataFrame) -> DataFrame:
     """Links ``a, b`` that connect all similar sets of each block.
 
     A block of up to ``PART_SETS`` is one task. A larger one is searched part by
-    part, each part with the block's first sets. If groups are left apart,
-    those outside the largest are then compared with every part.
+    part, each part with the block's first sets, which ties most near copies
+    together. Then sets of different groups are compared where they can be similar.
     """
-    sizes = sets.groupBy("block").agg(F.ceil(F.count("*") / PART_SETS).cast("int").alias("parts"), F.min("doc_id").alias("first"))
+    sizes = sets.groupBy("block").agg(F.ceil(F.count("*") / PART_SETS).cast("int").alias("parts"))
     placed = sets.join(sizes, "block").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
     yes, no = F.lit(True), F.lit(False)
     # The first sets of a block by hash; at most LEADERS for each of the parts' slices is enough to tie parts together.
@@ -204,23 +248,25 @@ def link_blocks(sets: DataFrame) -> DataFrame:
     leaders = placed.join(lead, "doc_id").withColumn("task", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).where("task <> part")
     first = placed.withColumn("task", F.col("part")).unionByName(leaders)
     links = stored(linked_sets(first.withColumns({"asks": yes, "held": yes, "known": F.col("doc_id")})))
-    split = stored(placed.where("parts > 1"))
+    split = stored(placed.where("parts > 1").drop("parts", "part"))
     if split.isEmpty():
         return links
     groups = connected_components(links)
     known = stored(split.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("known", F.coalesce("component", "doc_id")).drop("component"))
-    by_group = known.groupBy("block", "known").count()
-    largest = by_group.groupBy("block").agg(F.max(F.struct("count", "known")).alias("top"), F.count("*").alias("groups")).where("groups > 1")
-    apart = known.join(largest.select("block", F.col("top.known").alias("largest")), "block")
-    asking = apart.where("known <> largest")
-    chunks = asking.groupBy("block").agg(F.ceil(F.count("*") / PART_SETS).cast("int").alias("chunks"))
-
-    def tasks(rows: DataFrame, part: object, chunk: object) -> DataFrame:
-        return rows.join(chunks, "block").withColumn("part", part).withColumn("chunk", chunk).withColumn("task", F.col("part") * F.col("chunks") + F.col("chunk"))
-
-    held = tasks(apart, F.col("part"), F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).withColumns({"asks": no, "held": yes})
-    asks = tasks(asking, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)), F.pmod(F.xxhash64(F.lit("ask"), "doc_id"), "chunks").cast("int"))
-    return links.unionByName(stored(linked_sets(held.unionByName(asks.withColumns({"asks": yes, "held": no})))))
+    places = stored(places_to_search(known))
+    one_task = (F.col("parts") == 1) & (F.col("chunks") == 1)
+
+    def tasks(rows: DataFrame, part: Column, chunk: Column, asks: Column, held: Column) -> DataFrame:
+        dealt = rows.withColumn("part", part).withColumn("chunk", chunk)
+        return dealt.select("doc_id", "place", (F.col("part") * F.col("chunks") + F.col("chunk")).alias("task"), asks.alias("asks"), held.alias("held"))
+
+    def every(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
+    held = tasks(places, F.pmod(F.xxhash64("doc_id"), "parts").cast("int"), every("chunks"), one_task & F.col("asking"), yes)
+    asks = tasks(places.where(F.col("asking") & ~one_task), every("parts"), F.pmod(F.xxhash64(F.lit("ask"), "doc_id"), "chunks").cast("int"), yes, no)
+    dealt = stored(held.unionByName(asks)).join(known.drop("block"), "doc_id").withColumnRenamed("place", "block")
+    return links.unionByName(stored(linked_sets(dealt)))
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:

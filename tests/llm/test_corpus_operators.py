@@ -54,22 +54,43 @@ def by_id(df):
     return {r["doc_id"]: r for r in df.collect()}
 
 
-def test_similar_documents_equal_all_pairs(docs, nothing):
+def linked_by_all_pairs(texts):
+    """Shingle count and smallest linked id of each text, by comparing all pairs."""
     sets = {}
-    for i, t in TEXTS.items():
+    for i, t in texts.items():
         w = WORD.findall(t.lower())
         sets[i] = {tuple(w[k : k + 5]) for k in range(len(w) - 4)} if len(w) >= 5 else {tuple(w)} - {()}
+    links = [(i, j) for i, a in sets.items() for j, b in sets.items() if a and b and 100 * len(a & b) >= 80 * len(a | b)]
     group = {i: i for i in sets}
-    for _ in sets:
-        for i, a in sets.items():
-            for j, b in sets.items():
-                if a and b and 100 * len(a & b) >= 80 * len(a | b):
-                    group[i] = group[j] = min(group[i], group[j])
+    while any(group[i] != group[j] for i, j in links):
+        for i, j in links:
+            group[i] = group[j] = min(group[i], group[j])
+    return {i: (len(sets[i]), group[i]) for i in sets}
+
+
+def test_similar_documents_equal_all_pairs(docs, nothing):
     found = by_id(ngram_join.similar_documents(docs))
-    assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == {i: (len(sets[i]), group[i]) for i in sets}
+    assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == linked_by_all_pairs(TEXTS)
     assert ngram_join.similar_documents(nothing).count() == 0
 
 
+def test_passages_shared_by_different_texts(spark, monkeypatch):
+    """Passages tie all texts into one block, far larger than a part; only a few texts are similar."""
+    monkeypatch.setattr(ngram_join, "PART_SETS", 8)
+    searched = []
+    monkeypatch.setattr(ngram_join, "linked_sets", lambda rows, search=ngram_join.linked_sets: searched.append(rows.count()) or search(rows))
+    rng = random.Random(8)
+    passages = [" ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=40)) for _ in range(60)]
+    texts = {}
+    for i in range(200):
+        texts[i] = " ".join(rng.sample(passages, 6))
+        if i % 9 == 8:
+            texts[i] = texts[i - 8].rsplit(" ", rng.randint(5, 50))[0] + " so it ends"
+    found = by_id(ngram_join.similar_documents(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")))
+    assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == linked_by_all_pairs(texts)
+    assert len(searched) == 2 and searched[1] < 200 * 200 / 8  # what comparing the whole block would send
+
+
 def test_shared_lines_keep_their_last_document(docs, nothing):
     holders = defaultdict(set)
     for i, t in TEXTS.items():
