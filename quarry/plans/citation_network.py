@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.disruption import disruption_scores
 from quarry.operators.graph import materialize
 from quarry.operators.influence import influence_scores
 from quarry.operators.similar_sets import most_similar
@@ -43,6 +44,15 @@ def related_patents(lines: DataFrame) -> DataFrame:
     )
 
 
+def patent_disruption_scores(lines: DataFrame) -> DataFrame:
+    """``patent, citing_only, citing_both, sources_only, disruption`` of every patent that cites others.
+
+    Near 1, later patents cite it without what it built on: it opened a direction.
+    Near -1 they cite both: it refined an old one. Numbers rise with the grant date.
+    """
+    return disruption_scores(C.numeric_citations(lines)).withColumnRenamed("id", "patent")
+
+
 def _spread(citations: DataFrame, patent: str, other_class: str, names: tuple[str, str, str]) -> DataFrame:
     """Per patent: its citations, 1 minus the sum of squared shares of the other ends' classes, and the mean lag.
 
@@ -93,5 +103,9 @@ def related_patents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return related_patents(read_table(spark, data_dir, "patent_citations"))
 
 
+def patent_disruption_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patent_disruption_scores(read_table(spark, data_dir, "patent_citations"))
+
+
 def patent_citation_indicators_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return patent_citation_indicators(read_table(spark, data_dir, "patent_citations"), read_table(spark, data_dir, "patent_records"))

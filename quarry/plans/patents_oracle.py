@@ -169,6 +169,15 @@ near AS (SELECT a, b, shared.n AS shared_citing, shared.n / (x.n + y.n - shared.
 SELECT a AS patent, CAST(row_number() OVER (PARTITION BY a ORDER BY similarity DESC, b) AS INTEGER) AS rank, b AS related_patent, shared_citing, similarity
 FROM near QUALIFY rank <= 10"""
 
+PATENT_DISRUPTION_SCORES_SQL = f"""WITH {_PAIRS}, {_NUMERIC}, {_LINKS},
+other AS (SELECT citing, cited FROM link WHERE citing <> cited),
+follower AS (SELECT cited AS patent, citing AS later, 1 AS direct, 0 AS sharing FROM other WHERE citing > cited
+  UNION ALL SELECT DISTINCT a.citing, b.citing, 0, 1 FROM other a JOIN other b ON a.cited = b.cited AND b.citing > a.citing),
+kind AS (SELECT patent, later, max(direct) AS direct, max(sharing) AS sharing FROM follower GROUP BY 1, 2),
+n AS (SELECT patent, count(*) FILTER (sharing = 0) AS x, count(*) FILTER (direct = 1 AND sharing = 1) AS y, count(*) FILTER (direct = 0) AS z FROM kind GROUP BY 1)
+SELECT patent, coalesce(x, 0) AS citing_only, coalesce(y, 0) AS citing_both, coalesce(z, 0) AS sources_only, (x - y) / (x + y + z) AS disruption
+FROM (SELECT DISTINCT citing AS patent FROM other) LEFT JOIN n USING (patent)"""
+
 PATENT_CITATION_INDICATORS_SQL = f"""WITH {_FIELDS}, {_PAIRS}, {_NUMERIC},
 cur AS (
   SELECT patent, arg_max(struct_pack(c := nclass, y := gyear), line_id) AS v

@@ -1,4 +1,4 @@
-"""Influence scores and related patents against plain restatements."""
+"""Influence, disruption and related patents against plain restatements."""
 
 import random
 from collections import defaultdict
@@ -71,10 +71,27 @@ def test_small_networks(spark, name):
     assert related == plain_relatives(pairs)
 
 
+@pytest.mark.parametrize("name", INPUTS)
+def test_disruption_of_small_networks(spark, name):
+    sources = defaultdict(set)
+    for a, b in kept_pairs(INPUTS[name]):
+        if a != b:
+            sources[a].add(b)
+    expected = {}
+    for p, mine in sources.items():
+        later = [(p in theirs, bool(mine & theirs)) for q, theirs in sources.items() if q > p]
+        only, both, rest = (later.count(kind) for kind in [(True, False), (True, True), (False, True)])
+        expected[p] = (only, both, rest, pytest.approx((only - both) / (only + both + rest)) if only + both + rest else None)
+    found = citation_network.patent_disruption_scores(line_table(spark, INPUTS[name])).collect()
+    assert len(found) == len(expected)
+    assert {r["patent"]: tuple(r)[1:] for r in found} == expected
+
+
 def test_no_citations(spark):
     nothing = line_table(spark, [HEADER])
     assert citation_network.patent_influence_scores(nothing).count() == 0
     assert citation_network.related_patents(nothing).count() == 0
+    assert citation_network.patent_disruption_scores(nothing).count() == 0
 
 
 def test_a_patent_that_cites_thousands_is_paired_in_slices(spark):

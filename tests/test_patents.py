@@ -117,7 +117,7 @@ ORACLE_CASES = {
         "partition_patents_by_country", "cluster_patents_by_country", "split_patent_columns"],
     C: ["citation_pairs", "invert_citations", "citation_lists_in_parts", "cited_patent_counts", "citing_patent_counts", "top_cited_patents",
         "citation_country_flows", "citation_year_flows", "unmatched_citations", "citation_hop_distances", "citations_made_vs_recorded"],
-    N: ["related_patents", "patent_citation_indicators"],
+    N: ["related_patents", "patent_disruption_scores", "patent_citation_indicators"],
 }
 CASES = [(mod, name) for mod, names in ORACLE_CASES.items() for name in names]
 
