@@ -19,6 +19,9 @@ from quarry.llm.storage import stored
 MAX_TRAINING_ROWS = 50_000
 MAX_TERMS = 1024
 MIN_DOCS = 5
+FREQUENT_TERMS = 512
+PAIR_DOCS = 20
+PAIR_GAP = 8
 THRESHOLD = 0.7
 
 
@@ -87,6 +90,37 @@ class FactorizationMachine:
         return m
 
 
+def label_gap(docs: np.ndarray, toxic_docs: np.ndarray, n: int, n_toxic: float) -> np.ndarray:
+    """How far the shares of toxic and other texts lie apart, over the standard error."""
+    share, other = docs / n, n - n_toxic
+    error = np.sqrt(share * (1 - share) * (1 / n_toxic + 1 / other))
+    return np.abs(toxic_docs / n_toxic - (docs - toxic_docs) / other) / np.maximum(error, 1e-12)
+
+
+def terms_telling_in_pairs(texts: TermRows, labels: np.ndarray, n_terms: int) -> np.ndarray:
+    """The terms that tell the labels apart beside another term, and better than either does alone."""
+    n_toxic = labels.sum()
+    if not 0 < n_toxic < len(labels):
+        return np.zeros(0, np.int64)
+    docs, toxic_docs = np.zeros((2, n_terms, n_terms))
+    for start in range(0, texts.n_rows, 4096):
+        a, b = np.searchsorted(texts.row, [start, start + 4096])
+        held = np.zeros((min(4096, texts.n_rows - start), n_terms), np.float32)
+        held[texts.row[a:b] - start, texts.terms[a:b]] = 1
+        docs += held.T @ held
+        toxic = held[labels[start : start + 4096] == 1]
+        toxic_docs += toxic.T @ toxic
+    gap = label_gap(docs, toxic_docs, len(labels), n_toxic)
+    alone = np.diag(gap)
+    better = (docs >= PAIR_DOCS) & (gap >= PAIR_GAP) & (gap > np.maximum(alone[:, None], alone))
+    return np.flatnonzero(better.any(1))
+
+
+def frequent_terms(sample: DataFrame) -> list[int]:
+    counts = sample.select(F.explode("terms").alias("term")).groupBy("term").count().where(F.col("count") >= PAIR_DOCS)
+    return [r["term"] for r in counts.orderBy(F.desc("count"), "term").limit(FREQUENT_TERMS).collect()]
+
+
 def telling_terms(sample: DataFrame) -> list[int]:
     """The terms whose share differs most between the labels, at most ``MAX_TERMS``.
 
@@ -105,20 +139,31 @@ def telling_terms(sample: DataFrame) -> list[int]:
     return [r["term"] for r in best.orderBy(F.desc("gap"), "term").limit(MAX_TERMS).collect()]
 
 
+def known_terms(chosen: list[int]) -> Column:
+    return F.array(*map(F.lit, chosen)) if chosen else F.array().cast("array<bigint>")
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[list[int], FactorizationMachine]:
     """Learn from the texts of ``docs`` that ``labels`` (``doc_id, toxic``) marks.
 
     Over ``MAX_TRAINING_ROWS`` labels, a fixed random part of them is used. Rows
-    without a label are left out; without any, every text scores 0.5.
+    without a label are left out; without any, every text scores 0.5. The machine
+    knows the terms that tell the labels apart, alone or beside another of the
+    ``FREQUENT_TERMS`` most frequent.
     """
     chosen_labels = labels.where("toxic is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING_ROWS)
     marked = docs.select("doc_id", "text").join(F.broadcast(chosen_labels), "doc_id")
     sample = stored(marked.select(F.col("toxic").cast("double").alias("toxic"), terms(F.col("text")).alias("terms")))
-    chosen = telling_terms(sample)
-    known = F.array(*map(F.lit, chosen)) if chosen else F.array().cast("array<bigint>")
-    train = sample.select("toxic", F.array_intersect("terms", known).alias("terms")).toPandas()
-    texts = TermRows.of(train["terms"], {t: i for i, t in enumerate(chosen)})
-    return chosen, FactorizationMachine.fit(texts, train["toxic"].to_numpy(np.float64), len(chosen))
+
+    def training_rows(wanted: list[int]) -> tuple[TermRows, np.ndarray]:
+        train = sample.select("toxic", F.array_intersect("terms", known_terms(wanted)).alias("terms")).toPandas()
+        return TermRows.of(train["terms"], {t: i for i, t in enumerate(wanted)}), train["toxic"].to_numpy(np.float64)
+
+    frequent = frequent_terms(sample)
+    paired = [frequent[i] for i in terms_telling_in_pairs(*training_rows(frequent), len(frequent))]
+    chosen = list(dict.fromkeys(telling_terms(sample) + paired))
+    texts, toxic = training_rows(chosen)
+    return chosen, FactorizationMachine.fit(texts, toxic, len(chosen))
 
 
 def score_toxicity(docs: DataFrame, chosen: list[int], machine: FactorizationMachine) -> DataFrame:
@@ -129,8 +174,7 @@ def score_toxicity(docs: DataFrame, chosen: list[int], machine: FactorizationMac
     def score(found: pd.Series) -> pd.Series:
         return pd.Series(machine.score(TermRows.of(found, index)))
 
-    known = F.array(*map(F.lit, chosen)) if chosen else F.array().cast("array<bigint>")
-    return docs.select("doc_id", score(F.array_intersect(terms(F.col("text")), known)).alias("score"))
+    return docs.select("doc_id", score(F.array_intersect(terms(F.col("text")), known_terms(chosen))).alias("score"))
 
 
 def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -266,6 +266,22 @@ def test_toxicity_on_held_out_texts(spark, docs):
     assert toxicity.score_toxicity(docs, *model).where(F.col("score").between(0, 1)).count() == len(ROWS)
 
 
+def test_words_that_are_toxic_only_together(spark, nothing):
+    """Each of the two words is as frequent in toxic texts as in others."""
+    rng = random.Random(2)
+    rows = []
+    for i in range(800):
+        pair = [["those", "people"], [], ["those"], ["people"]][i % 4]
+        rows.append((i, " ".join([*rng.choices(["sun", "rain", "tree", "road", "house", "lake", "hill"], k=6), *pair]), int(i % 4 < 2)))
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.fit_toxicity(table, table.where("doc_id < 600").select("doc_id", "toxic"))
+    scores = by_id(toxicity.score_toxicity(table.where("doc_id >= 600"), *model))
+    assert all((scores[i]["score"] >= 0.7) == (i % 4 < 2) for i in scores)
+    unlabelled = toxicity.fit_toxicity(nothing, table.select("doc_id", "toxic"))
+    assert {r["score"] for r in toxicity.score_toxicity(table, *unlabelled).collect()} == {0.5}
+    assert toxicity.score_toxicity(nothing, *model).count() == 0
+
+
 def test_near_duplicate_vectors(spark):
     rng = np.random.default_rng(4)
     base = rng.normal(size=(60, 16))
