@@ -3,22 +3,24 @@
 Node tables have the columns ``id, neighbours, distance, state``; state
 ``C`` marks the frontier, ``D`` a finished node and ``P`` a pending one.
 
-``hop_distances`` expands only the frontier each round. The edges are written
-once, bucketed on their source, and the seen nodes bucketed on their id with a
-folder for each level, both in the session's checkpoint folder. A round joins
-the last level to the edges and drops seen ids bucket by bucket, so it shuffles
-only the last level and the new candidates. A node with very many edges has
-them in as many slices as they fill, each a bucket of its own. The plan does not grow
-from round to round, and a lost executor costs at most the current round. The
-Spark driver sees one number per round: how many nodes it found.
+``hop_distances`` expands only the frontier each round. Neighbour lists are
+written once, bucketed on their node, in the session's checkpoint folder. Most
+rounds of a deep search find few nodes: those are sent to the lists, which stay
+in memory as far as they fit, so that such a round is two short jobs without a
+shuffle of the graph. Rounds that find very many are joined to the lists bucket
+by bucket. A node with very many edges has them in as many lists as they fill.
+Seen nodes are merged into ever larger files, so a late round opens no more of
+them than an early one. The plan does not grow from round to round, and a lost
+executor costs at most the current round.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarry.operators.aggregates import latest_per_key
 from quarry.session import checkpoint_root
@@ -26,6 +28,8 @@ from quarry.sources.adjacency import DONE, FRONTIER, PENDING, UNREACHED
 from quarry.sources.folders import remove_own_folder
 
 SLICE_EDGES = 50_000  # edges of one node that a task expands
+NARROW = 200_000  # nodes that are sent to all tasks rather than shuffled
+FAN = 16  # folders of seen nodes that are merged into one
 
 
 def _no_ids():
@@ -87,6 +91,57 @@ def search_levels(nodes: DataFrame, max_rounds: int | None = None) -> tuple[Data
     return breadth_first(node_edges(nodes), seeds, frozen, max_rounds)
 
 
+def write_counting(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Write ``df`` to a new folder, in files that several tasks can share; the written rows and their number."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("n")).write.option("maxRecordsPerFile", 100_000).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), seen.get["n"]
+
+
+class SeenNodes:
+    """The nodes a search has met, in folders that are merged ``FAN`` at a time.
+
+    However many rounds there are, few folders are read, and each row is
+    rewritten only as often as the logarithm of the rounds.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark, self.path, self.schema = spark, path, schema
+        self.tiers: list[list[tuple[str, int]]] = [[]]  # of each tier: folders and their rows
+        self.folders = 0
+
+    def read(self, *folders: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def new_folder(self) -> str:
+        self.folders += 1
+        return f"{self.path}/{self.folders}"
+
+    def merge(self) -> None:
+        for i, tier in enumerate(self.tiers):
+            if len(tier) < FAN:
+                break
+            if i + 1 == len(self.tiers):
+                self.tiers.append([])
+            merged, n = self.new_folder(), sum(rows for _, rows in tier)
+            self.read(*[folder for folder, _ in tier]).coalesce(1 + n // 1_000_000).write.parquet(merged)
+            self.tiers[i + 1].append((merged, n))
+            self.tiers[i] = []
+            for folder, _ in tier:
+                remove_own_folder(self.spark, folder)
+
+    def add(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Write new rows; returns them and their number. Rows returned before may be merged away."""
+        folder = self.new_folder()
+        written, n = write_counting(rows, folder)
+        self.merge()
+        self.tiers[0].append((folder, n))
+        return written, n
+
+    def rows(self) -> DataFrame:
+        return self.read(*[folder for tier in self.tiers for folder, _ in tier])
+
+
 def breadth_first(edges: DataFrame, seeds: DataFrame, frozen: DataFrame | None = None,
                   max_rounds: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Level-synchronous search over ``edges (src, dst)`` from ``seeds (id, distance)``.
@@ -98,77 +153,62 @@ def breadth_first(edges: DataFrame, seeds: DataFrame, frozen: DataFrame | None =
     is empty unless ``max_rounds`` stopped the search; then it holds the ids
     still to expand. Repeated edges and cycles change nothing.
 
-    Both tables have as many buckets as the session has shuffle partitions
-    (``spark.sql.shuffle.partitions``), whatever the input size. A node with over
-    ``SLICE_EDGES`` edges is expanded by a task for each slice of them, and its
-    frontier row is repeated as often. Every bucket of edges is one sorted file.
-    The copies of the edges are removed when the search ends.
+    The lists have as many buckets as the session has shuffle partitions
+    (``spark.sql.shuffle.partitions``). A node with over ``SLICE_EDGES`` edges
+    has a list for each slice of them. The copies of the edges are removed when the search ends.
     """
     spark = edges.sparkSession
     run = f"{checkpoint_root(spark)}/search-{uuid.uuid4().hex}"
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tag = uuid.uuid4().hex[:12]
-    edge_table, seen_table = f"search_edges_{tag}", f"search_seen_{tag}"
-
-    def save_seen(df: DataFrame, mode: str) -> None:
-        writer = df.write.mode(mode).format("parquet").partitionBy("level").bucketBy(partitions, "id")
-        writer.option("path", f"{run}/seen").saveAsTable(seen_table)
+    table = f"search_edges_{uuid.uuid4().hex[:12]}"
 
     edges = edges.select("src", "dst")
     edges.write.parquet(f"{run}/listed")
     edges = spark.read.schema(edges.schema).parquet(f"{run}/listed")
-    large = materialize(edges.groupBy(F.col("src").alias("id")).agg(F.ceil(F.count("*") / SLICE_EDGES).cast("int").alias("slices")).where("slices > 1"))
+    large = materialize(edges.groupBy("src").agg(F.ceil(F.count("*") / SLICE_EDGES).cast("int").alias("slices")).where("slices > 1"))
     any_large = not large.isEmpty()
 
-    def with_slices(df: DataFrame, node: str, name: str) -> DataFrame:
+    def with_slices(df: DataFrame) -> DataFrame:
         if not any_large:
-            return df.withColumn(name, F.lit(1))
-        found = df.join(large.select(F.col("id").alias(node), F.col("slices").alias(name)), node, "left")
-        return found.withColumn(name, F.coalesce(name, F.lit(1)))
+            return df.withColumn("slices", F.lit(1))
+        return df.join(large, "src", "left").withColumn("slices", F.coalesce("slices", F.lit(1)))
 
     start = seeds.select("id", "distance", F.lit(0).alias("level"))
-    if frozen is not None:
-        start = start.unionByName(frozen.select("id", "distance", F.lit(-1).alias("level")))
-    start = with_slices(start, "id", "slices").select("id", "distance", "slices", "level")
-    step, open_ids = 0, None
+    seen = SeenNodes(spark, f"{run}/seen", start.schema)
+    lists = None
     try:
-        sliced = with_slices(with_slices(edges, "src", "src_slices"), "dst", "slices").select(
-            "src", F.pmod(F.xxhash64("dst"), F.col("src_slices")).cast("int").alias("slice"), "dst", "slices"
-        )
-        grouped = sliced.repartition(partitions, "src", "slice").write.format("parquet").bucketBy(partitions, "src", "slice")
-        grouped.sortBy("src", "slice").option("path", f"{run}/edges").saveAsTable(edge_table)
-        save_seen(start.repartition(partitions, "id"), "errorifexists")
-        graph = spark.table(edge_table)
-        slice_no = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)) if any_large else F.lit(0)
-        while True:
-            if max_rounds is not None and step >= max_rounds:
-                open_ids = step
-                break
-            seen = spark.table(seen_table)
-            frontier = seen.where(F.col("level") == step).select(F.col("id").alias("src"), slice_no.alias("slice"), "distance")
-            candidates = (
-                frontier.join(graph, ["src", "slice"])
-                .groupBy(F.col("dst").alias("id"))
-                .agg(F.max(F.col("distance") + 1).alias("distance"), F.max("slices").alias("slices"))
-            )
-            fresh = candidates.join(seen.select("id"), "id", "left_anti").withColumn("level", F.lit(step + 1))
-            found = Observation(f"search_level_{tag}_{step + 1}")
-            save_seen(fresh.observe(found, F.count(F.lit(1)).alias("n")), "append")
+        sliced = with_slices(edges).select("src", F.pmod(F.xxhash64("dst"), "slices").cast("int").alias("slice"), "dst")
+        grouped = sliced.repartition(partitions, "src", "slice").groupBy("src", "slice").agg(F.collect_set("dst").alias("dsts"))
+        grouped.write.format("parquet").bucketBy(partitions, "src", "slice").sortBy("src", "slice").option("path", f"{run}/edges").saveAsTable(table)
+        lists = spark.read.schema(grouped.schema).parquet(f"{run}/edges").select("src", "dsts").persist()
+        if frozen is not None:
+            seen.add(frozen.select("id", "distance", F.lit(-1).alias("level")))
+        last, n = seen.add(start)
+        step = 0
+        while n and (max_rounds is None or step < max_rounds):
+            frontier = last.select(F.col("id").alias("src"), "distance")
+            if n <= NARROW:
+                expanded = lists.join(F.broadcast(frontier), "src")
+            else:
+                slices = with_slices(frontier).select("src", "distance", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
+                expanded = slices.join(spark.table(table), ["src", "slice"])
+            listed = expanded.select(F.explode("dsts").alias("id"), (F.col("distance") + 1).alias("distance"))
+            candidates = f"{run}/candidates-{step}"
+            found, n = write_counting(listed.groupBy("id").agg(F.max("distance").alias("distance")), candidates)
+            known = seen.rows().select("id")
+            if n <= NARROW:
+                known = known.join(F.broadcast(found.select("id")), "id", "left_semi")
             step += 1
-            if found.get["n"] == 0:
-                break
+            last, n = seen.add(found.join(known.hint("merge"), "id", "left_anti").withColumn("level", F.lit(step)))
+            remove_own_folder(spark, candidates)
     finally:
-        spark.sql(f"DROP TABLE IF EXISTS {edge_table}")
-        spark.sql(f"DROP TABLE IF EXISTS {seen_table}")
+        if lists is not None:
+            lists.unpersist()
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
         remove_own_folder(spark, f"{run}/edges")
         remove_own_folder(spark, f"{run}/listed")
-    levels = spark.read.schema(start.schema).parquet(f"{run}/seen")
-    reached = levels.select("id", "distance", F.greatest(F.col("level"), F.lit(0)).alias("hop_round"))
-    if open_ids is not None:
-        open_frontier = levels.where(F.col("level") == open_ids).select("id")
-    else:
-        open_frontier = levels.select("id").limit(0)
-    return reached, open_frontier
+    reached = seen.rows().select("id", "distance", F.greatest(F.col("level"), F.lit(0)).alias("hop_round"))
+    return reached, last.select("id")
 
 
 def hop_distances(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
@@ -210,8 +250,8 @@ def _search_view(nodes: DataFrame) -> DataFrame:
     )
 
 
-def bfs_snapshots(nodes: DataFrame) -> DataFrame:
-    """The node table after every round ``r = 0 .. R`` (R = most edges from a start).
+def bfs_snapshots(nodes: DataFrame, up_to: int | None = None) -> DataFrame:
+    """The node table after every round ``r = 0 .. R`` (R = most edges from a start), or after those up to ``up_to``.
 
     Round ``r`` is the table after ``r + 1`` expansion steps: ids up to ``r``
     edges away are ``D``, those ``r + 1`` away are ``C``, both with their search
@@ -221,9 +261,10 @@ def bfs_snapshots(nodes: DataFrame) -> DataFrame:
     view = _search_view(nodes)
     last = view.where("searched").agg(F.max("h")).scalar()
     first_round = F.when(F.col("in_state").isNull(), F.greatest(F.col("h") - 1, F.lit(0))).otherwise(F.lit(0))
-    rows = view.where(F.col("in_state").isNotNull() | F.col("searched")).withColumn(
-        "round", F.explode(F.sequence(first_round, last))
-    )
+    rounds = F.sequence(first_round, last)
+    if up_to is not None:
+        rounds = F.slice(rounds, F.lit(1), F.greatest(F.lit(up_to + 1) - first_round, F.lit(0)))
+    rows = view.where(F.col("in_state").isNotNull() | F.col("searched")).withColumn("round", F.explode(rounds))
     r = F.col("round")
     searched_by = F.col("searched") & (F.col("h") <= r + 1)
     return rows.select(

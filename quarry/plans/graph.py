@@ -64,9 +64,9 @@ def snapshot_with_neighbours(snapshots: DataFrame, lines: DataFrame, round_no: i
     )
 
 
-def graph_bfs_snapshots(lines: DataFrame) -> DataFrame:
-    """``round, id, distance, state``: the node table after every round."""
-    return G.bfs_snapshots(current_nodes(lines))
+def graph_bfs_snapshots(lines: DataFrame, up_to: int | None = None) -> DataFrame:
+    """``round, id, distance, state``: the node table after every round, or after those up to ``up_to``."""
+    return G.bfs_snapshots(current_nodes(lines), up_to)
 
 
 def reached_counts_by_round(lines: DataFrame) -> DataFrame:

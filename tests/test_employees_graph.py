@@ -1,5 +1,7 @@
 """Employee joins and graph search on small hand-built inputs (made up for the tests) and against reference SQL."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,6 +125,23 @@ def test_slices_of_large_nodes_change_nothing(spark, monkeypatch):
     assert distances(G.graph_hop_distances(lines)) == whole and max(d for d, _ in whole.values()) > 1
 
 
+@pytest.mark.parametrize("narrow", [0, 1000])
+def test_late_rounds_of_a_deep_search_open_few_folders(spark, monkeypatch, narrow):
+    monkeypatch.setattr(OG, "NARROW", narrow)
+    monkeypatch.setattr(OG, "FAN", 3)
+    edges = spark.createDataFrame([(str(i), str(j)) for i in range(13) for j in (i + 1, i - 2, i)], "src string, dst string")
+    reached, _ = OG.breadth_first(edges, spark.createDataFrame([("0", 4)], "id string, distance int"))
+    expected = {str(i): (4 + i, i) for i in range(14)} | {"-2": (5, 1), "-1": (6, 2)}
+    assert {r.id: (r.distance, r.hop_round) for r in reached.collect()} == expected
+    assert len({os.path.dirname(f) for f in reached.inputFiles()}) <= 7
+
+
+def test_first_rounds_alone_are_those_of_all_rounds(spark):
+    lines = line_table(spark, GRAPH)
+    assert rows_of(G.graph_bfs_snapshots(lines, up_to=1)) == rows_of(G.graph_bfs_snapshots(lines).where("round <= 1"))
+    assert G.graph_bfs_snapshots(lines.where("line not like '%C'"), up_to=1).isEmpty()
+
+
 def test_missing_rows_and_odd_lines(spark):
     # 'a' lists 'b', which has no row; self-loops, repeats, blank entries and an id-only row change nothing.
     lines = line_table(spark, ["a\tb,,b,a\t0\tC", "c", "", "d\t\t\t"])
