@@ -27,18 +27,20 @@ RANK_SLICES = 256
 BATCH_BYTES = 2 << 20  # of text encoded at once; ids and their lookups take many times as much memory
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 4096) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 4096, narrow: bool = False) -> DataFrame:
     """Token ids of every whole text, cut only where a document exceeds ``capacity``.
 
     Returns ``doc_id, piece, start, length, ids``; ``ids`` holds little-endian
     unsigned 32-bit ids, ``end_id`` closes each document. A null or empty text
-    is the end id alone.
+    is the end id alone. With ``narrow``, a piece may have ids of 16 bits if they
+    all fit: its ``ids`` then take two bytes each instead of four.
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, BATCH_BYTES):
             ids, ends = encoder(tokenizer).encode(batch.column("text"))
-            ids = np.insert(ids, ends, end_id).astype("<u4")
+            ids = np.insert(ids, ends, end_id)
+            ids = ids.astype("<u2" if narrow and ids.max(initial=0) < 1 << 16 else "<u4")
             ends = ends + np.arange(1, len(ends) + 1)
             lengths = np.diff(ends, prepend=0)
             n = -(-lengths // capacity)
@@ -46,7 +48,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int
             piece = np.arange(len(doc)) - np.repeat(np.cumsum(n) - n, n)
             start = piece * capacity
             length = np.minimum(capacity, lengths[doc] - start)
-            bounds = np.append(0, np.cumsum(length) * 4).astype(np.int32)
+            bounds = np.append(0, np.cumsum(length) * ids.itemsize).astype(np.int32)
             blobs = pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(doc)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), blobs],
@@ -198,9 +200,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, key: tuple[str, ...] =
     return placed.select(*pieces.columns, "place.sequence_id", "place.offset")
 
 
-def numbered_pieces(docs: DataFrame, tokenizer: str, capacity: int, *columns: str | Column) -> DataFrame:
+def numbered_pieces(docs: DataFrame, tokenizer: str, capacity: int, *columns: str | Column, narrow: bool = False) -> DataFrame:
     """A stored table of token pieces with a number of their own, so that repeated ids stay apart."""
-    return stored(token_pieces(docs, tokenizer, capacity=capacity).select(*columns, "length", F.monotonically_increasing_id().alias("piece_id")))
+    return stored(token_pieces(docs, tokenizer, capacity=capacity, narrow=narrow).select(*columns, "length", F.monotonically_increasing_id().alias("piece_id")))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096) -> DataFrame:
@@ -222,11 +224,16 @@ def training_sequences(docs: DataFrame, tokenizer: str, capacity: int = 4096) ->
     the order in which their pieces stand there. A document that occurs twice in
     ``docs`` is packed twice.
     """
-    pieces = numbered_pieces(docs, tokenizer, capacity, "doc_id", "ids")
+    pieces = numbered_pieces(docs, tokenizer, capacity, "doc_id", "ids", narrow=True)  # the ids are moved twice
     places = pack_pieces(pieces.select("piece_id", "doc_id", "length"), capacity, ("piece_id",))
-    rows = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))  # at most a sequence's tokens
+    rows = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids", F.col("length").alias("n"))))  # at most a sequence's tokens
     joined = places.join(pieces.select("piece_id", "ids"), "piece_id").groupBy("sequence_id").agg(F.sum("length").alias("length"), rows.alias("rows"))
-    ids = F.unhex(F.array_join(F.transform("rows.ids", F.hex), ""))
+
+    def wide(row: Column) -> Column:
+        digits = F.hex(row["ids"])
+        return F.when(F.octet_length(row["ids"]) == 2 * row["n"], F.regexp_replace(digits, "(.{4})", "$10000")).otherwise(digits)
+
+    ids = F.unhex(F.array_join(F.transform("rows", wide), ""))
     return joined.select("sequence_id", "length", F.col("rows.doc_id").alias("doc_ids"), ids.alias("ids"))
 
 

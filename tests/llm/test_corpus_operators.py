@@ -167,6 +167,8 @@ def test_token_counts_and_packing_keep_every_id(docs, nothing):
     whole_ids = [i for ids in whole.values() for i in ids]
     sequences = [np.frombuffer(r["ids"], "<u4").tolist() for r in packing.training_sequences(docs, path, 256).collect()]
     assert len(sequences) == len(ends) and sorted(i for s in sequences for i in s) == sorted(whole_ids)
+    narrow = sorted(packing.token_pieces(docs, path, capacity=256, narrow=True).collect(), key=lambda r: (r["doc_id"], r["piece"]))
+    assert [i for r in narrow for i in np.frombuffer(r["ids"], "<u2").tolist()] == whole_ids
     assert packing.pack_documents(nothing, path).count() == 0
 
 
