@@ -5,7 +5,9 @@ from collections import defaultdict
 
 import pytest
 from helpers import data_dir, line_table
+from pyspark.sql import functions as F
 
+from quarry.operators import disruption
 from quarry.plans import citation_network
 from quarry.sources.lines import read_table
 
@@ -71,10 +73,9 @@ def test_small_networks(spark, name):
     assert related == plain_relatives(pairs)
 
 
-@pytest.mark.parametrize("name", INPUTS)
-def test_disruption_of_small_networks(spark, name):
+def plain_disruption(pairs):
     sources = defaultdict(set)
-    for a, b in kept_pairs(INPUTS[name]):
+    for a, b in pairs:
         if a != b:
             sources[a].add(b)
     expected = {}
@@ -82,11 +83,29 @@ def test_disruption_of_small_networks(spark, name):
         later = [(p in theirs, bool(mine & theirs)) for q, theirs in sources.items() if q > p]
         only, both, rest = (later.count(kind) for kind in [(True, False), (True, True), (False, True)])
         expected[p] = (only, both, rest, pytest.approx((only - both) / (only + both + rest)) if only + both + rest else None)
+    return expected
+
+
+@pytest.mark.parametrize("name", INPUTS)
+def test_disruption_of_small_networks(spark, name):
+    expected = plain_disruption(kept_pairs(INPUTS[name]))
     found = citation_network.patent_disruption_scores(line_table(spark, INPUTS[name])).collect()
     assert len(found) == len(expected)
     assert {r["patent"]: tuple(r)[1:] for r in found} == expected
 
 
+def test_citers_of_common_patents_are_counted_and_not_paired(spark, monkeypatch):
+    for name, value in {"COMMON": 5, "BLOCK": 70, "SETS": 20}.items():
+        monkeypatch.setattr(disruption, name, value)
+    met = []
+    monkeypatch.setattr(disruption, "materialize", lambda df, write=disruption.materialize: met.append(write(df)) or met[-1])
+    lines = hot_citations(4) + [f"{i},{i % 9 + 1}" for i in range(400, 600)]
+    found = citation_network.patent_disruption_scores(line_table(spark, lines)).collect()
+    assert {r["patent"]: tuple(r)[1:] for r in found} == plain_disruption(kept_pairs(lines))
+    paired = [df.groupBy("cited").count().agg(F.max("count")).first()[0] for df in met if "slices" in df.columns]
+    assert paired and max(paired) <= 5
+
+
 def test_no_citations(spark):
     nothing = line_table(spark, [HEADER])
     assert citation_network.patent_influence_scores(nothing).count() == 0
