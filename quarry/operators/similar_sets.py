@@ -7,7 +7,23 @@ from pyspark.sql import functions as F
 
 from quarry.operators.graph import materialize
 
-SLICE = 256  # keys of one member that a task pairs with all its others
+SLICE = 256  # keys of one member that are listed together
+
+
+def _sharing_more(sized: DataFrame) -> DataFrame:
+    """``a, b, shared`` for all pairs of keys that share two members or more.
+
+    Each key gets lists of the keys it meets that have more members than itself
+    (or as many and a greater key), so a key with very many members gets few.
+    """
+    several = sized.where("members > 1").select("member", F.struct("members", "key").alias("own"))
+    slices = several.groupBy("member").agg(F.ceil(F.count("*") / SLICE).cast("int").alias("slices")).where("slices > 1")
+    dealt = several.join(slices, "member", "left").withColumn("slice", F.pmod(F.xxhash64("own.key"), F.coalesce("slices", F.lit(1))))
+    listed = dealt.groupBy("member", "slice").agg(F.sort_array(F.collect_list("own")).alias("others"))
+    larger = F.transform(F.filter("others", lambda other: other > F.col("own")), lambda other: other["key"])
+    met = several.join(listed, "member").select(F.col("own.key").alias("a"), larger.alias("others")).where(F.size("others") > 0)
+    pairs = met.repartition("a").select("a", F.explode("others").alias("b"))
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("shared")).where("shared > 1")
 
 
 def most_similar(pairs: DataFrame, key: str, member: str, k: int = 10) -> DataFrame:
@@ -17,22 +33,28 @@ def most_similar(pairs: DataFrame, key: str, member: str, k: int = 10) -> DataFr
     members over that of all members of both; keys that share none aren't
     related. Equal similarities rank by ascending key.
 
-    Pairs of keys meet at the members they share. A member of very many keys is
-    dealt with in slices, by several tasks. A key with very many members
-    has as many rows as keys it meets, spread by both; only its ``k`` best of
-    each task are brought together.
+    Most pairs of keys share a single member. Of these, those with the fewest
+    members are the most similar, so each member only offers its ``k + 1``
+    smallest keys to all others. Pairs that share more are counted in full.
     """
     pairs = materialize(pairs.select(F.col(key).alias("key"), F.col(member).alias("member")))
     # Written tables come to a join by shuffles of their own; then a hot key's rows can be split.
     members_of = materialize(pairs.groupBy("key").agg(F.count("*").alias("members")))
-    keys_of = materialize(pairs.groupBy("member").agg(F.ceil(F.count("*") / SLICE).cast("int").alias("slices"), F.count("*").alias("keys")).where("keys > 1"))
-    met = materialize(pairs.join(members_of, "key").join(keys_of, "member"))
-    asking = met.select("member", F.pmod(F.xxhash64("key"), "slices").cast("int").alias("slice"), F.col("key").alias("a"), F.col("members").alias("a_members"))
-    asked = met.select("member", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), F.col("key").alias("b"), F.col("members").alias("b_members"))
-    both = asking.join(asked, ["member", "slice"]).where(F.col("a") < F.col("b"))
-    sized = both.groupBy("a", "b", "a_members", "b_members").agg(F.count("*").alias("shared"))
-    similarity = F.col("shared") / (F.col("a_members") + F.col("b_members") - F.col("shared"))
-    ways = [F.struct(F.col(x).alias("key"), F.col(y).alias("other"), "shared", similarity.alias("similarity")) for x, y in ("ab", "ba")]
+    sized = materialize(pairs.join(members_of, "key"))
+    more = materialize(_sharing_more(sized))
+    smallest = Window.partitionBy("member").orderBy("members", "key")
+    first = sized.withColumn("place", F.row_number().over(smallest)).where(F.col("place") <= k + 1)
+    offers = first.groupBy("member").agg(F.collect_list(F.struct("members", "key")).alias("offers"))
+    offered = sized.join(offers, "member").select("key", "members", F.explode("offers").alias("offer")).where("offer.key <> key")
+    # An offer that comes from several members is one of those in ``more``; it may take a place here, but never that of a better one.
+    nearest = Window.partitionBy("key").orderBy("offer")
+    kept = offered.withColumn("place", F.dense_rank().over(nearest)).where(F.col("place") <= k)
+    once = kept.select("key", "members", F.col("offer.key").alias("other"), F.col("offer.members").alias("other_members"), F.lit(1).cast("bigint").alias("shared"))
+    both = more.select(F.inline(F.array(*[F.struct(F.col(x).alias("key"), F.col(y).alias("other"), "shared") for x, y in ("ab", "ba")])))
+    for end, name in (("key", "members"), ("other", "other_members")):
+        both = both.join(members_of.select(F.col("key").alias(end), F.col("members").alias(name)), end)
+    counted = once.unionByName(both).groupBy("key", "other", "members", "other_members").agg(F.max("shared").alias("shared"))
+    ranked = counted.withColumn("similarity", F.col("shared") / (F.col("members") + F.col("other_members") - F.col("shared")))
     best = Window.partitionBy("key").orderBy(F.desc("similarity"), "other")
-    ranked = sized.select(F.inline(F.array(*ways))).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    ranked = ranked.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("key", "rank", "other", "shared", "similarity")

@@ -7,7 +7,7 @@ import pytest
 from helpers import data_dir, line_table
 from pyspark.sql import functions as F
 
-from quarry.operators import disruption
+from quarry.operators import disruption, similar_sets
 from quarry.plans import citation_network
 from quarry.sources.lines import read_table
 
@@ -120,6 +120,20 @@ def test_a_patent_that_cites_thousands_is_paired_in_slices(spark):
     assert [r[3] for r in related] == [2] + [1] * 19
 
 
+def test_only_pairs_that_share_more_are_made_in_full(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "SLICE", 3)
+    members = {1: range(10, 1510), 2: range(10, 20), 3: range(15, 25)}
+    keys = defaultdict(set)
+    for member, listed in members.items():
+        for key in listed:
+            keys[key].add(member)
+    sized = spark.createDataFrame([(k, m, len(keys[k])) for k in keys for m in keys[k]], "key bigint, member bigint, members bigint")
+    expected = {(a, b): len(keys[a] & keys[b]) for a in range(10, 25) for b in range(a + 1, 25) if len(keys[a] & keys[b]) > 1}
+    more = similar_sets._sharing_more(sized).collect()
+    assert len(more) == len(expected)
+    assert {(min(r.a, r.b), max(r.a, r.b)): r.shared for r in more} == expected
+
+
 def test_given_citations(spark):
     table = read_table(spark, data_dir("sf0.001"), "patent_citations")
     pairs = kept_pairs([r["line"] for r in table.select("line").collect()])
