@@ -7,6 +7,9 @@ node, so the scores are, up to one factor, the sum of what reaches a node from
 all others over paths of 0, 1, 2, ... links. Each round carries the last
 term of that sum one link further. Terms only shrink and most die out with
 the paths, so rounds get cheaper, and what is still to come has a known bound.
+
+A node without links of its own passes nothing on. Most nodes may be of this
+kind, so rounds leave them out; one last step over all links gives their sums.
 """
 
 from __future__ import annotations
@@ -37,7 +40,7 @@ def influence_scores(links: DataFrame, damping: float = 0.85, error: float = 0.0
     links = materialize(links.select("src", "dst"))
     ids = links.select(F.col("src").alias("id")).unionByName(links.select(F.col("dst").alias("id"))).distinct()
     links = links.where(F.col("src") != F.col("dst"))
-    shares = links.groupBy("src").agg((damping / F.count("*")).alias("share"))
+    shares = materialize(links.groupBy("src").agg((damping / F.count("*")).alias("share")))
 
     def written(terms: DataFrame, k: int) -> tuple[DataFrame, float]:
         total = Observation()
@@ -45,10 +48,11 @@ def influence_scores(links: DataFrame, damping: float = 0.85, error: float = 0.0
         return spark.read.schema(terms.schema).parquet(f"{run}/terms/{k}"), total.get["sum"]
 
     try:
-        writer = links.join(shares, "src").repartition(partitions, "src").write.format("parquet")
+        passing = links.join(shares.select(F.col("src").alias("dst")), "dst", "left_semi")
+        writer = passing.join(shares, "src").select("src", "dst", "share").repartition(partitions, "src").write.format("parquet")
         writer.bucketBy(partitions, "src").sortBy("src").option("path", f"{run}/links").saveAsTable(table)
         k = 0
-        terms, total = written(ids.withColumn("amount", F.lit(1.0)), k)
+        terms, total = written(shares.select(F.col("src").alias("id"), F.lit(1.0).alias("amount")), k)
         # Each term is at most ``damping`` times the one before, and no node's sum is below 1.
         while total * damping / (1 - damping) > error:
             carried = terms.select(F.col("id").alias("src"), "amount").join(spark.table(table), "src")
@@ -58,6 +62,8 @@ def influence_scores(links: DataFrame, damping: float = 0.85, error: float = 0.0
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         remove_own_folder(spark, f"{run}/links")
     every = spark.read.schema(terms.schema).option("recursiveFileLookup", "true").parquet(f"{run}/terms")
-    sums = materialize(every.groupBy("id").agg(F.sum("amount").alias("amount")))
+    sent = every.groupBy(F.col("id").alias("src")).agg(F.sum("amount").alias("amount")).join(shares, "src").select("src", (F.col("amount") * F.col("share")).alias("sent"))
+    received = links.join(sent, "src").groupBy(F.col("dst").alias("id")).agg(F.sum("sent").alias("amount"))
+    sums = materialize(ids.join(received, "id", "left").select("id", (1 + F.coalesce("amount", F.lit(0.0))).alias("amount")))
     whole = sums.agg(F.sum("amount")).first()[0] or 1.0
     return sums.select("id", (F.col("amount") / whole).alias("score"))

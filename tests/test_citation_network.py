@@ -2,13 +2,16 @@
 
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from helpers import data_dir, line_table
 from pyspark.sql import functions as F
 
 from quarry.operators import disruption, similar_sets
+from quarry.operators.influence import influence_scores
 from quarry.plans import citation_network
+from quarry.session import checkpoint_root
 from quarry.sources.lines import read_table
 
 HEADER = '"CITING","CITED"'
@@ -134,6 +137,17 @@ def test_only_pairs_that_share_more_are_made_in_full(spark, monkeypatch):
     assert {(min(r.a, r.b), max(r.a, r.b)): r.shared for r in more} == expected
 
 
+def test_influence_rounds_leave_out_nodes_without_links(spark):
+    pairs = {(i, j) for i in range(20) for j in [(i + 1) % 20, *range(100 + 9 * i, 120 + 9 * i)]}
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(root.glob("influence-*"))
+    scores = influence_scores(spark.createDataFrame(sorted(pairs), "src bigint, dst bigint")).collect()
+    assert {r["id"]: r["score"] for r in scores} == {i: pytest.approx(s, rel=1e-3) for i, s in plain_scores(pairs).items()}
+    (run,) = set(root.glob("influence-*")) - before
+    carried = spark.read.option("recursiveFileLookup", "true").parquet(f"{run}/terms")
+    assert carried.agg(F.max("id")).first()[0] == 19
+
+
 def test_given_citations(spark):
     table = read_table(spark, data_dir("sf0.001"), "patent_citations")
     pairs = kept_pairs([r["line"] for r in table.select("line").collect()])
