@@ -10,6 +10,10 @@ the trees small without losing a link:
    sets must share a known part of them. A second, closer look takes more hashes.
 3. Among the rest, sets that share one of their rarest shingles form blocks.
 
+Texts are read twice: once for the lowest hashes of all sets, once for the whole
+sets that stay after the first look. Both are written, as later steps read them
+several times and making shingles costs far more than reading them.
+
 A block is searched in parts of bounded size. Sets that already belong
 together aren't compared again, so a block of near copies costs about as much
 as a chain through it, not all its pairs. Passages shared by different texts can
@@ -99,17 +103,24 @@ def _sets(docs: DataFrame, extra: int | None = None, only: np.ndarray | None = N
 def hopeful_sets(lowest: DataFrame, sizes: DataFrame, extra: int) -> DataFrame:
     """``doc_id`` of the sets that share enough of their lowest hashes with others to link with one (step 2).
 
-    Of the lowest ``n // 5 + 1 + n // extra`` hashes of a set, at most ``n // 5``
+    Copies of a set have its ``set_hash`` and aren't others. Of the lowest ``n // 5 + 1 + n // extra`` hashes of a set, at most ``n // 5``
     can be missing from a similar one. The smaller cut of the two counts, and a
     similar set has at least 0.8 times as many shingles.
     """
-    low = lowest.select("doc_id", F.explode("shingles").alias("shingle"))
-    seen = low.groupBy("shingle").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a <> b").select("shingle")
-    n_shared = low.join(seen, "shingle").groupBy("doc_id").count()
+    low = lowest.select("doc_id", "set_hash", F.explode("shingles").alias("shingle"))
+    seen = low.groupBy("shingle").agg(F.min("set_hash").alias("a"), F.max("set_hash").alias("b")).where("a <> b").select("shingle")
+    n_shared = low.select("doc_id", "shingle").join(seen, "shingle").groupBy("doc_id").count()
     enough = F.col("count") > F.floor(F.col("n_shingles") * 0.8 / extra)
     return n_shared.join(sizes.select("doc_id", "n_shingles"), "doc_id").where(enough).select("doc_id").distinct()
 
 
+def lowest_hashes(sets: DataFrame, extra: int) -> DataFrame:
+    """Whole ``sets`` with only as many of their lowest hashes as ``_sets`` gives with ``extra``."""
+    n = F.floor(F.col("n_shingles") / 5) + 1 + F.floor(F.col("n_shingles") / extra)
+    lowest = F.transform(F.slice("shingles", F.lit(1), n.cast("int")), lambda shingle: F.shiftrightunsigned(shingle, 16))
+    return sets.withColumn("shingles", lowest)
+
+
 def with_prefixes(sets: DataFrame) -> DataFrame:
     """Add ``prefix``, the rarest shingles that others have too, and ``alone``, how many none has (step 3).
 
@@ -277,13 +288,14 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     shingle. ``component_id`` is the smallest id that links reach. Rows with
     equal text are linked, however often they occur.
     """
-    sets = stored(_sets(docs).drop("shingles"))
+    first, second = EXTRAS
+    lowest = stored(_sets(docs, first))
+    sets = lowest.drop("shingles")
     same = sets.where("n_shingles > 0").groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("first_doc"))
-    hopeful, only = same.select(F.col("first_doc").alias("doc_id")), None
-    for extra in EXTRAS:
-        hopeful = stored(hopeful_sets(_sets(docs, extra, only), sets, extra).join(hopeful, "doc_id", "left_semi"))
-        only = id_filter(hopeful)
-    whole = _sets(docs, only=only).join(hopeful, "doc_id").dropDuplicates(["doc_id"])
+    hopeful = stored(hopeful_sets(lowest, sets, first).join(same.select(F.col("first_doc").alias("doc_id")), "doc_id", "left_semi"))
+    whole = stored(_sets(docs, only=id_filter(hopeful)))
+    hopeful = stored(hopeful_sets(lowest_hashes(whole, second), sets, second).join(hopeful, "doc_id", "left_semi"))
+    whole = whole.join(hopeful, "doc_id").dropDuplicates(["doc_id"])
     ranked = stored(with_prefixes(stored(whole)))
     entries = ranked.select("doc_id", F.explode("prefix").alias("shingle"))
     leads = entries.groupBy("shingle").agg(F.min("doc_id").alias("b"))

@@ -74,6 +74,16 @@ def test_similar_documents_equal_all_pairs(docs, nothing):
     assert ngram_join.similar_documents(nothing).count() == 0
 
 
+def test_similar_documents_read_texts_twice(spark):
+    texts = [" ".join(f"word{(i // 2) * 40 + k}" for k in range(30 + i % 2)) for i in range(20)]  # made-up pairs of near copies
+    read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: read.add(1) or text, "string").asNondeterministic()
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").withColumn("text", counted("text"))
+    found = by_id(ngram_join.similar_documents(docs))
+    assert all(row["component_id"] == i // 2 * 2 for i, row in found.items())
+    assert read.value <= 2 * len(texts)
+
+
 def test_passages_shared_by_different_texts(spark, monkeypatch):
     """Passages tie all texts into one block, far larger than a part; only a few texts are similar."""
     monkeypatch.setattr(ngram_join, "PART_SETS", 8)
