@@ -233,8 +233,8 @@ def hop_distances(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
     )
 
 
-def _search_view(nodes: DataFrame) -> DataFrame:
-    """``id, in_distance, in_state, d, h, searched`` for every id of the finished search.
+def _search_view(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """``id, in_distance, in_state, d, h, searched`` for every id of the search, finished unless ``max_rounds`` ends it.
 
     ``d`` is the search distance and ``h`` the number of edges from a start (null
     when unreachable); they differ if the starts' distance isn't 0. ``searched``
@@ -242,7 +242,7 @@ def _search_view(nodes: DataFrame) -> DataFrame:
     as they are but are not part of the search).
     """
     nodes = materialize(nodes)
-    reached, _ = search_levels(nodes)
+    reached, _ = search_levels(nodes, max_rounds)
     inputs = nodes.select("id", F.col("distance").alias("in_distance"), F.col("state").alias("in_state"))
     found = reached.select("id", F.col("distance").alias("d"), F.col("hop_round").alias("h"))
     return inputs.join(found, "id", "full_outer").withColumn(
@@ -256,9 +256,10 @@ def bfs_snapshots(nodes: DataFrame, up_to: int | None = None) -> DataFrame:
     Round ``r`` is the table after ``r + 1`` expansion steps: ids up to ``r``
     edges away are ``D``, those ``r + 1`` away are ``C``, both with their search
     distance; other rows keep their input distance and state; input ``D`` rows stay ``D``.
-    It is derived from one search rather than by re-running it per round.
+    It is derived from one search rather than by re-running it per round. The first
+    rounds alone need no search beyond them.
     """
-    view = _search_view(nodes)
+    view = _search_view(nodes, None if up_to is None else up_to + 1)
     last = view.where("searched").agg(F.max("h")).scalar()
     first_round = F.when(F.col("in_state").isNull(), F.greatest(F.col("h") - 1, F.lit(0))).otherwise(F.lit(0))
     rounds = F.sequence(first_round, last)

@@ -142,6 +142,15 @@ def test_first_rounds_alone_are_those_of_all_rounds(spark):
     assert G.graph_bfs_snapshots(lines.where("line not like '%C'"), up_to=1).isEmpty()
 
 
+def test_first_rounds_need_no_search_beyond_them(spark, monkeypatch):
+    added = []
+    monkeypatch.setattr(OG.SeenNodes, "add", lambda self, rows, add=OG.SeenNodes.add: added.append(1) or add(self, rows))
+    path = line_table(spark, ["0\t1\t0\tC"] + [f"{i}\t{i + 1}" for i in range(1, 12)])
+    states = {(r.round, r.id): r.state for r in G.graph_bfs_snapshots(path, up_to=1).collect()}
+    assert len(added) == 4  # D rows, the start and two rounds
+    assert len(states) == 2 * 12 and [states[1, str(i)] for i in range(4)] == ["D", "D", "C", "P"]
+
+
 def test_missing_rows_and_odd_lines(spark):
     # 'a' lists 'b', which has no row; self-loops, repeats, blank entries and an id-only row change nothing.
     lines = line_table(spark, ["a\tb,,b,a\t0\tC", "c", "", "d\t\t\t"])
