@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
 from quarry.llm.shingles import shingle_sets
-from quarry.llm.storage import stored
+from quarry.llm.storage import result_only, stored
 from quarry.llm.substring_dedup import joined_texts
 from quarry.llm.tokens import by_bytes
 
@@ -280,6 +280,7 @@ def link_blocks(sets: DataFrame) -> DataFrame:
     return links.unionByName(stored(linked_sets(dealt)))
 
 
+@result_only
 def similar_documents(docs: DataFrame) -> DataFrame:
     """Which documents are linked by similar texts: ``doc_id, n_shingles, component_id``.
 

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame
 
 from quarry.session import checkpoint_root
+from quarry.sources.folders import remove_own_folder
+
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)  # by the step that runs now
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -17,4 +23,27 @@ def stored(df: DataFrame) -> DataFrame:
     """
     path = f"{checkpoint_root(df.sparkSession)}/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    if (written := _written.get()) is not None:
+        written.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def result_only(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let ``step`` store its result and remove the tables that it stored on the way there."""
+
+    @wraps(step)
+    def run(*args, **kwargs) -> DataFrame:
+        outer, written = _written.get(), []
+        _written.set(written)
+        spark = None
+        try:
+            result = step(*args, **kwargs)
+            spark = result.sparkSession
+            _written.set(outer)
+            return stored(result)
+        finally:
+            _written.set(outer)
+            for path in written if spark else []:
+                remove_own_folder(spark, path)
+
+    return run

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import embedding_dedup, line_dedup, mixing, ngram_join, packing, pii, quality, substring_dedup, tokens, toxicity
 from quarry.llm.cuckoo import CuckooFilter
+from quarry.session import checkpoint_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -101,6 +102,13 @@ def test_passages_shared_by_different_texts(spark, monkeypatch):
     assert len(searched) == 2 and searched[1] < 200 * 200 / 8  # what comparing the whole block would send
 
 
+def test_similar_documents_leave_no_tables_but_their_result(spark, docs):
+    root = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(root))
+    found = ngram_join.similar_documents(docs)
+    assert len(set(os.listdir(root)) - before) == 1 and found.count() == docs.count()
+
+
 def test_shared_lines_keep_their_last_document(docs, nothing):
     holders = defaultdict(set)
     for i, t in TEXTS.items():
