@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quarry.llm.storage import stored
 
+FEW_FILES, FILE_EDGES = 8, 200_000  # a round writes so many files, and one more for so many edges
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node that each node reaches: ``node, component``; nodes without edges don't appear.
@@ -19,16 +21,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the longest path.
     """
     now = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
-    seen = None
+    n_edges, seen = now.count(), None
     while True:
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.min("b").alias("low"))
         larger = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
-        larger = larger.where("a <> b").distinct()
+        larger = larger.where("a <> b")
         down = larger.groupBy("a").agg(F.min("b").alias("low"))
         smaller = larger.join(down, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        now = stored(smaller.unionByName(down.select("a", F.col("low").alias("b"))).distinct())
-        state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        edges = smaller.unionByName(down.select("a", F.col("low").alias("b"))).distinct()
+        sums = Observation()
+        edges = edges.observe(sums, F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("hashes"))
+        now = stored(edges.coalesce(FEW_FILES + n_edges // FILE_EDGES))
+        state = sums.get
         if state == seen:
             return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
                 now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()

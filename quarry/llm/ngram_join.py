@@ -184,7 +184,7 @@ class PrefixTree:
 
 
 def linked_sets(rows: DataFrame) -> DataFrame:
-    """Search each ``task``: rows with ``asks`` look for similar sets among those with ``held``; ``a, b`` are links.
+    """Search each ``task``: rows with ``asks`` look for similar sets among those with ``held``; ``a, b`` are linked groups.
 
     Rows of one ``known`` group belong together from the start.
     """
@@ -199,9 +199,9 @@ def linked_sets(rows: DataFrame) -> DataFrame:
                 tree.search(i)
             if held:
                 tree.insert(i)
-        ids = part["doc_id"].to_numpy()
+        ids = part["known"].to_numpy()
         found = pd.DataFrame({"a": ids, "b": ids[[tree.find(i) for i in range(len(ids))]]})
-        return found[found["a"] != found["b"]]
+        return found[found["a"] != found["b"]].drop_duplicates()
 
     return rows.groupBy("block", "task").applyInPandas(search, "a bigint, b bigint")
 
@@ -226,25 +226,29 @@ def places_to_search(sets: DataFrame) -> DataFrame:
     Similar sets share one of their rarest shingles, so it is enough to compare
     the sets that hold the same one; shingles that the same sets hold are one
     place. Where that would move more than comparing the whole block, as with few
-    sets of very many rare shingles, the block is the place.
+    sets of very many rare shingles, the block is the place. So it is where few
+    sets are outside the largest group: they are compared with all others at once.
     """
     ids = ["block", "doc_id", "known", "n_shingles"]
-    each = stored(sets.select(*ids, F.explode("prefix").alias("shingle")))
+    whole = stored(with_tasks(sets.select(*ids, F.col("block").alias("place"))))
+    large = stored(whole.where("chunks > 1").select("block").distinct())
+    if large.isEmpty():
+        return whole
+    each = stored(sets.join(large, "block", "left_semi").select(*ids, F.explode("prefix").alias("shingle")))
     holders = each.groupBy("block", "shingle").agg(
         F.bit_xor(F.xxhash64("doc_id")).alias("x"), F.bit_xor(F.xxhash64(F.lit("y"), "doc_id")).alias("y"),
         F.min("known").alias("low"), F.max("known").alias("high"),
     )
     mixed = stored(holders.where("low <> high").select("block", "shingle", F.xxhash64("x", "y").alias("place")))
     by_shingle = stored(with_tasks(stored(each.join(mixed, ["block", "shingle"]).select(*ids, "place").distinct())))
-    whole = stored(with_tasks(sets.select(*ids, F.col("block").alias("place"))))
     moved = F.sum(F.col("n_shingles") * F.col("copies"))
-    costs = whole.groupBy("block").agg(moved.alias("whole")).join(by_shingle.groupBy("block").agg(moved.alias("split")), "block", "left")
-    cheaper = stored(costs.select("block", (F.coalesce("split", F.lit(0)) <= F.col("whole")).alias("by_shingle")))
-    return by_shingle.join(cheaper.where("by_shingle"), "block", "left_semi").unionByName(whole.join(cheaper.where("not by_shingle"), "block", "left_semi"))
+    costs = whole.where("chunks > 1").groupBy("block").agg(moved.alias("whole")).join(by_shingle.groupBy("block").agg(moved.alias("split")), "block", "left")
+    split = stored(costs.where(F.coalesce("split", F.lit(0)) <= F.col("whole")).select("block"))
+    return stored(by_shingle.join(split, "block", "left_semi").unionByName(whole.join(split, "block", "left_anti")))
 
 
 def link_blocks(sets: DataFrame) -> DataFrame:
-    """Links ``a, b`` that connect all similar sets of each block.
+    """``node, component`` for all sets that have a similar one in their block.
 
     A block of up to ``PART_SETS`` is one task. A larger one is searched part by
     part, each part with the block's first sets, which ties most near copies
@@ -260,11 +264,13 @@ def link_blocks(sets: DataFrame) -> DataFrame:
     first = placed.withColumn("task", F.col("part")).unionByName(leaders)
     links = stored(linked_sets(first.withColumns({"asks": yes, "held": yes, "known": F.col("doc_id")})))
     split = stored(placed.where("parts > 1").drop("parts", "part"))
-    if split.isEmpty():
-        return links
     groups = connected_components(links)
+    if split.isEmpty():
+        return groups
     known = stored(split.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("known", F.coalesce("component", "doc_id")).drop("component"))
-    places = stored(places_to_search(known))
+    places = places_to_search(known)
+    if places.isEmpty():
+        return groups
     one_task = (F.col("parts") == 1) & (F.col("chunks") == 1)
 
     def tasks(rows: DataFrame, part: Column, chunk: Column, asks: Column, held: Column) -> DataFrame:
@@ -277,7 +283,10 @@ def link_blocks(sets: DataFrame) -> DataFrame:
     held = tasks(places, F.pmod(F.xxhash64("doc_id"), "parts").cast("int"), every("chunks"), one_task & F.col("asking"), yes)
     asks = tasks(places.where(F.col("asking") & ~one_task), every("parts"), F.pmod(F.xxhash64(F.lit("ask"), "doc_id"), "chunks").cast("int"), yes, no)
     dealt = stored(held.unionByName(asks)).join(known.drop("block"), "doc_id").withColumnRenamed("place", "block")
-    return links.unionByName(stored(linked_sets(dealt)))
+    joined = connected_components(linked_sets(dealt))
+    onward = joined.select(F.col("node").alias("component"), F.col("component").alias("last"))
+    grown = groups.join(onward, "component", "left").select("node", F.coalesce("last", "component").alias("component"))
+    return grown.unionByName(joined.join(groups, "node", "left_anti"))
 
 
 @result_only
@@ -301,8 +310,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     entries = ranked.select("doc_id", F.explode("prefix").alias("shingle"))
     leads = entries.groupBy("shingle").agg(F.min("doc_id").alias("b"))
     blocks = connected_components(entries.join(leads, "shingle").select(F.col("doc_id").alias("a"), "b"))
-    links = link_blocks(ranked.join(blocks.select(F.col("node").alias("doc_id"), F.col("component").alias("block")), "doc_id"))
-    components = connected_components(links).select(F.col("node").alias("first_doc"), "component")
+    linked = link_blocks(ranked.join(blocks.select(F.col("node").alias("doc_id"), F.col("component").alias("block")), "doc_id"))
+    components = linked.select(F.col("node").alias("first_doc"), "component")
     joined = sets.select("doc_id", "n_shingles", "set_hash").join(same, ["set_hash", "n_shingles"], "left").join(components, "first_doc", "left")
     return joined.select("doc_id", "n_shingles", F.coalesce("component", "first_doc", "doc_id").alias("component_id"))
 

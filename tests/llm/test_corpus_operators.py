@@ -109,6 +109,18 @@ def test_similar_documents_leave_no_tables_but_their_result(spark, docs):
     assert len(set(os.listdir(root)) - before) == 1 and found.count() == docs.count()
 
 
+def test_few_sets_apart_are_compared_with_their_block_at_once(spark, monkeypatch):
+    """One block of near copies in several parts: no look at every single shingle is needed."""
+    monkeypatch.setattr(ngram_join, "PART_SETS", 16)
+    written = []
+    monkeypatch.setattr(ngram_join, "stored", lambda df, store=ngram_join.stored: written.append("shingle" in df.columns) or store(df))
+    words = [f"w{i}" for i in range(60)]
+    texts = {i: " ".join(words[:50] + [f"end{i}"]) for i in range(60)} | {99: " ".join(words[:25] + [f"x{i}" for i in range(25)])}
+    found = by_id(ngram_join.similar_documents(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")))
+    assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == linked_by_all_pairs(texts)
+    assert not any(written)
+
+
 def test_shared_lines_keep_their_last_document(docs, nothing):
     holders = defaultdict(set)
     for i, t in TEXTS.items():
