Related patents: count pairs in as many tasks as they need

Symptom: Tasks that count shared citing patents, and those that rank candidates, spill to disk.
Evidence: 2.4 million citation lines become 26 million pairs and 19 million offers, in as many tasks as the few rows they come from. With 1200 MB for six tasks, 662 MB were spilled to disk.
Fix: The number of pairs sets the number of tasks that count them. Offers that can't take one of a patent's ten places are dropped before sorting, and candidates are ranked after one shuffle instead of three.
Effect: at 1 GB of input CPU 2474 -> 1661 s, shuffle 6.88 -> 5.82 GB, spill 6.11 -> 0.22 GB, read 1.09 -> 1.65 GB, longest task 47 -> 27 s, peak JVM execution memory of a task 2550 -> 1158 MB; at 6 GB of input CPU 13212 -> 7370 s, shuffle 41.63 -> 36.78 GB, spill 39.16 -> 1.96 GB, read 6.33 -> 9.56 GB, longest task 51 -> 33 s, peak JVM execution memory of a task 2487 -> 2118 MB; with hot keys, at 1 GB of input CPU 2057 -> 1210 s, shuffle 6.88 -> 5.82 GB, spill 6.11 -> 0.22 GB, read 1.09 -> 1.65 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 2550 -> 1158 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators.graph import materialize
 
 SLICE = 256  # keys of one member that are listed together
+TASK_PAIRS = 500_000  # pairs of keys that one task counts
 
 
 def _sharing_more(sized: DataFrame) -> DataFrame:
@@ -15,14 +16,17 @@ def _sharing_more(sized: DataFrame) -> DataFrame:
 
     Each key gets lists of the keys it meets that have more members than itself
     (or as many and a greater key), so a key with very many members gets few.
+    There are many more pairs than rows, so it is they that set the number of tasks.
     """
     several = sized.where("members > 1").select("member", F.struct("members", "key").alias("own"))
-    slices = several.groupBy("member").agg(F.ceil(F.count("*") / SLICE).cast("int").alias("slices")).where("slices > 1")
+    keys_of = several.groupBy("member").agg(F.count("*").alias("keys"))
+    n_pairs = keys_of.agg(F.sum(F.col("keys") * (F.col("keys") - 1) / 2)).first()[0] or 0
+    slices = keys_of.select("member", F.ceil(F.col("keys") / SLICE).cast("int").alias("slices")).where("slices > 1")
     dealt = several.join(slices, "member", "left").withColumn("slice", F.pmod(F.xxhash64("own.key"), F.coalesce("slices", F.lit(1))))
     listed = dealt.groupBy("member", "slice").agg(F.sort_array(F.collect_list("own")).alias("others"))
     larger = F.transform(F.filter("others", lambda other: other > F.col("own")), lambda other: other["key"])
     met = several.join(listed, "member").select(F.col("own.key").alias("a"), larger.alias("others")).where(F.size("others") > 0)
-    pairs = met.repartition("a").select("a", F.explode("others").alias("b"))
+    pairs = met.repartition(1 + int(n_pairs // TASK_PAIRS), "a").select("a", F.explode("others").alias("b"))
     return pairs.groupBy("a", "b").agg(F.count("*").alias("shared")).where("shared > 1")
 
 
@@ -39,22 +43,29 @@ def most_similar(pairs: DataFrame, key: str, member: str, k: int = 10) -> DataFr
     """
     pairs = materialize(pairs.select(F.col(key).alias("key"), F.col(member).alias("member")))
     # Written tables come to a join by shuffles of their own; then a hot key's rows can be split.
-    members_of = materialize(pairs.groupBy("key").agg(F.count("*").alias("members")))
+    keys_of = pairs.groupBy("member").agg(F.count("*").alias("keys"))
+    largest = F.max_by("member", "keys").alias("largest")  # the member with the most keys
+    members_of = materialize(pairs.join(keys_of, "member").groupBy("key").agg(F.count("*").alias("members"), largest))
     sized = materialize(pairs.join(members_of, "key"))
     more = materialize(_sharing_more(sized))
     smallest = Window.partitionBy("member").orderBy("members", "key")
     first = sized.withColumn("place", F.row_number().over(smallest)).where(F.col("place") <= k + 1)
-    offers = first.groupBy("member").agg(F.collect_list(F.struct("members", "key")).alias("offers"))
-    offered = sized.join(offers, "member").select("key", "members", F.explode("offers").alias("offer")).where("offer.key <> key")
-    # An offer that comes from several members is one of those in ``more``; it may take a place here, but never that of a better one.
-    nearest = Window.partitionBy("key").orderBy("offer")
-    kept = offered.withColumn("place", F.dense_rank().over(nearest)).where(F.col("place") <= k)
-    once = kept.select("key", "members", F.col("offer.key").alias("other"), F.col("offer.members").alias("other_members"), F.lit(1).cast("bigint").alias("shared"))
+    offers = materialize(first.groupBy("member").agg(F.sort_array(F.collect_list(F.struct("members", "key"))).alias("offers")))
+    # If the largest member of a key offers enough for all its places, no other member can fill one with a key beyond those.
+    enough = offers.select(F.col("member").alias("largest"), F.get("offers", F.lit(k)).alias("enough")).where("enough is not null")
+    offered = sized.join(enough, "largest", "left").join(offers, "member").select("key", "members", "enough", F.explode("offers").alias("offer"))
+    once = offered.where("offer.key <> key and (enough is null or offer <= enough)").select(
+        "key", "members", F.col("offer.key").alias("other"), F.col("offer.members").alias("other_members"), F.lit(1).cast("bigint").alias("shared")
+    )
     both = more.select(F.inline(F.array(*[F.struct(F.col(x).alias("key"), F.col(y).alias("other"), "shared") for x, y in ("ab", "ba")])))
     for end, name in (("key", "members"), ("other", "other_members")):
         both = both.join(members_of.select(F.col("key").alias(end), F.col("members").alias(name)), end)
-    counted = once.unionByName(both).groupBy("key", "other", "members", "other_members").agg(F.max("shared").alias("shared"))
-    ranked = counted.withColumn("similarity", F.col("shared") / (F.col("members") + F.col("other_members") - F.col("shared")))
+    similarity = F.col("shared") / (F.col("members") + F.col("other_members") - F.col("shared"))
+    found = once.unionByName(both).select("key", "other", "shared", similarity.alias("similarity"))
     best = Window.partitionBy("key").orderBy(F.desc("similarity"), "other")
-    ranked = ranked.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    # An offer that comes from several members is in ``more`` too and ranks higher there, so repeats take at most every second place.
+    near = found.withColumn("place", F.dense_rank().over(best)).where(F.col("place") <= 2 * k)
+    before = F.collect_set("other").over(best.rowsBetween(Window.unboundedPreceding, -1))
+    fresh = near.withColumn("before", before).where(~F.array_contains("before", F.col("other")))
+    ranked = fresh.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("key", "rank", "other", "shared", "similarity")

@@ -137,6 +137,21 @@ def test_only_pairs_that_share_more_are_made_in_full(spark, monkeypatch):
     assert {(min(r.a, r.b), max(r.a, r.b)): r.shared for r in more} == expected
 
 
+def test_tasks_that_count_pairs_follow_the_number_of_pairs(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "TASK_PAIRS", 1000)
+    sized = spark.createDataFrame([(k, m, 2) for k in range(200) for m in (1, 2)], "key bigint, member bigint, members bigint")
+    more = similar_sets._sharing_more(sized)
+    assert more.rdd.getNumPartitions() == 1 + 2 * 199 * 200 // 2 // 1000
+    assert more.count() == 199 * 200 // 2
+
+
+def test_patents_that_many_long_lists_cite_together(spark):
+    rng = random.Random(8)
+    lines = [f"{i},{1 if j == 0 else int(200 * rng.random() ** 2)}" for i in range(1000, 1080) for j in range(rng.choice([2, 8, 14, 60]))]
+    related = sorted(tuple(r) for r in citation_network.related_patents(line_table(spark, lines * 2)).collect())
+    assert related == plain_relatives(kept_pairs(lines))
+
+
 def test_influence_rounds_leave_out_nodes_without_links(spark):
     pairs = {(i, j) for i in range(20) for j in [(i + 1) % 20, *range(100 + 9 * i, 120 + 9 * i)]}
     root = Path(checkpoint_root(spark).removeprefix("file:"))
