Personal data: read texts without a match only once

Symptom: Finding personal data takes 824 JVM CPU seconds per GB of documents.
Evidence: Timed one by one, splitting texts at their matches costs as much as finding these, though at most 5% of the texts hold a match of any one kind. Finding email and IP addresses is the slowest, as every word is tried.
Fix: Texts are split only where something was found. Only texts with an @ are searched for email addresses, and patterns that start with a digit look for one first.
Effect: at 0.6 GB of input CPU 542 -> 210 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 42 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5389 -> 1381 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 126 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 299 -> 143 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -30,16 +30,17 @@ IBAN_COUNTRIES = {
 _IBAN = "|".join(rf"(?:{names.replace(' ', '|')})[0-9]{{2}}(?:\x20?+[A-Z0-9]){{{size - 4}}}" for size, names in IBAN_COUNTRIES.items())
 
 _LOCAL = "[A-Za-z0-9._%+-]"
-# A proposal may start where the last one ended or where its first run starts.
+# A proposal may start where the last one ended or where its first run starts. Most characters are no digits: a look for one passes them fastest.
 PATTERNS = {
     "email": rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+    "ip": r"(?=[0-9])(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?+[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     "iban": rf"(?=[A-Z]{{2}}[0-9]{{2}})(?<![A-Za-z0-9])(?:{_IBAN})(?![A-Za-z0-9])",
-    "ssn": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
+    "ssn": r"(?=[0-9])(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "secret": r"(?<![A-Za-z0-9])[A-Za-z0-9_]{24,}+(?![A-Za-z0-9])",
 }
+MARKS = {"email": "@"}  # what every match holds; texts without it aren't searched
 # Score without a word nearby, and the words on either side of a span that raise it by 0.4; underscores may join them to others.
 _WORD = r"(?i)(?<![\pL\pN])(?:{})(?![\pL\pN])"
 CONTEXT = {
@@ -74,10 +75,20 @@ def surroundings(gaps: Column, found: Column, context: str) -> Column:
 
 
 def proposals(text: Column, kind: str) -> Column:
-    """Every match with its place in code points and, if its kind needs context, what stands around it."""
+    """Every match with its place in code points and, if its kind needs context, what stands around it.
+
+    Most texts hold no match. They are read once, as only matches need the text between them.
+    """
     pattern = PATTERNS[kind]
-    read = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"), F.split(text, pattern).alias("gaps"))
-    return bound(read, lambda r: placed(r["gaps"], r["found"], kind))
+    none = F.array().cast("array<string>")
+    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    if kind in MARKS:
+        matches = F.when(text.contains(MARKS[kind]), matches).otherwise(none)
+
+    def with_gaps(found: Column) -> Column:
+        return F.struct(found.alias("found"), F.when(F.size(found) > 0, F.split(text, pattern)).otherwise(none).alias("gaps"))
+
+    return bound(bound(matches, with_gaps), lambda r: placed(r["gaps"], r["found"], kind))
 
 
 def placed(gaps: Column, found: Column, kind: str) -> Column:

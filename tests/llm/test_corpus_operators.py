@@ -270,6 +270,20 @@ def found_in(spark, kind, texts):
     return [[texts[i][s["start"] : s["end"]] for s in r[kind]] for i, r in sorted(by_id(rows).items())]
 
 
+def test_texts_without_personal_data_are_read_once(spark, monkeypatch):
+    monkeypatch.setattr(pii.F, "split", lambda *_: F.raise_error(F.lit("read again")).cast("array<string>"))
+    texts = ["Nothing to find, not even on line 7 or at 3.5 percent.", "", "a@ b @c 1.2.3 +x"]
+    assert all(found_in(spark, kind, texts) == [[], [], []] for kind in ("email", "ip"))
+
+
+def test_addresses_and_numbers_beside_each_other(spark):
+    # Addresses and numbers made up for this test.
+    texts = ["a@b.example,c@d.example@e.example é@f.example", "1.2.3.4.5.6.7.8 x9.9.9.9 ٣1.1.1.1 01.2.3.4", "ssn 123-45-6789 x123-45-6789 1123-45-6789 123-45-67890"]
+    assert found_in(spark, "email", texts)[0] == ["a@b.example", "c@d.example"]
+    assert found_in(spark, "ip", texts)[1] == ["1.2.3.4", "5.6.7.8", "9.9.9.9", "1.1.1.1", "01.2.3.4"]
+    assert found_in(spark, "ssn", texts)[2] == ["123-45-6789"] * 2
+
+
 def test_account_numbers_end_where_their_country_ends_them(spark):
     # Published sample numbers in made-up sentences.
     german, spaced, british = "DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"
