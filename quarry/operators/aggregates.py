Citation lists in parts: gather lists of one part at once

Symptom: 188 MB are shuffled for 2.4 million citation lines, a multiple of what is read.
Evidence: The plan has seven exchanges that place each citing text in its list, though most patents have far fewer than the 1000 citing texts of one part.
Fix: Keys with more values than one part holds are found first. All others are gathered in one shuffle; only long lists are placed by ranges. Long keys are broadcast up to 200,000 of them; beyond that all lists are placed by ranges, as before.
Effect: at 1 GB of input CPU 588 -> 361 s, shuffle 2.20 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.51 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 403 -> 101 MB; at 6 GB of input CPU 2127 -> 1145 s, shuffle 13.28 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 3.12 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 839 -> 268 MB; with hot keys, at 1 GB of input CPU 565 -> 433 s, shuffle 2.20 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.51 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 403 -> 101 MB.

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+FEW_KEYS = 200_000  # keys that are sent to all tasks rather than shuffled
+
 
 def summary_stats(df: DataFrame, keys: Sequence[str], value: str, measure: str, count_name: str = "count") -> DataFrame:
     """Min, max, mean, total and count of ``value`` per key.
@@ -75,9 +77,30 @@ def sorted_joined_parts(df: DataFrame, key: str, value: str, size: int = 1000, s
                         count: str = "value_count") -> DataFrame:
     """The lists of ``sorted_joined_list`` cut into numbered parts of ``size`` values; the last part holds the rest.
 
-    Returns ``key, part, name, count``. A key's values are placed in ranges that
-    share their first four characters, each range starting where the ones
-    before it end. So no task or row holds all values of a hot key.
+    Returns ``key, part, name, count``. Most keys fill a single part, which is
+    gathered at once. Only keys with more values than that are cut into parts.
+    """
+    from quarry.operators.graph import materialize  # that module imports this one
+
+    long_keys = materialize(count_by(df, [key], "_rows").where(F.col("_rows") > size).select(key))
+    n_long = long_keys.count()
+    if n_long > FEW_KEYS:
+        return _long_lists_in_parts(df, key, value, size, sep, name, count)
+    known = df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
+    values = F.sort_array(F.collect_list(value))
+    short = known.join(F.broadcast(long_keys), key, "left_anti").groupBy(key).agg(F.array_join(values, sep).alias(name), F.count(value).alias(count))
+    parts = short.select(key, F.lit(1).alias("part"), name, count)
+    if n_long:
+        parts = parts.unionByName(_long_lists_in_parts(df.join(F.broadcast(long_keys), key, "left_semi"), key, value, size, sep, name, count))
+    return parts
+
+
+def _long_lists_in_parts(df: DataFrame, key: str, value: str, size: int, sep: str, name: str, count: str) -> DataFrame:
+    """``sorted_joined_parts`` of keys with any number of values.
+
+    A key's values are placed in ranges that share their first four characters,
+    each range starting where the ones before it end. So no task or row holds
+    all values of a hot key.
     """
     folded = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n")).withColumn("_range", F.substring(value, 1, 4))
     so_far = (Window.unboundedPreceding, -1)

@@ -2,10 +2,12 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import data_dir, line_table, rows_of
 from quarry.__main__ import main
+from quarry.operators import aggregates
 from quarry.operators import graph as OG
 from quarry.operators.aggregates import sorted_joined_list, sorted_joined_parts
 from quarry.operators.joins import enrich_many_to_one
@@ -68,6 +70,24 @@ def test_parts_joined_in_order_are_the_list(spark):
         assert all(r.value_count == 10 for r in mine[:-1]) and 0 < mine[-1].value_count <= 10
 
 
+def test_lists_of_a_single_part_are_shuffled_once(spark):
+    df = spark.createDataFrame([(str(i % 30), str(i)) for i in range(300)], "k string, v string")
+    parts = sorted_joined_parts(df, "k", "v", 10)
+    assert parts.count() == 30
+    plan = parts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Window" not in plan
+
+
+@pytest.mark.parametrize("few", [0, 100])
+def test_parts_leave_out_nulls_and_keep_repeats(spark, monkeypatch, few):
+    monkeypatch.setattr(aggregates, "FEW_KEYS", few)
+    pairs = [("a", "2"), ("a", None), ("a", "10"), ("a", "2"), (None, "1"), ("b", None), ("", "")] + [(None, "1")] * 9 + [("c", x) for x in "edcba" * 2]
+    parts = sorted_joined_parts(spark.createDataFrame(pairs, "k string, v string"), "k", "v", 4)
+    assert sorted(map(tuple, parts.collect())) == [
+        ("", 1, "", 1), ("a", 1, "10,2,2", 3), ("c", 1, "a,a,b,b", 4), ("c", 2, "c,c,d,d", 4), ("c", 3, "e,e", 2)
+    ]
+
+
 def test_clustered_positions_do_not_depend_on_the_block_size(spark):
     lines = line_table(spark, [PATENT_HEADER] + [f'{i},1990,5,,"{"JP" if i % 5 == 0 else "US"}","",,,3' for i in range(200)])
     whole = P.cluster_patents_by_country(lines)
